@@ -16,14 +16,6 @@ from shiftcost.functions.clock import is_blank
 GROUP = ["employee_id", "date"]
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def group_sizes(ts: DataFrame) -> DataFrame:
     """Rows per ``(employee_id, date)``; a null employee groups per date."""
     return ts.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("group_rows"))
@@ -35,9 +27,10 @@ def duplicate_rows(ts: DataFrame) -> DataFrame:
     Repeated rows are returned as often as they occur. A null employee id
     groups with other nulls of the same date.
     """
-    sizes = group_sizes(ts).where(F.col("group_rows") > 1)
-    joined = ts.join(sizes, _null_safe_on(ts, sizes, GROUP), "inner")
-    return joined.select(*[ts[c] for c in ts.columns], sizes["group_rows"])
+    sizes = group_sizes(ts).where(F.col("group_rows") > 1).select(
+        F.col("employee_id").alias("_e"), F.col("date").alias("_d"), "group_rows")
+    cond = F.col("employee_id").eqNullSafe(F.col("_e")) & (F.col("date") == F.col("_d"))
+    return ts.join(sizes, cond, "inner").select(*ts.columns, "group_rows")
 
 
 def drop_one_victims(ts: DataFrame) -> DataFrame:

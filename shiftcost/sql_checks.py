@@ -134,3 +134,13 @@ SHIFT_HOURS_HOURLY_SQL = f"""WITH {SHIFTS_HOURLY_CTES}
 SELECT employee_id, date, timesheet_id, yr AS year, mo AS month, ci_s AS checkin_s, co_s AS checkout_s,
        CAST(floor(co_s / 3600) - floor(ci_s / 3600) AS BIGINT) AS hours
 FROM sh"""
+
+# Result-stating SQL per job name.
+ORACLE_SQL = {
+    "monthly_cost_exact": MONTHLY_COST_EXACT_SQL,
+    "monthly_cost_hourly": MONTHLY_COST_HOURLY_SQL,
+    "dedup_drop_one": DEDUP_DROP_ONE_SQL,
+    "dedup_keep_first": DEDUP_KEEP_FIRST_SQL,
+    "shift_hours_exact": SHIFT_HOURS_EXACT_SQL,
+    "shift_hours_hourly": SHIFT_HOURS_HOURLY_SQL,
+}
