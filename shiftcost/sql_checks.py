@@ -1,4 +1,4 @@
-"""Reference SQL for the reports, written independently of the DataFrame code.
+"""Reference SQL for the jobs, written independently of the DataFrame code.
 
 Each constant states in plain SQL (portable to DuckDB and Spark SQL, over
 views named like the input tables) what one query returns. The tests run
@@ -7,6 +7,15 @@ and joins, so the two share no recipe.
 """
 
 
+import datetime as _dt
+
+# Parameters the registered jobs run with (see ``shiftcost.catalog``).
+AS_OF = "2024-10-20 09:30:00"
+CUTOFF = (_dt.datetime.fromisoformat(AS_OF) - _dt.timedelta(days=1)).date().isoformat()
+BACKFILL_DAYS = ["2024-10-18", "2024-10-19", "2024-10-20", "2024-10-21"]
+EXPORT_DAY = "2024-10-20"
+
+
 def clock_sql(col: str) -> str:
     """Seconds since midnight of a valid ``H:mm:ss``/``HH:mm:ss`` punch, else NULL."""
     t = f"trim({col})"
@@ -26,22 +35,27 @@ TS_COLS = "timesheet_id, employee_id, date, checkin, checkout, recorded_at, sour
 
 # Drop-one deduplication: per (employee_id, date) group of two or more rows,
 # remove the first open record, else the first repeated punch pair.
-KEPT_EXACT_CTE = f"""
-kx_t AS (
+def kept_exact_cte(source: str = "timesheets", p: str = "") -> str:
+    """CTE ``{p}kept_exact``: drop-one deduplication of ``source``."""
+    return f"""
+{p}kx_t AS (
   SELECT *, count(*) OVER (PARTITION BY employee_id, date) AS g_n,
          min(CASE WHEN checkout IS NULL OR trim(checkout) = '' THEN timesheet_id END)
            OVER (PARTITION BY employee_id, date) AS g_open,
          row_number() OVER (PARTITION BY employee_id, date, checkin, checkout ORDER BY timesheet_id) AS g_copy
-  FROM timesheets),
-kx_v AS (
+  FROM {source}),
+{p}kx_v AS (
   SELECT *, min(CASE WHEN g_copy > 1 THEN timesheet_id END) OVER (PARTITION BY employee_id, date) AS g_rep,
          row_number() OVER (PARTITION BY employee_id, date, timesheet_id ORDER BY timesheet_id) AS g_dup
-  FROM kx_t),
-kept_exact AS (
-  SELECT {TS_COLS} FROM kx_v
+  FROM {p}kx_t),
+{p}kept_exact AS (
+  SELECT {TS_COLS} FROM {p}kx_v
   WHERE NOT coalesce(employee_id IS NOT NULL AND g_n > 1 AND g_dup = 1
                       AND timesheet_id = coalesce(g_open, g_rep), false))"""
 
+
+KEPT_EXACT_CTE = kept_exact_cte()
+
 KEPT_FIRST_CTE = f"""
 kf_t AS (
   SELECT *, row_number() OVER (PARTITION BY employee_id, date ORDER BY timesheet_id) AS g_rn FROM timesheets),
@@ -76,22 +90,28 @@ SHIFTS_EXACT_CTES = KEPT_EXACT_CTE + "," + repaired_cte("sx", "kept_exact")
 SHIFTS_HOURLY_CTES = KEPT_FIRST_CTE + "," + repaired_cte("sh", "kept_first")
 
 
-def exact_report_ctes(employees: str = "employees") -> str:
-    """CTE ``report_exact`` over ``sx`` rows joined to the roster view ``employees``."""
+def exact_report_ctes(employees: str = "employees", shifts: str = "sx", p: str = "") -> str:
+    """CTE ``{p}report_exact`` over repaired ``shifts`` rows joined to the roster view ``employees``."""
     return f"""
-rx_j AS (
+{p}rx_j AS (
   SELECT s.yr, s.mo, e.branch_id, e.salary, s.secs
-  FROM sx s JOIN {employees} e ON s.employee_id = e.employe_id
+  FROM {shifts} s JOIN {employees} e ON s.employee_id = e.employe_id
   WHERE e.branch_id IS NOT NULL AND e.salary IS NOT NULL),
-rx_s AS (
-  SELECT yr, mo, branch_id, salary, coalesce(sum(secs), 0) AS secs FROM rx_j GROUP BY yr, mo, branch_id, salary),
-report_exact AS (
+{p}rx_s AS (
+  SELECT yr, mo, branch_id, salary, coalesce(sum(secs), 0) AS secs FROM {p}rx_j GROUP BY yr, mo, branch_id, salary),
+{p}report_exact AS (
   SELECT yr AS year, mo AS month, branch_id,
          CAST(sum(secs) AS DOUBLE) / 3600.0 AS hours_diff,
          CAST(sum(salary) AS BIGINT) AS salary,
          CASE WHEN sum(secs) = 0 THEN 0.0
               ELSE CAST(sum(salary) AS DOUBLE) / (CAST(sum(secs) AS DOUBLE) / 3600.0) END AS salary_per_hour
-  FROM rx_s GROUP BY yr, mo, branch_id)"""
+  FROM {p}rx_s GROUP BY yr, mo, branch_id)"""
+
+
+def exact_report_over(source: str, p: str, employees: str = "employees") -> str:
+    """CTEs ending in ``{p}report_exact``: the full exact report over the rows of ``source``."""
+    return (kept_exact_cte(source, p) + "," + repaired_cte(f"{p}sx", f"{p}kept_exact") + ","
+            + exact_report_ctes(employees, f"{p}sx", p))
 
 
 LATEST_EMPLOYEES_CTE = """
@@ -135,12 +155,363 @@ SELECT employee_id, date, timesheet_id, yr AS year, mo AS month, ci_s AS checkin
        CAST(floor(co_s / 3600) - floor(ci_s / 3600) AS BIGINT) AS hours
 FROM sh"""
 
+
+REPORT_COLS = "year, month, branch_id, hours_diff, salary, salary_per_hour"
+
+RECENT_ROWS_SQL = f"SELECT * FROM timesheets WHERE date > DATE '{CUTOFF}'"
+
+CLOCK_SECONDS_SQL = f"""
+SELECT timesheet_id, employee_id, date, {clock_sql('checkin')} AS checkin_s, {clock_sql('checkout')} AS checkout_s,
+       {state_sql('checkin')} AS checkin_state, {state_sql('checkout')} AS checkout_state
+FROM timesheets"""
+
+DUPLICATE_ROWS_SQL = f"""
+SELECT * FROM (SELECT {TS_COLS}, count(*) OVER (PARTITION BY employee_id, date) AS group_rows FROM timesheets) t
+WHERE group_rows > 1"""
+
+DUPLICATE_GROUP_SUMMARY_SQL = f"""WITH {KEPT_EXACT_CTE},
+g AS (
+  SELECT employee_id, date, count(*) AS rows, count(DISTINCT timesheet_id) AS distinct_ids,
+         sum(CASE WHEN checkout IS NULL OR trim(checkout) = '' THEN 1 ELSE 0 END) AS open_rows
+  FROM timesheets GROUP BY employee_id, date HAVING count(*) > 1),
+k AS (SELECT employee_id, date, count(*) AS kept FROM kept_exact GROUP BY employee_id, date)
+SELECT g.employee_id, g.date, g.rows, g.distinct_ids, CAST(g.open_rows AS BIGINT) AS open_rows,
+       CAST(coalesce(k.kept, 0) AS BIGINT) AS exact_kept, CAST(1 AS BIGINT) AS hourly_kept
+FROM g LEFT JOIN k ON g.employee_id IS NOT DISTINCT FROM k.employee_id AND g.date = k.date"""
+
+
+def _same_all(cols: list[str]) -> str:
+    return " AND ".join(f"(count(DISTINCT {c}) <= 1 AND (count({c}) = 0 OR count({c}) = count(*)))" for c in cols)
+
+
+REDELIVERED_RECORDS_SQL = f"""
+SELECT timesheet_id, count(*) AS copies,
+       {_same_all(['employee_id', 'date', 'checkin', 'checkout', 'recorded_at', 'source', 'note'])} AS identical,
+       min(recorded_at) AS first_recorded, max(recorded_at) AS last_recorded
+FROM timesheets GROUP BY timesheet_id HAVING count(*) > 1"""
+
+PUNCH_TIMESTAMPS_SQL = f"""WITH {SHIFTS_HOURLY_CTES}
+SELECT employee_id, date, timesheet_id,
+       CAST(date AS TIMESTAMP) + to_seconds(ci_s) AS checkin_at,
+       CAST(date AS TIMESTAMP) + to_seconds(co_s) AS checkout_at
+FROM sh"""
+
+OVERNIGHT_SHIFTS_SQL = f"""WITH {SHIFTS_EXACT_CTES}
+SELECT timesheet_id, employee_id, date, checkin, checkout, CAST(secs AS DOUBLE) / 3600.0 AS hours
+FROM sx WHERE ci_st = 'valid' AND co_st = 'valid' AND co_r < ci_r"""
+
+IMPUTED_PUNCHES_SQL = f"""WITH {SHIFTS_EXACT_CTES}
+SELECT timesheet_id, employee_id, date, filled,
+       CASE WHEN filled = 'checkin' THEN ci_s ELSE co_s END AS filled_s,
+       CASE WHEN filled = 'checkin' THEN co_r ELSE ci_r END AS other_s,
+       CAST(secs AS DOUBLE) / 3600.0 AS hours
+FROM sx WHERE filled IS NOT NULL"""
+
+JOIN_EMPLOYEES_SQL = f"""WITH {SHIFTS_EXACT_CTES}
+SELECT s.timesheet_id, s.employee_id, s.date, s.yr AS year, s.mo AS month, CAST(s.secs AS DOUBLE) / 3600.0 AS hours,
+       e.branch_id, e.salary, e.employe_id IS NOT NULL AS matched
+FROM sx s LEFT JOIN employees e ON s.employee_id = e.employe_id"""
+
+LATEST_EMPLOYEE_VERSION_SQL = f"WITH {LATEST_EMPLOYEES_CTE}\nSELECT * FROM latest_employees"
+
+EMPLOYEE_VALIDATION_SQL = """
+WITH v AS (
+  SELECT e.employe_id, count(*) AS rows, count(DISTINCT e.updated_at) AS versions,
+         count(DISTINCT e.salary) AS salaries,
+         max(CASE WHEN e.salary IS NULL THEN 1 ELSE 0 END) = 1 AS null_salary,
+         max(CASE WHEN e.branch_id IS NULL THEN 1 ELSE 0 END) = 1 AS null_branch,
+         max(CASE WHEN e.branch_id IS NOT NULL AND b.branch_id IS NULL THEN 1 ELSE 0 END) = 1 AS unknown_branch
+  FROM employees e LEFT JOIN branches b ON e.branch_id = b.branch_id
+  GROUP BY e.employe_id)
+SELECT * FROM v WHERE rows > 1 OR null_salary OR null_branch OR unknown_branch"""
+
+EMPLOYEES_WITHOUT_SHIFTS_SQL = f"""WITH {LATEST_EMPLOYEES_CTE}
+SELECT employe_id, branch_id, salary, hired_on FROM latest_employees l
+WHERE NOT EXISTS (SELECT 1 FROM timesheets t WHERE t.employee_id = l.employe_id)"""
+
+PUNCH_VALIDATION_SQL = f"""
+WITH s AS (SELECT timesheet_id, employee_id, date, checkin, checkout,
+                  {state_sql('checkin')} AS checkin_state, {state_sql('checkout')} AS checkout_state
+           FROM timesheets)
+SELECT *, CASE WHEN checkin_state = 'unreadable' AND checkout_state = 'unreadable' THEN 'both'
+               WHEN checkin_state = 'unreadable' THEN 'checkin' ELSE 'checkout' END AS problem
+FROM s WHERE checkin_state = 'unreadable' OR checkout_state = 'unreadable'"""
+
+QUALITY_COUNTS_SQL = f"""WITH {REPORT_EXACT_CTES}
+SELECT (SELECT count(*) FROM timesheets) AS rows_in,
+       (SELECT count(*) - count(DISTINCT timesheet_id) FROM timesheets) AS redelivered,
+       (SELECT count(*) FROM timesheets) - (SELECT count(*) FROM sx) AS dedup_removed,
+       (SELECT count(*) FROM sx WHERE ci_st = 'unreadable') AS unreadable_checkin,
+       (SELECT count(*) FROM sx WHERE co_st = 'unreadable') AS unreadable_checkout,
+       (SELECT count(*) FROM sx WHERE filled = 'checkin') AS imputed_checkin,
+       (SELECT count(*) FROM sx WHERE filled = 'checkout') AS imputed_checkout,
+       (SELECT count(*) FROM sx WHERE secs IS NULL) AS null_hours,
+       (SELECT count(*) FROM sx WHERE rolled) AS rolled_overnight,
+       (SELECT count(*) FROM sx WHERE employee_id IS NULL
+           OR employee_id NOT IN (SELECT employe_id FROM employees)) AS unmatched,
+       (SELECT count(*) FROM report_exact) AS report_rows"""
+
+ORPHAN_TIMESHEETS_SQL = """
+SELECT employee_id, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       count(*) AS records, min(date) AS first_date, max(date) AS last_date
+FROM timesheets t
+WHERE employee_id IS NULL OR NOT EXISTS (SELECT 1 FROM employees e WHERE e.employe_id = t.employee_id)
+GROUP BY 1, 2, 3"""
+
+OPEN_SHIFT_REPORT_SQL = f"""WITH {LATEST_EMPLOYEES_CTE},
+s AS (SELECT date, employee_id, {state_sql('checkin')} AS ci, {state_sql('checkout')} AS co FROM timesheets)
+SELECT CAST(year(s.date) AS INTEGER) AS year, CAST(month(s.date) AS INTEGER) AS month, l.branch_id,
+       count(*) AS records,
+       CAST(sum(CASE WHEN ci = 'missing' THEN 1 ELSE 0 END) AS BIGINT) AS no_checkin,
+       CAST(sum(CASE WHEN co = 'missing' THEN 1 ELSE 0 END) AS BIGINT) AS no_checkout,
+       CAST(sum(CASE WHEN ci = 'missing' AND co = 'missing' THEN 1 ELSE 0 END) AS BIGINT) AS no_punch,
+       CAST(sum(CASE WHEN ci = 'unreadable' OR co = 'unreadable' THEN 1 ELSE 0 END) AS BIGINT) AS unreadable
+FROM s LEFT JOIN latest_employees l ON s.employee_id = l.employe_id
+GROUP BY 1, 2, 3"""
+
+LATE_RECORDS_SQL = """
+SELECT timesheet_id, employee_id, date, recorded_at, source, lateness_days FROM (
+  SELECT *, CAST(date_diff('day', date, CAST(recorded_at AS DATE)) AS INTEGER) AS lateness_days,
+         row_number() OVER (PARTITION BY timesheet_id ORDER BY recorded_at) AS rn
+  FROM timesheets WHERE recorded_at >= CAST(date + INTERVAL 2 DAY AS TIMESTAMP)) t
+WHERE rn = 1"""
+
+BADGE_CONCENTRATION_SQL = """
+WITH d AS (SELECT employee_id, date, count(*) AS n FROM timesheets WHERE employee_id IS NOT NULL GROUP BY 1, 2)
+SELECT employee_id, CAST(sum(n) AS BIGINT) AS records,
+       CAST(sum(n) AS DOUBLE) / (SELECT count(*) FROM timesheets) AS share,
+       count(*) AS days, max(n) AS busiest_day_records
+FROM d GROUP BY employee_id"""
+
+EMPLOYEE_MONTH_HOURS_SQL = f"""WITH {SHIFTS_EXACT_CTES}
+SELECT employee_id, yr AS year, mo AS month, count(*) AS records, count(DISTINCT date) AS days,
+       CAST(coalesce(sum(secs), 0) AS DOUBLE) / 3600.0 AS hours,
+       CAST(sum(CASE WHEN secs IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_hour_records
+FROM sx WHERE employee_id IS NOT NULL GROUP BY 1, 2, 3"""
+
+DAILY_HOURS_BY_EMPLOYEE_SQL = f"""WITH {SHIFTS_EXACT_CTES}
+SELECT employee_id, date, count(*) AS records, CAST(coalesce(sum(secs), 0) AS DOUBLE) / 3600.0 AS hours,
+       min(ci_s) AS first_checkin_s, max(co_s) AS last_checkout_s
+FROM sx WHERE employee_id IS NOT NULL GROUP BY 1, 2"""
+
+_JOINED_MATCHED = """
+j AS (SELECT s.yr, s.mo, s.employee_id, s.secs, s.filled, e.branch_id, e.salary
+      FROM sx s JOIN employees e ON s.employee_id = e.employe_id)"""
+
+BRANCH_MONTH_HEADCOUNT_SQL = f"""WITH {SHIFTS_EXACT_CTES},{_JOINED_MATCHED}
+SELECT yr AS year, mo AS month, branch_id, count(DISTINCT employee_id) AS employees,
+       count(DISTINCT CASE WHEN salary IS NOT NULL THEN employee_id END) AS with_salary,
+       count(DISTINCT salary) AS distinct_salaries
+FROM j WHERE branch_id IS NOT NULL GROUP BY 1, 2, 3"""
+
+SALARY_OVERLAP_AUDIT_SQL = f"""WITH {SHIFTS_EXACT_CTES},{_JOINED_MATCHED},
+p AS (SELECT DISTINCT yr, mo, branch_id, employee_id, salary FROM j
+      WHERE branch_id IS NOT NULL AND salary IS NOT NULL),
+lv AS (SELECT yr, mo, branch_id, salary, count(*) AS holders FROM p GROUP BY 1, 2, 3, 4),
+r AS (SELECT yr AS year, mo AS month, branch_id, CAST(sum(salary) AS BIGINT) AS report_salary,
+             CAST(sum(salary * holders) AS BIGINT) AS per_employee_salary,
+             CAST(sum(CASE WHEN holders >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS shared_levels
+      FROM lv GROUP BY 1, 2, 3)
+SELECT year, month, branch_id, report_salary, per_employee_salary,
+       per_employee_salary - report_salary AS shortfall, shared_levels
+FROM r WHERE per_employee_salary <> report_salary"""
+
+IMPUTATION_IMPACT_SQL = f"""WITH {SHIFTS_EXACT_CTES},{_JOINED_MATCHED},
+a AS (SELECT yr AS year, mo AS month, branch_id,
+             coalesce(sum(CASE WHEN filled IS NULL THEN secs END), 0) AS rs,
+             coalesce(sum(CASE WHEN filled IS NOT NULL THEN secs END), 0) AS isec,
+             CAST(sum(CASE WHEN filled IS NOT NULL THEN 1 ELSE 0 END) AS BIGINT) AS imputed_rows,
+             CAST(sum(CASE WHEN secs IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS null_hour_rows
+      FROM j WHERE branch_id IS NOT NULL AND salary IS NOT NULL GROUP BY 1, 2, 3)
+SELECT year, month, branch_id, CAST(rs AS DOUBLE) / 3600.0 AS recorded_hours,
+       CAST(isec AS DOUBLE) / 3600.0 AS imputed_hours, imputed_rows, null_hour_rows,
+       CASE WHEN rs + isec <> 0 THEN CAST(isec AS DOUBLE) / CAST(rs + isec AS DOUBLE) END AS imputed_share
+FROM a"""
+
+MAIN_TABLE_DUPLICATE_KEYS_SQL = """
+SELECT year, month, branch_id, count(*) AS copies,
+       count(DISTINCT CAST(hours_diff AS VARCHAR) || '|' || CAST(salary AS VARCHAR) || '|'
+                      || CAST(salary_per_hour AS VARCHAR)) AS distinct_versions,
+       min(hours_diff) AS min_hours, max(hours_diff) AS max_hours
+FROM branch_month_costs GROUP BY year, month, branch_id HAVING count(*) > 1"""
+
+MAIN_TABLE_DRIFT_SQL = f"""WITH {REPORT_EXACT_CTES},
+m AS (
+  SELECT m.year, m.month, m.branch_id, count(*) AS stored_rows, max(m.hours_diff) AS stored_hours,
+         sum(CASE WHEN r.year IS NOT NULL
+                   AND abs(m.hours_diff - r.hours_diff) <= 1e-9 * greatest(abs(m.hours_diff), abs(r.hours_diff))
+                   AND m.salary = r.salary
+                   AND abs(m.salary_per_hour - r.salary_per_hour)
+                       <= 1e-9 * greatest(abs(m.salary_per_hour), abs(r.salary_per_hour))
+                  THEN 0 ELSE 1 END) AS differ
+  FROM branch_month_costs m LEFT JOIN report_exact r
+    ON m.year = r.year AND m.month = r.month AND m.branch_id = r.branch_id
+  GROUP BY 1, 2, 3)
+SELECT coalesce(m.year, r.year) AS year, coalesce(m.month, r.month) AS month,
+       coalesce(m.branch_id, r.branch_id) AS branch_id, coalesce(m.stored_rows, 0) AS stored_rows,
+       m.stored_hours, r.hours_diff AS new_hours,
+       CASE WHEN m.year IS NULL THEN 'missing_in_main' WHEN r.year IS NULL THEN 'missing_in_report'
+            WHEN m.differ = 0 THEN 'same' ELSE 'changed' END AS status
+FROM m FULL OUTER JOIN report_exact r ON m.year = r.year AND m.month = r.month AND m.branch_id = r.branch_id"""
+
+PROFILE_COMPARISON_SQL = f"""WITH {REPORT_EXACT_CTES},{HOURLY_REPORT_CTES}
+SELECT coalesce(e.year, h.year) AS year, coalesce(e.month, h.month) AS month,
+       coalesce(e.branch_id, h.branch_id) AS branch_id, e.salary_per_hour AS exact_ratio,
+       h.salary_per_hour AS hourly_ratio,
+       CASE WHEN e.salary_per_hour <> 0
+            THEN (h.salary_per_hour - e.salary_per_hour) / e.salary_per_hour END AS rel_gap,
+       e.year IS NOT NULL AND h.year IS NOT NULL AS in_both
+FROM report_exact e FULL OUTER JOIN report_hourly h
+  ON e.year = h.year AND e.month = h.month AND e.branch_id = h.branch_id"""
+
+COST_ROLLUP_SQL = f"""WITH {REPORT_EXACT_CTES},
+r AS (SELECT x.*, b.region FROM report_exact x LEFT JOIN branches b ON x.branch_id = b.branch_id),
+g AS (
+  SELECT 'branch_month' AS grain, year, month, branch_id, CAST(NULL AS VARCHAR) AS region, hours_diff, salary FROM r
+  UNION ALL
+  SELECT 'branch_year', year, NULL, branch_id, NULL, sum(hours_diff), sum(salary) FROM r GROUP BY year, branch_id
+  UNION ALL
+  SELECT 'region_year', year, NULL, NULL, region, sum(hours_diff), sum(salary) FROM r GROUP BY year, region
+  UNION ALL
+  SELECT 'year', year, NULL, NULL, NULL, sum(hours_diff), sum(salary) FROM r GROUP BY year)
+SELECT grain, year, CAST(month AS INTEGER) AS month, CAST(branch_id AS BIGINT) AS branch_id, region, hours_diff,
+       CAST(salary AS BIGINT) AS salary,
+       CASE WHEN hours_diff = 0 THEN 0.0 ELSE salary / hours_diff END AS salary_per_hour
+FROM g"""
+
+BRANCH_COST_TREND_SQL = f"""WITH {REPORT_EXACT_CTES}
+SELECT c.year, c.month, c.branch_id, c.salary_per_hour, p.salary_per_hour AS prev_ratio,
+       c.salary_per_hour - p.salary_per_hour AS change,
+       CASE WHEN p.salary_per_hour <> 0
+            THEN (c.salary_per_hour - p.salary_per_hour) / p.salary_per_hour END AS pct_change
+FROM report_exact c LEFT JOIN report_exact p
+  ON p.branch_id = c.branch_id AND p.year * 12 + p.month = c.year * 12 + c.month - 1"""
+
+TOP_BRANCHES_BY_COST_PER_HOUR_SQL = f"""WITH {REPORT_EXACT_CTES},
+t AS (SELECT *, CAST(row_number() OVER (PARTITION BY year, month
+                                        ORDER BY salary_per_hour DESC, branch_id) AS INTEGER) AS rank
+      FROM report_exact)
+SELECT year, month, rank, branch_id, salary_per_hour, hours_diff FROM t WHERE rank <= 3"""
+
+WORK_STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT employee_id, date FROM timesheets WHERE employee_id IS NOT NULL),
+g AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY employee_id ORDER BY date) AS INTEGER) AS run FROM d)
+SELECT employee_id, min(date) AS streak_start, max(date) AS streak_end, CAST(count(*) AS INTEGER) AS days
+FROM g GROUP BY employee_id, run"""
+
+HEAVY_HITTER_BADGES_SQL = """
+SELECT employee_id, count(*) AS est_records FROM timesheets WHERE employee_id IS NOT NULL
+GROUP BY employee_id HAVING count(*) >= 0.01 * (SELECT count(*) FROM timesheets)"""
+
+MONTHLY_COST_CURRENT_ROSTER_SQL = f"""WITH {LATEST_EMPLOYEES_CTE},{SHIFTS_EXACT_CTES},
+{exact_report_ctes('latest_employees')}
+SELECT * FROM report_exact"""
+
+# Loads over a copy of branch_month_costs ------------------------------------
+
+_RECENT_BATCH = (f"recent AS (SELECT * FROM timesheets WHERE date > DATE '{CUTOFF}'),"
+                 + exact_report_over("recent", "b_"))
+
+
+def _replaced(batch: str) -> str:
+    return f"""
+SELECT {REPORT_COLS} FROM branch_month_costs m
+WHERE NOT EXISTS (SELECT 1 FROM {batch} b WHERE b.year = m.year AND b.month = m.month AND b.branch_id = m.branch_id)
+UNION ALL
+SELECT {REPORT_COLS} FROM {batch}"""
+
+
+OVERWRITE_TABLE_SQL = MONTHLY_COST_EXACT_SQL
+
+APPEND_ROWS_SQL = f"""WITH {_RECENT_BATCH}
+SELECT {REPORT_COLS} FROM branch_month_costs UNION ALL SELECT {REPORT_COLS} FROM b_report_exact"""
+
+DELETE_MATCHING_KEYS_SQL = f"""WITH {_RECENT_BATCH}
+SELECT {REPORT_COLS} FROM branch_month_costs m
+WHERE NOT EXISTS (SELECT 1 FROM b_report_exact b
+                  WHERE b.year = m.year AND b.month = m.month AND b.branch_id = m.branch_id)"""
+
+INCREMENTAL_LOAD_SQL = f"WITH {_RECENT_BATCH}\n" + _replaced("b_report_exact")
+
+STAGED_LOAD_RECOVERY_SQL = INCREMENTAL_LOAD_SQL
+
+REPLACE_BY_KEY_SQL = f"WITH {REPORT_EXACT_CTES}\n" + _replaced("report_exact")
+
+INCREMENTAL_LOAD_MONTHS_SQL = f"""WITH
+touched AS (SELECT DISTINCT year(date) AS y, month(date) AS m FROM timesheets WHERE date > DATE '{CUTOFF}'),
+in_months AS (SELECT t.* FROM timesheets t JOIN touched ON year(t.date) = touched.y AND month(t.date) = touched.m),
+{exact_report_over("in_months", "b_")}
+""" + _replaced("b_report_exact")
+
+
+def _backfill_sql(days: list[str]) -> str:
+    ctes, unions = [], []
+    for i, day in enumerate(days):
+        cut = (_dt.date.fromisoformat(day) - _dt.timedelta(days=1)).isoformat()
+        ctes.append(f"d{i}_src AS (SELECT * FROM timesheets WHERE date > DATE '{cut}'),"
+                    + exact_report_over(f"d{i}_src", f"d{i}_"))
+        unions.append(f"SELECT {i} AS day_no, {REPORT_COLS} FROM d{i}_report_exact")
+    body = ",\n".join(ctes)
+    return f"""WITH {body},
+all_days AS ({' UNION ALL '.join(unions)}),
+last_day AS (SELECT *, max(day_no) OVER (PARTITION BY year, month, branch_id) AS last_no FROM all_days),
+batch AS (SELECT {REPORT_COLS} FROM last_day WHERE day_no = last_no)
+""" + _replaced("batch")
+
+
+BACKFILL_DAILY_LOADS_SQL = _backfill_sql(BACKFILL_DAYS)
+
+# CSV exports ------------------------------------------------------------------
+
+_EXPORT_FIELDS = ["f_id", "f_emp", "f_date", "f_in", "f_out"]
+
+EXPORT_LINES_CTE = f"""
+el_a AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS nb
+  FROM timesheet_exports),
+el_b AS (
+  SELECT *, CASE WHEN ends_with(nb, chr(13)) THEN substr(nb, 1, length(nb) - 1) ELSE nb END AS clean FROM el_a),
+el_c AS (
+  SELECT *, string_split(clean, ',') AS parts FROM el_b
+  WHERE trim(clean) <> '' AND clean <> 'timesheet_id,employee_id,date,checkin,checkout'),
+el_d AS (
+  SELECT *, {", ".join(f"regexp_replace(trim(parts[{i + 1}]), '^\"(.*)\"$', '\\1') AS {n}" for i, n in enumerate(_EXPORT_FIELDS))},
+         CAST(strptime(regexp_extract(file_name, '_([0-9]{{8}})\\.csv$', 1), '%Y%m%d') AS DATE) AS export_date
+  FROM el_c),
+el_e AS (
+  SELECT *, CASE WHEN len(parts) <> 5 THEN 'field_count'
+                 WHEN NOT regexp_matches(coalesce(f_id, ''), '^[0-9]+$') THEN 'bad_id'
+                 WHEN f_emp <> '' AND NOT regexp_matches(f_emp, '^[0-9]+$') THEN 'bad_employee_id'
+                 WHEN NOT regexp_matches(coalesce(f_date, ''), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+                      OR try_strptime(f_date, '%Y-%m-%d') IS NULL THEN 'bad_date' END AS reason
+  FROM el_d),
+parsed AS (
+  SELECT file_name, line_no, export_date, CAST(f_id AS BIGINT) AS timesheet_id,
+         CAST(nullif(f_emp, '') AS BIGINT) AS employee_id, CAST(strptime(f_date, '%Y-%m-%d') AS DATE) AS date,
+         nullif(f_in, '') AS checkin, nullif(f_out, '') AS checkout
+  FROM el_e WHERE reason IS NULL),
+quarantined AS (SELECT file_name, line_no, line, reason FROM el_e WHERE reason IS NOT NULL)"""
+
+CSV_EXPORT_PARSE_SQL = f"WITH {EXPORT_LINES_CTE}\nSELECT * FROM parsed"
+
+CSV_EXPORT_QUARANTINE_SQL = f"WITH {EXPORT_LINES_CTE}\nSELECT * FROM quarantined"
+
+CSV_EXPORT_LATEST_SQL = f"""WITH {EXPORT_LINES_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY timesheet_id
+                                   ORDER BY export_date DESC, line_no DESC, file_name DESC) AS rn FROM parsed)
+SELECT timesheet_id, employee_id, date, checkin, checkout, export_date, file_name, line_no FROM r WHERE rn = 1"""
+
+DAILY_CSV_LOAD_SQL = f"""WITH {EXPORT_LINES_CTE},
+day_rows AS (
+  SELECT timesheet_id, employee_id, date, checkin, checkout, CAST(NULL AS TIMESTAMP) AS recorded_at,
+         CAST(NULL AS VARCHAR) AS source, CAST(NULL AS VARCHAR) AS note
+  FROM parsed WHERE export_date = DATE '{EXPORT_DAY}' AND date >= DATE '{EXPORT_DAY}'),
+{exact_report_over("day_rows", "b_")}
+""" + _replaced("b_report_exact")
+
 # Result-stating SQL per job name.
 ORACLE_SQL = {
-    "monthly_cost_exact": MONTHLY_COST_EXACT_SQL,
-    "monthly_cost_hourly": MONTHLY_COST_HOURLY_SQL,
-    "dedup_drop_one": DEDUP_DROP_ONE_SQL,
-    "dedup_keep_first": DEDUP_KEEP_FIRST_SQL,
-    "shift_hours_exact": SHIFT_HOURS_EXACT_SQL,
-    "shift_hours_hourly": SHIFT_HOURS_HOURLY_SQL,
+    name[:-4].lower(): value for name, value in sorted(globals().items())
+    if name.endswith("_SQL") and isinstance(value, str)
 }
