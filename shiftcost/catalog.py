@@ -21,6 +21,8 @@ from shiftcost.plans import csv_load, loads, publish
 from shiftcost.sinks import tables as sinks
 from shiftcost.sources import exports
 from shiftcost.sources.tables import read_table
+from shiftcost.streaming import jobs as streams
+from shiftcost.streaming.sources import export_line_stream, timesheet_stream
 
 # Run date used when a daily job is started without one.
 DEFAULT_AS_OF = dt.datetime(2024, 10, 20, 9, 30)
@@ -341,3 +343,40 @@ def daily_csv_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     loads.initialise_main(spark, read_table(spark, sf_dir, "branch_month_costs"), main)
     return csv_load.daily_csv_load(spark, _lines(spark, sf_dir), _emp(spark, sf_dir), main,
                                    f"{run}/quarantine", DEFAULT_AS_OF.date())
+
+
+# Streaming ------------------------------------------------------------------
+# Each job streams the table's files (the glob matches ``timesheets.parquet``
+# and any further landed ``timesheets*.parquet`` files), runs until the
+# available input is consumed, and returns its output folder read back.
+
+def _ts_files(sf_dir):
+    return f"{sf_dir.rstrip('/')}/timesheets*.parquet"
+
+
+def streaming_redelivery_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    run = session.new_run_dir(spark, "streaming_redelivery_dedup")
+    streams.run_redelivery_dedup(spark, timesheet_stream(spark, _ts_files(sf_dir)), f"{run}/records",
+                                 f"{run}/checkpoint")
+    return streams.read_landed(spark, f"{run}/records")
+
+
+def streaming_csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    run = session.new_run_dir(spark, "streaming_csv_ingest")
+    lines = export_line_stream(spark, f"{sf_dir.rstrip('/')}/timesheet_exports*.parquet")
+    streams.run_csv_ingest(spark, lines, f"{run}/parsed", f"{run}/quarantine", f"{run}/checkpoint")
+    return streams.read_parsed(spark, f"{run}/parsed")
+
+
+def streaming_monthly_cost(spark: SparkSession, sf_dir: str) -> DataFrame:
+    run = session.new_run_dir(spark, "streaming_monthly_cost")
+    streams.run_monthly_cost(spark, timesheet_stream(spark, _ts_files(sf_dir)), _emp(spark, sf_dir),
+                             f"{run}/out", f"{run}/checkpoint", lag_days=3)
+    return streams.read_report(spark, f"{run}/out")
+
+
+def streaming_daily_punch_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    run = session.new_run_dir(spark, "streaming_daily_punch_counts")
+    streams.run_daily_punch_counts(spark, timesheet_stream(spark, _ts_files(sf_dir)), f"{run}/out",
+                                   f"{run}/checkpoint", lag_days=3)
+    return streams.read_daily_counts(spark, f"{run}/out")

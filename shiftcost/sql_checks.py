@@ -510,6 +510,29 @@ day_rows AS (
 {exact_report_over("day_rows", "b_")}
 """ + _replaced("b_report_exact")
 
+# Streaming jobs, once the whole stream is consumed ------------------------------
+
+STREAMING_REDELIVERY_DEDUP_SQL = f"""
+SELECT {TS_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY timesheet_id ORDER BY recorded_at) AS rn FROM timesheets) t
+WHERE rn = 1"""
+
+STREAMING_CSV_INGEST_SQL = CSV_EXPORT_PARSE_SQL
+
+_ON_TIME = "recorded_at < CAST(date + INTERVAL 3 DAY AS TIMESTAMP)"
+
+STREAMING_MONTHLY_COST_SQL = (f"WITH accepted AS (SELECT * FROM timesheets WHERE {_ON_TIME}),"
+                              + exact_report_over("accepted", "a_") + "\nSELECT * FROM a_report_exact")
+
+STREAMING_DAILY_PUNCH_COUNTS_SQL = f"""
+WITH t AS (SELECT DISTINCT timesheet_id, date, source,
+                  checkout IS NULL OR trim(checkout) = '' AS is_open, NOT ({_ON_TIME}) AS late
+           FROM timesheets)
+SELECT date, source, count(*) FILTER (WHERE NOT late) AS records,
+       count(*) FILTER (WHERE NOT late AND is_open) AS open_records,
+       count(*) FILTER (WHERE late) AS late_dropped
+FROM t GROUP BY date, source HAVING count(*) FILTER (WHERE NOT late) > 0"""
+
 # Result-stating SQL per job name.
 ORACLE_SQL = {
     name[:-4].lower(): value for name, value in sorted(globals().items())
