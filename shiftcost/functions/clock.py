@@ -31,24 +31,27 @@ def is_blank(c: Column | str) -> Column:
     return c.isNull() | (F.trim(c) == F.lit(""))
 
 
+def clock_seconds(c: Column | str) -> Column:
+    """Seconds since midnight of a valid punch; null for missing or unreadable.
+
+    The pattern is matched once; the matched text is then split on ``:``,
+    which is cheaper than extracting each group with its own match.
+    """
+    matched = F.regexp_extract(F.trim(_col(c)), CLOCK_PATTERN, 0)
+    parts = F.split(matched, ":")
+    seconds = (F.get(parts, 0).cast("bigint") * 3600 + F.get(parts, 1).cast("bigint") * 60
+               + F.get(parts, 2).cast("bigint"))
+    return F.when(matched != F.lit(""), seconds)
+
+
 def clock_state(c: Column | str) -> Column:
     """'missing', 'valid' or 'unreadable' for a punch text column."""
     c = _col(c)
     return (F.when(is_blank(c), F.lit(MISSING))
-            .when(F.trim(c).rlike(CLOCK_PATTERN), F.lit(VALID))
+            .when(clock_seconds(c).isNotNull(), F.lit(VALID))
             .otherwise(F.lit(UNREADABLE)))
 
 
-def clock_seconds(c: Column | str) -> Column:
-    """Seconds since midnight of a valid punch; null for missing or unreadable."""
-    t = F.trim(_col(c))
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, CLOCK_PATTERN, i).cast("bigint")
-
-    return F.when(t.rlike(CLOCK_PATTERN), part(1) * 3600 + part(2) * 60 + part(3))
-
-
 def parse_clock(c: Column | str, strict: bool = False) -> Column:
     """Parse punch text to seconds; with ``strict`` an unreadable value fails the job.
 

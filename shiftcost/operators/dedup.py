@@ -41,21 +41,24 @@ def drop_one_victims(ts: DataFrame) -> DataFrame:
     text repeat an earlier row's (null equal to null), else none. Rows with a
     null employee id are never removed. Returns ``(employee_id, date,
     timesheet_id)``, at most one per group.
+
+    One narrow aggregation collapses the rows to ``(id, punch pair,
+    multiplicity)``; group sizes, first open ids and first repeats are all
+    derived from it, so the raw rows are scanned once and combined on the
+    map side.
     """
     keyed = ts.where(F.col("employee_id").isNotNull()).select(
         "employee_id", "date", "timesheet_id", "checkin", "checkout")
-    groups = (keyed.groupBy(*GROUP)
-              .agg(F.count(F.lit(1)).alias("n"),
-                   F.min(F.when(is_blank("checkout"), F.col("timesheet_id"))).alias("open_id"))
-              .where(F.col("n") > 1))
-    # Copies of one punch pair, collapsed to (id, multiplicity) before windowing.
     per_id = keyed.groupBy(*GROUP, "checkin", "checkout", "timesheet_id").agg(
         F.count(F.lit(1)).alias("k"))
     first_of_pair = F.min("timesheet_id").over(Window.partitionBy(*GROUP, "checkin", "checkout"))
-    repeats = (per_id.withColumn("first_id", first_of_pair)
-               .where((F.col("k") > 1) | (F.col("timesheet_id") > F.col("first_id")))
-               .groupBy(*GROUP).agg(F.min("timesheet_id").alias("repeat_id")))
-    return (groups.join(repeats, GROUP, "left")
+    repeat = (F.col("k") > 1) | (F.col("timesheet_id") > F.col("first_id"))
+    return (per_id.withColumn("first_id", first_of_pair)
+            .groupBy(*GROUP)
+            .agg(F.sum("k").alias("n"),
+                 F.min(F.when(is_blank("checkout"), F.col("timesheet_id"))).alias("open_id"),
+                 F.min(F.when(repeat, F.col("timesheet_id"))).alias("repeat_id"))
+            .where(F.col("n") > 1)
             .select(*GROUP, F.coalesce("open_id", "repeat_id").alias("timesheet_id"))
             .where(F.col("timesheet_id").isNotNull()))
 
@@ -67,6 +70,11 @@ def dedup_drop_one(ts: DataFrame) -> DataFrame:
     differing complete rows all stay and three copies leave two. This is the
     rule of the original pandas job, kept as is. Copies sharing an id are
     identical, so which of them goes does not matter; exactly one does.
+
+    The rows meet the victim ids in one join on ``(employee_id, date,
+    timesheet_id)``, a nearly unique key, so a badge with many rows per day
+    does not skew it; numbering the copies of a victim id reuses the join's
+    partitioning, so the full rows are shuffled at most once.
     """
     victims = drop_one_victims(ts).withColumn("_victim", F.lit(True))
     key = ["employee_id", "date", "timesheet_id"]
