@@ -20,6 +20,8 @@ from shiftcost.operators import analytics, audits, costs, dedup, employees as ro
 from shiftcost.plans import csv_load, loads, publish
 from shiftcost.sinks import tables as sinks
 from shiftcost.sources import exports
+from shiftcost.sources.csv_files import csv_scan as read_csv, write_csv
+from shiftcost import schemas
 from shiftcost.sources.tables import read_table
 from shiftcost.streaming import jobs as streams
 from shiftcost.streaming.sources import export_line_stream, timesheet_stream
@@ -65,6 +67,10 @@ def monthly_cost_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
     return publish.publish_hourly_report(spark, _ts(spark, sf_dir), _emp(spark, sf_dir), f"{run}/report")
 
 
+def hours_by_salary(spark, sf_dir):
+    return costs.exact_hours_by_salary(_ts(spark, sf_dir), _emp(spark, sf_dir))
+
+
 def monthly_cost_current_roster(spark, sf_dir):
     return costs.monthly_cost_current_roster(_ts(spark, sf_dir), _emp(spark, sf_dir))
 
@@ -320,6 +326,13 @@ def _lines(spark, sf_dir):
     return read_table(spark, sf_dir, "timesheet_exports")
 
 
+def csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The timesheet records written as CSV files and read back with the declared record schema."""
+    path = session.new_run_dir(spark, "csv_scan") + "/timesheets_csv"
+    write_csv(_ts(spark, sf_dir).select(*schemas.EXPORT_RECORD.fieldNames()), path)
+    return read_csv(spark, path, schemas.EXPORT_RECORD)
+
+
 def csv_export_parse(spark, sf_dir):
     return exports.parse_export_lines(_lines(spark, sf_dir))
 

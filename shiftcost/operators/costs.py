@@ -109,3 +109,13 @@ def monthly_cost_hourly(timesheets: DataFrame, employees: DataFrame) -> DataFram
     """
     shifts = hourly_hours(dedup_keep_first(timesheets))
     return hourly_report_from_shifts(shifts, employees)
+
+
+def exact_hours_by_salary(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
+    """Hours per ``(year, month, branch_id, salary)``: the first level of the exact report."""
+    shifts = exact_hours(dedup_drop_one(timesheets))
+    totals = employee_month_totals(shifts, "shift_s", keep_null_employee=False)
+    joined = (attach_roster(totals, employees, "inner")
+              .where(F.col("branch_id").isNotNull() & F.col("salary").isNotNull()))
+    return hours_by_salary(joined, "shift_s", null_as_zero=True).select(
+        *MONTH_KEY, "salary", (F.col("total") / F.lit(3600.0)).alias("hours"))

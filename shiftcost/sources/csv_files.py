@@ -1,7 +1,8 @@
 """Reading CSV files with a header.
 
-Empty fields are missing values and a malformed file fails the read rather
-than being skipped, because a report built on a half-read file is wrong.
+Empty fields are missing values (a quoted ``""`` is an empty string), blanks
+inside values are kept, and a malformed file fails the read rather than being
+skipped, because a report built on a half-read file is wrong.
 """
 
 from __future__ import annotations
@@ -17,9 +18,23 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     parse (``FAILFAST``). Without one, types are inferred, which costs an extra
     pass over the files and is meant for exploration only.
     """
-    reader = spark.read.option("header", True).option("mode", "FAILFAST")
+    reader = (spark.read.option("header", True).option("mode", "FAILFAST")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              # Only an unquoted empty field is missing; a quoted "" stays an empty string.
+              .option("nullValue", "\u0000"))
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     else:
         reader = reader.option("inferSchema", True)
     return reader.csv(path)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV files with a header, keeping blanks inside values.
+
+    Nulls are written as empty fields and empty strings as ``""``, so a read
+    with ``csv_scan`` gives back exactly the same values.
+    """
+    (df.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))

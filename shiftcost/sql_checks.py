@@ -407,6 +407,11 @@ MONTHLY_COST_CURRENT_ROSTER_SQL = f"""WITH {LATEST_EMPLOYEES_CTE},{SHIFTS_EXACT_
 {exact_report_ctes('latest_employees')}
 SELECT * FROM report_exact"""
 
+HOURS_BY_SALARY_SQL = f"""WITH {REPORT_EXACT_CTES}
+SELECT yr AS year, mo AS month, branch_id, salary, CAST(secs AS DOUBLE) / 3600.0 AS hours FROM rx_s"""
+
+CSV_SCAN_SQL = "SELECT timesheet_id, employee_id, date, checkin, checkout FROM timesheets"
+
 # Loads over a copy of branch_month_costs ------------------------------------
 
 _RECENT_BATCH = (f"recent AS (SELECT * FROM timesheets WHERE date > DATE '{CUTOFF}'),"
