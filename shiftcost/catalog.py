@@ -85,7 +85,9 @@ def cost_rollup(spark, sf_dir):
 
 
 def branch_cost_trend(spark, sf_dir):
-    return reports.branch_cost_trend(_exact(spark, sf_dir))
+    session.work_root(spark)
+    # The report is joined with itself; materialise the small result once.
+    return reports.branch_cost_trend(_exact(spark, sf_dir).checkpoint())
 
 
 def top_branches_by_cost_per_hour(spark, sf_dir):
@@ -255,6 +257,7 @@ def branch_cost_forecast(spark, sf_dir):
 
 
 def anomalous_shift_scoring(spark, sf_dir):
+    session.work_root(spark)
     return models.anomalous_shift_scoring(_ts(spark, sf_dir), _emp(spark, sf_dir))
 
 

@@ -14,7 +14,7 @@ keeps a badge that carries a large share of all rows from skewing it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shiftcost.functions.arith import ratio_or, ratio_or_null
@@ -32,9 +32,15 @@ def employee_month_totals(shifts: DataFrame, value: str, keep_null_employee: boo
 
 
 def attach_roster(totals: DataFrame, employees: DataFrame, how: str) -> DataFrame:
-    """Join employee-month totals to every roster row with the same id."""
+    """Join employee-month totals to every roster row with the same id.
+
+    Adds ``_eid_missing`` (no roster row matched) for outer joins.
+    """
     emp = employees.select(F.col("employe_id").alias("_eid"), "branch_id", "salary")
-    return totals.join(emp, totals["employee_id"] == emp["_eid"], how).drop("_eid")
+    joined = totals.join(emp, totals["employee_id"] == emp["_eid"], how)
+    if how == "left":
+        joined = joined.withColumn("_eid_missing", F.col("_eid").isNull())
+    return joined.drop("_eid")
 
 
 def hours_by_salary(rows: DataFrame, value: str = "shift_s", null_as_zero: bool = True) -> DataFrame:
@@ -51,16 +57,28 @@ def branch_month_totals(by_salary: DataFrame) -> DataFrame:
         F.sum("total").alias("total"), F.sum("salary").alias("salary"))
 
 
-def exact_report_from_shifts(shifts: DataFrame, employees: DataFrame) -> DataFrame:
+def exact_report_from_shifts(shifts: DataFrame, employees: DataFrame, unmatched: Observation | None = None
+                             ) -> DataFrame:
     """The exact report from repaired shift rows carrying ``shift_s`` seconds.
 
     Rows with no roster match, or a roster row without branch or salary, are
     dropped. Hours are summed as integer seconds and divided once, so the
-    result does not depend on summation order.
+    result does not depend on summation order. With ``unmatched``, the number
+    of rows whose employee is not on the roster is collected into that
+    observation while the report is computed.
     """
-    totals = employee_month_totals(shifts, "shift_s", keep_null_employee=False)
-    joined = (attach_roster(totals, employees, "inner")
-              .where(F.col("branch_id").isNotNull() & F.col("salary").isNotNull()))
+    if unmatched is None:
+        totals = employee_month_totals(shifts, "shift_s", keep_null_employee=False)
+        joined = attach_roster(totals, employees, "inner")
+    else:
+        totals = (shifts.where(F.col("employee_id").isNotNull())
+                  .groupBy("employee_id", "year", "month")
+                  .agg(F.sum("shift_s").alias("shift_s"), F.count(F.lit(1)).alias("_rows")))
+        joined = attach_roster(totals.withColumn("_t", F.lit(True)), employees, "left")
+        # A roster miss leaves branch and salary null; count its rows once.
+        joined = joined.observe(unmatched, F.coalesce(F.sum(F.when(F.col("_eid_missing"), F.col("_rows"))),
+                                                      F.lit(0)).alias("unmatched_known"))
+    joined = joined.where(F.col("branch_id").isNotNull() & F.col("salary").isNotNull())
     totals = branch_month_totals(hours_by_salary(joined, "shift_s", null_as_zero=True))
     hours = (F.col("total") / F.lit(3600.0)).cast("double")
     return totals.select(

@@ -126,12 +126,16 @@ def anomalous_shift_scoring(ts: DataFrame, employees: DataFrame, accuracy: int =
     Robust z-scores: distance from the median in units of the scaled median
     absolute deviation (a deviation floor of six minutes keeps constant
     schedules from dividing by zero). ``score`` is the larger of the two.
+
+    The narrow shift rows feed four aggregations and the final join, so they
+    are checkpointed once (to the session's checkpoint folder) instead of
+    re-running deduplication and repair for each.
     """
     rep = exact_hours(dedup_drop_one(ts)).where(
         F.col("employee_id").isNotNull() & F.col("hours").isNotNull())
     roster = latest_employee_version(employees).select(F.col("employe_id").alias("employee_id"), "branch_id")
     rows = rep.join(roster, "employee_id", "inner").where(F.col("branch_id").isNotNull()).select(
-        "timesheet_id", "employee_id", "branch_id", "date", "hours")
+        "timesheet_id", "employee_id", "branch_id", "date", "hours").checkpoint()
     emp = _robust_z(rows, "employee_id", "employee", accuracy)
     br = _robust_z(rows, "branch_id", "branch", accuracy)
     floor = 0.1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shiftcost.operators.audits import as_datetime
 from shiftcost.operators.costs import monthly_cost_exact
@@ -15,8 +16,6 @@ from shiftcost.sources.exports import (
     PARSED_COLUMNS, QUARANTINE_COLUMNS, classify_lines, export_records_as_timesheets, latest_export_records,
 )
 
-from pyspark.sql import types as T
-
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
     T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
@@ -80,7 +79,9 @@ def merge_latest_records(spark: SparkSession, parsed: DataFrame, records_path: s
     merged = latest_export_records(current.select(*cols).unionByName(new.select(*cols)))
     merged = merged.withColumn("id_bucket", F.pmod(F.xxhash64("timesheet_id"), F.lit(ID_BUCKETS)).cast("int"))
     staged = records_path.rstrip("/") + "._staging"
-    merged.select(*cols).write.mode("overwrite").partitionBy("id_bucket").parquet(staged)
+    # One shuffle by bucket so each bucket folder gets one file per task, not one per input task.
+    (merged.select(*cols).repartition("id_bucket")
+     .write.mode("overwrite").partitionBy("id_bucket").parquet(staged))
     (read_folder(spark, staged, RECORDS_SCHEMA).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("id_bucket").parquet(records_path))
     fs.remove(spark, staged)

@@ -29,8 +29,12 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = PART
     """Replace everything stored at ``path`` with ``df``.
 
     The overwrite is static whatever the session default, so months absent
-    from ``df`` do not survive from earlier content.
+    from ``df`` do not survive from earlier content. Rows are clustered by the
+    partition columns first, so each partition folder receives one file per
+    writing task instead of one per upstream task.
     """
+    if partition_by:
+        df = df.repartition(*partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -47,7 +51,7 @@ def append_rows(df: DataFrame, path: str, partition_by: Sequence[str] = PARTITIO
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = PARTITIONS) -> None:
     """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 

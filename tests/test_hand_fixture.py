@@ -119,3 +119,17 @@ def test_results_ignore_partitioning(spark):
     a = costs.monthly_cost_exact(ts, employees_df(spark)).collect()
     b = costs.monthly_cost_exact(ts.repartition(7, F.rand(seed=3)), employees_df(spark)).collect()
     assert_same_rows(a, b)
+
+
+def test_published_run_log_counts_match_quality_counts(spark, scratch):
+    from shiftcost.plans import publish
+    from shiftcost.sources.tables import read_table
+    from tests.conftest import sf
+    d = sf("odd")
+    ts, emp = read_table(spark, d, "timesheets"), read_table(spark, d, "employees")
+    written = publish.publish_exact_report(spark, ts, emp, f"{scratch}/report", f"{scratch}/log", {"k": "v"})
+    logged = spark.read.parquet(f"{scratch}/log")
+    want = audits.quality_counts(ts, emp, costs.monthly_cost_exact(ts, emp))
+    assert_same_rows(logged.select(*want.columns).collect(), want.collect())
+    assert_same_rows(written.collect(), costs.monthly_cost_exact(ts, emp).collect())
+    assert logged.first()["params"] == {"k": "v"}
