@@ -12,6 +12,7 @@ ranges) have defaults so each job can run unattended over whole tables.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,7 @@ from shiftcost.sinks import tables as sinks
 from shiftcost.sources import exports
 from shiftcost.sources.csv_files import csv_scan as read_csv, write_csv
 from shiftcost import schemas
-from shiftcost.sources.tables import read_table
+from shiftcost.sources.tables import read_table, register_table, table_scan as read_catalog_table
 from shiftcost.streaming import jobs as streams
 from shiftcost.streaming.sources import export_line_stream, timesheet_stream
 
@@ -329,6 +330,13 @@ def _lines(spark, sf_dir):
     return read_table(spark, sf_dir, "timesheet_exports")
 
 
+def table_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The timesheet file registered as an external catalog table and read by name."""
+    name = f"timesheets_{uuid.uuid4().hex[:10]}"
+    register_table(spark, name, f"{sf_dir.rstrip('/')}/timesheets.parquet")
+    return read_catalog_table(spark, name)
+
+
 def csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The timesheet records written as CSV files and read back with the declared record schema."""
     path = session.new_run_dir(spark, "csv_scan") + "/timesheets_csv"

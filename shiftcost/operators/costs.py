@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from shiftcost.operators.frames import conform_columns
+
 from shiftcost.functions.arith import ratio_or, ratio_or_null
 from shiftcost.operators.dedup import dedup_drop_one, dedup_keep_first
 from shiftcost.operators.employees import latest_employee_version
@@ -36,7 +38,7 @@ def attach_roster(totals: DataFrame, employees: DataFrame, how: str) -> DataFram
 
     Adds ``_eid_missing`` (no roster row matched) for outer joins.
     """
-    emp = employees.select(F.col("employe_id").alias("_eid"), "branch_id", "salary")
+    emp = conform_columns(employees, {"employe_id": "_eid"}, ["_eid", "branch_id", "salary"])
     joined = totals.join(emp, totals["employee_id"] == emp["_eid"], how)
     if how == "left":
         joined = joined.withColumn("_eid_missing", F.col("_eid").isNull())

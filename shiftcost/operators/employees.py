@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shiftcost.operators.frames import conform_columns
+
 
 def latest_employee_version(employees: DataFrame) -> DataFrame:
     """One row per ``employe_id``: the version with the greatest ``updated_at``.
@@ -53,7 +55,7 @@ def join_employees(shifts: DataFrame, employees: DataFrame) -> DataFrame:
     yields one row per roster row; unmatched rows keep null branch and
     salary and ``matched`` false.
     """
-    emp = employees.select(F.col("employe_id").alias("_eid"), "branch_id", "salary")
+    emp = conform_columns(employees, {"employe_id": "_eid"}, ["_eid", "branch_id", "salary"])
     joined = shifts.join(emp, shifts["employee_id"] == emp["_eid"], "left")
     return joined.select(
         "timesheet_id", "employee_id", "date", "year", "month", "hours",

@@ -26,6 +26,12 @@ def combine_one_row(parts: list[DataFrame]) -> DataFrame:
     return merged.agg(*[F.max(c).alias(c) for c in merged.columns])
 
 
+def conform_columns(df: DataFrame, renames: dict[str, str], columns: list[str] | None = None) -> DataFrame:
+    """Rename columns (e.g. the roster's ``employe_id`` to ``employee_id``) and keep ``columns`` in order."""
+    out = df.withColumnsRenamed(renames) if renames else df
+    return out.select(*columns) if columns else out
+
+
 def null_safe_join_cond(left: DataFrame, right: DataFrame, cols: list[str]):
     """``left.c <=> right.c`` for every column name in ``cols``."""
     cond = None

@@ -24,3 +24,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
     """Read a table registered in the session catalog (``FROM <table>``)."""
     return spark.table(name)
+
+
+def register_table(spark: SparkSession, name: str, path: str) -> None:
+    """Register Parquet data at ``path`` as an external catalog table ``name`` (its files stay where they are)."""
+    spark.catalog.createTable(name, path=path, source="parquet")

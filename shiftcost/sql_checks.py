@@ -410,6 +410,8 @@ SELECT * FROM report_exact"""
 HOURS_BY_SALARY_SQL = f"""WITH {REPORT_EXACT_CTES}
 SELECT yr AS year, mo AS month, branch_id, salary, CAST(secs AS DOUBLE) / 3600.0 AS hours FROM rx_s"""
 
+TABLE_SCAN_SQL = "SELECT * FROM timesheets"
+
 CSV_SCAN_SQL = "SELECT timesheet_id, employee_id, date, checkin, checkout FROM timesheets"
 
 # Loads over a copy of branch_month_costs ------------------------------------
