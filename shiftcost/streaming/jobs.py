@@ -29,19 +29,21 @@ def _run(writer, checkpoint: str):
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch under ``path/batch_id=<id>``, replacing that batch's folder on replay."""
-    target = f"{path.rstrip('/')}/batch_id={batch_id}"
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-    writer.parquet(target)
+    """Store one micro-batch under ``path``, partitioned by ``partition_by`` and then by batch id.
+
+    Dynamic partition overwrite replaces exactly this batch's partitions, so a
+    replayed batch rewrites its own files and never doubles rows. Putting the
+    data columns first lets later reads prune to the dates or months they need.
+    """
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch_id").parquet(path))
 
 
 def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read every committed batch folder under ``path`` (empty if none yet)."""
+    """Read every stored batch under ``path`` (empty if none yet)."""
     if not fs.exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).option("basePath", path).parquet(f"{path.rstrip('/')}/batch_id=*")
+    df = spark.read.parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
@@ -154,6 +156,8 @@ ID_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()), T.StructField("is_open", T.BooleanType()),
     T.StructField("late", T.BooleanType()),
 ])
+ID_MONTH_SCHEMA = T.StructType(list(ID_SCHEMA.fields) + [
+    T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
 PROGRESS_SCHEMA = T.StructType([T.StructField("max_recorded_at", T.TimestampNTZType())])
 COUNT_SCHEMA = T.StructType([
     T.StructField("date", T.DateType()), T.StructField("source", T.StringType()),
@@ -179,8 +183,9 @@ def run_daily_punch_counts(spark: SparkSession, stream: DataFrame, folder: str,
     A date closes when the latest arrival time seen passes midnight of
     ``date + lag_days``: no on-time record for it can arrive any more. Each
     micro-batch stores its ids and its latest arrival time by batch id, then
-    (re)publishes the closed dates it touched or newly closed; late records
-    of a published date update its ``late_dropped``.
+    republishes the months holding a date it touched or newly closed, with
+    every closed date of those months; late records of a published date
+    update its ``late_dropped``.
     """
     ids_path, progress_path, out_path = f"{folder}/ids", f"{folder}/progress", f"{folder}/counts"
 
@@ -189,7 +194,8 @@ def run_daily_punch_counts(spark: SparkSession, stream: DataFrame, folder: str,
                            (~on_time(lag_days)).alias("late"), "recorded_at").persist()
         before = _read_batches(spark, progress_path, PROGRESS_SCHEMA).where(
             F.col("max_recorded_at").isNotNull()).agg(F.max("max_recorded_at").alias("w"))
-        _write_batch(ids.drop("recorded_at"), ids_path, batch_id)
+        _write_batch(ids.drop("recorded_at").withColumns(
+            {"year": F.year("date"), "month": F.month("date")}), ids_path, batch_id, ("year", "month"))
         _write_batch(ids.agg(F.max("recorded_at").alias("max_recorded_at")), progress_path, batch_id)
         after = _read_batches(spark, progress_path, PROGRESS_SCHEMA).agg(F.max("max_recorded_at").alias("w"))
         w0 = before.first()["w"]
@@ -198,14 +204,19 @@ def run_daily_punch_counts(spark: SparkSession, stream: DataFrame, folder: str,
         if w1 is None:
             return
         closes = F.date_add("date", lag_days).cast("timestamp_ntz")
-        all_ids = _read_batches(spark, ids_path, ID_SCHEMA)
+        all_ids = _read_batches(spark, ids_path, ID_MONTH_SCHEMA)
         touched = batch.select("date").distinct()
         newly_closed = (closes <= F.lit(w1)) & ((closes > F.lit(w0)) if w0 is not None else F.lit(True))
         dates = (all_ids.select("date").distinct().where(newly_closed)
                  .unionByName(touched.where(closes <= F.lit(w1))).distinct())
-        counts = daily_counts(all_ids.join(dates, "date", "left_semi"))
-        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date").parquet(out_path))
+        months = dates.select(F.year("date").alias("year"), F.month("date").alias("month")).distinct()
+        # The semi join on the partition columns lets Spark prune the stored months it reads;
+        # each affected month is republished with all of its closed dates.
+        in_months = all_ids.join(months, ["year", "month"], "left_semi").where(closes <= F.lit(w1))
+        counts = daily_counts(in_months.drop("year", "month")).withColumns(
+            {"year": F.year("date"), "month": F.month("date")})
+        (counts.repartition("year", "month").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(out_path))
 
     return _run(stream.writeStream.foreachBatch(handle), checkpoint)
 
@@ -214,5 +225,5 @@ def read_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{folder}/counts"
     if not fs.exists(spark, path):
         return spark.createDataFrame([], COUNT_SCHEMA)
-    df = spark.read.schema(COUNT_SCHEMA).parquet(path)
-    return df.select(*[f.name for f in COUNT_SCHEMA.fields])
+    df = spark.read.parquet(path)
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in COUNT_SCHEMA.fields])
