@@ -344,8 +344,10 @@ def csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_csv(spark, path, schemas.EXPORT_RECORD)
 
 
-def csv_export_parse(spark, sf_dir):
-    return exports.parse_export_lines(_lines(spark, sf_dir))
+def csv_export_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Export lines parsed into a typed records table; failing lines go to a quarantine table."""
+    run = session.new_run_dir(spark, "csv_export_parse")
+    return csv_load.ingest_export_lines(spark, _lines(spark, sf_dir), f"{run}/records", f"{run}/quarantine")
 
 
 def csv_export_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -39,6 +39,23 @@ def split_day(lines: DataFrame, day) -> tuple[DataFrame, DataFrame]:
     return parsed, bad
 
 
+def ingest_export_lines(spark: SparkSession, lines: DataFrame, records_path: str, quarantine_path: str) -> DataFrame:
+    """Parse export lines into a typed records table and their failures into a quarantine table.
+
+    Returns the records table as written. Both tables are written from the
+    same classification, so every line is either skipped, parsed or
+    quarantined.
+    """
+    classified = classify_lines(lines).where(F.col("kind") != "skipped")
+    (classified.where(F.col("kind") == "quarantined").select(*QUARANTINE_COLUMNS)
+     .write.mode("overwrite").parquet(quarantine_path))
+    (classified.where(F.col("kind") == "parsed").select(*PARSED_COLUMNS)
+     .write.mode("overwrite").parquet(records_path))
+    parsed_schema = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+                                  T.StructField("export_date", T.DateType())] + list(EXPORT_RECORD.fields))
+    return spark.read.schema(parsed_schema).parquet(records_path).select(*PARSED_COLUMNS)
+
+
 def write_quarantine(bad: DataFrame, quarantine_path: str) -> None:
     """Replace the quarantine rows of the export days present in ``bad`` (a rerun rewrites, never doubles)."""
     (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
