@@ -44,17 +44,26 @@ def drop_one_victims(ts: DataFrame) -> DataFrame:
 
     One narrow aggregation collapses the rows to ``(id, punch pair,
     multiplicity)``; group sizes, first open ids and first repeats are all
-    derived from it, so the raw rows are scanned once and combined on the
-    map side.
+    derived from it with aggregations and one equi-join, so the raw rows are
+    scanned once, combined on the map side, and no step needs a whole group
+    in one task.
     """
     keyed = ts.where(F.col("employee_id").isNotNull()).select(
         "employee_id", "date", "timesheet_id", "checkin", "checkout")
     per_id = keyed.groupBy(*GROUP, "checkin", "checkout", "timesheet_id").agg(
         F.count(F.lit(1)).alias("k"))
-    first_of_pair = F.min("timesheet_id").over(Window.partitionBy(*GROUP, "checkin", "checkout"))
+    pair = [*GROUP, "checkin", "checkout"]
+    # First id of each punch pair: a partial aggregation, then a join that adaptive
+    # execution can split if one pair is very common (a window could not be split).
+    firsts = per_id.groupBy(*pair).agg(F.min("timesheet_id").alias("first_id")).select(
+        *[F.col(c).alias(f"_p_{c}") for c in pair], "first_id")
+    on = None
+    for c in pair:
+        term = per_id[c].eqNullSafe(firsts[f"_p_{c}"])
+        on = term if on is None else on & term
+    with_first = per_id.join(firsts, on, "inner").select(*per_id.columns, "first_id")
     repeat = (F.col("k") > 1) | (F.col("timesheet_id") > F.col("first_id"))
-    return (per_id.withColumn("first_id", first_of_pair)
-            .groupBy(*GROUP)
+    return (with_first.groupBy(*GROUP)
             .agg(F.sum("k").alias("n"),
                  F.min(F.when(is_blank("checkout"), F.col("timesheet_id"))).alias("open_id"),
                  F.min(F.when(repeat, F.col("timesheet_id"))).alias("repeat_id"))
