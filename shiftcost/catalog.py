@@ -126,7 +126,7 @@ def redelivered_records(spark, sf_dir):
 
 
 def shift_hours_exact(spark, sf_dir):
-    return shifts.shift_hours_exact(dedup.dedup_drop_one(_ts(spark, sf_dir)))
+    return shifts.shift_hours_exact(dedup.kept_punches(_ts(spark, sf_dir)))
 
 
 def shift_hours_hourly(spark, sf_dir):
@@ -138,15 +138,15 @@ def punch_timestamps(spark, sf_dir):
 
 
 def overnight_shifts(spark, sf_dir):
-    return shifts.overnight_shifts(dedup.dedup_drop_one(_ts(spark, sf_dir)))
+    return shifts.overnight_shifts(dedup.kept_punches(_ts(spark, sf_dir)))
 
 
 def imputed_punches(spark, sf_dir):
-    return shifts.imputed_punches(dedup.dedup_drop_one(_ts(spark, sf_dir)))
+    return shifts.imputed_punches(dedup.kept_punches(_ts(spark, sf_dir)))
 
 
 def join_employees(spark, sf_dir):
-    kept = shifts.shift_hours_exact(dedup.dedup_drop_one(_ts(spark, sf_dir)))
+    kept = shifts.shift_hours_exact(dedup.kept_punches(_ts(spark, sf_dir)))
     return roster.join_employees(kept, _emp(spark, sf_dir))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shiftcost.functions.clock import MISSING, UNREADABLE
 from shiftcost.operators.costs import MONTH_KEY, attach_roster
-from shiftcost.operators.dedup import dedup_drop_one
+from shiftcost.operators.dedup import kept_punches
 from shiftcost.operators.employees import latest_employee_version
 from shiftcost.operators.frames import attach_scalars, combine_one_row
 from shiftcost.operators.shifts import exact_hours, with_punch_states, with_year_month
@@ -61,7 +61,7 @@ def quality_counts(ts: DataFrame, employees: DataFrame, report: DataFrame) -> Da
     """
     loaded = ts.agg(F.count(F.lit(1)).alias("rows_in"),
                     F.count_distinct("timesheet_id").alias("_ids"))
-    kept = exact_hours(dedup_drop_one(ts))
+    kept = exact_hours(kept_punches(ts))
     known = employees.select(F.col("employe_id").alias("_eid")).distinct()
     kept = kept.join(known, kept["employee_id"] == known["_eid"], "left")
     kept_counts = kept.agg(
@@ -140,7 +140,7 @@ def badge_concentration(ts: DataFrame) -> DataFrame:
 
 def employee_month_hours(ts: DataFrame) -> DataFrame:
     """Hours per employee and month under the exact profile."""
-    sh = exact_hours(dedup_drop_one(ts)).where(F.col("employee_id").isNotNull())
+    sh = exact_hours(kept_punches(ts)).where(F.col("employee_id").isNotNull())
     out = sh.groupBy("employee_id", "year", "month").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("date").alias("days"),
@@ -153,7 +153,7 @@ def employee_month_hours(ts: DataFrame) -> DataFrame:
 
 def daily_hours_by_employee(ts: DataFrame) -> DataFrame:
     """Hours per employee and work date, split shifts and surviving duplicates added."""
-    sh = exact_hours(dedup_drop_one(ts)).where(F.col("employee_id").isNotNull())
+    sh = exact_hours(kept_punches(ts)).where(F.col("employee_id").isNotNull())
     out = sh.groupBy("employee_id", "date").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum("shift_s").alias("_s"),
@@ -166,7 +166,7 @@ def daily_hours_by_employee(ts: DataFrame) -> DataFrame:
 
 def _worked_employee_months(ts: DataFrame) -> DataFrame:
     """Distinct ``(employee_id, year, month)`` of kept exact rows with a known employee id."""
-    kept = with_year_month(dedup_drop_one(ts)).where(F.col("employee_id").isNotNull())
+    kept = with_year_month(kept_punches(ts)).where(F.col("employee_id").isNotNull())
     return kept.select("employee_id", "year", "month").distinct()
 
 
@@ -197,7 +197,7 @@ def salary_overlap_audit(ts: DataFrame, employees: DataFrame) -> DataFrame:
 
 def imputation_impact(ts: DataFrame, employees: DataFrame) -> DataFrame:
     """Per branch-month, hours from recorded punches versus hours resting on filled-in punches."""
-    sh = exact_hours(dedup_drop_one(ts)).where(F.col("employee_id").isNotNull())
+    sh = exact_hours(kept_punches(ts)).where(F.col("employee_id").isNotNull())
     imputed = F.col("filled").isNotNull()
     per_emp = sh.groupBy("employee_id", "year", "month").agg(
         F.sum(F.when(~imputed, F.col("shift_s"))).alias("rec_s"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shiftcost.operators.frames import conform_columns
 
 from shiftcost.functions.arith import ratio_or, ratio_or_null
-from shiftcost.operators.dedup import dedup_drop_one, dedup_keep_first
+from shiftcost.operators.dedup import dedup_keep_first, kept_punches
 from shiftcost.operators.employees import latest_employee_version
 from shiftcost.operators.shifts import exact_hours, hourly_hours
 
@@ -96,7 +96,7 @@ def monthly_cost_exact(timesheets: DataFrame, employees: DataFrame) -> DataFrame
     Drop-one deduplication, punch repair, elapsed hours, inner roster join,
     then ``salary / hours_diff`` with 0.0 for a month without hours.
     """
-    shifts = exact_hours(dedup_drop_one(timesheets))
+    shifts = exact_hours(kept_punches(timesheets))
     return exact_report_from_shifts(shifts, employees)
 
 
@@ -133,7 +133,7 @@ def monthly_cost_hourly(timesheets: DataFrame, employees: DataFrame) -> DataFram
 
 def exact_hours_by_salary(timesheets: DataFrame, employees: DataFrame) -> DataFrame:
     """Hours per ``(year, month, branch_id, salary)``: the first level of the exact report."""
-    shifts = exact_hours(dedup_drop_one(timesheets))
+    shifts = exact_hours(kept_punches(timesheets))
     totals = employee_month_totals(shifts, "shift_s", keep_null_employee=False)
     joined = (attach_roster(totals, employees, "inner")
               .where(F.col("branch_id").isNotNull() & F.col("salary").isNotNull()))

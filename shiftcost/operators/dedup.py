@@ -81,17 +81,33 @@ def dedup_drop_one(ts: DataFrame) -> DataFrame:
     identical, so which of them goes does not matter; exactly one does.
 
     The rows meet the victim ids in one join on ``(employee_id, date,
-    timesheet_id)``, a nearly unique key, so a badge with many rows per day
-    does not skew it; numbering the copies of a victim id reuses the join's
-    partitioning, so the full rows are shuffled at most once.
+    timesheet_id)``, a nearly unique key. Rows of other ids pass through;
+    the copies of a victim id are identical, so they are collapsed by an
+    aggregation (combined on the map side however many copies there are) and
+    re-emitted one copy short. No step needs all copies of an id in one task.
     """
     victims = drop_one_victims(ts).withColumn("_victim", F.lit(True))
     key = ["employee_id", "date", "timesheet_id"]
     marked = ts.join(victims, key, "left")
-    copy_no = F.row_number().over(Window.partitionBy(*key).orderBy("timesheet_id"))
-    return (marked.withColumn("_copy", copy_no)
-            .where(F.col("_victim").isNull() | (F.col("_copy") > 1))
-            .select(*ts.columns))
+    kept = marked.where(F.col("_victim").isNull()).select(*ts.columns)
+    collapsed = (marked.where(F.col("_victim").isNotNull())
+                 .groupBy(*key)
+                 .agg(F.first(F.struct(*ts.columns)).alias("_row"), F.count(F.lit(1)).alias("_k")))
+    spared = (collapsed.select(F.explode(F.array_repeat("_row", (F.col("_k") - 1).cast("int"))).alias("_row"))
+              .select(*[F.col("_row")[c].alias(c) for c in ts.columns]))
+    return kept.unionByName(spared)
+
+
+PUNCH_COLUMNS = ["timesheet_id", "employee_id", "date", "checkin", "checkout"]
+
+
+def kept_punches(ts: DataFrame) -> DataFrame:
+    """Drop-one deduplication of the punch columns only.
+
+    Deduplication reads nothing else, so jobs that only need punches narrow
+    the rows first and never read or shuffle wide columns such as notes.
+    """
+    return dedup_drop_one(ts.select(*PUNCH_COLUMNS))
 
 
 def dedup_keep_first(ts: DataFrame) -> DataFrame:

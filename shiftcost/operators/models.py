@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftcost.functions.clock import MISSING, VALID
-from shiftcost.operators.dedup import dedup_drop_one
+from shiftcost.operators.dedup import kept_punches
 from shiftcost.operators.employees import latest_employee_version
 from shiftcost.operators.shifts import DEFAULT_RULES, exact_hours
 
@@ -20,7 +20,7 @@ NOON = DEFAULT_RULES.checkin_noon
 
 def complete_shifts(ts: DataFrame) -> DataFrame:
     """Kept exact-profile rows whose two punches were both recorded and readable."""
-    rep = exact_hours(dedup_drop_one(ts))
+    rep = exact_hours(kept_punches(ts))
     return rep.where((F.col("checkin_state") == VALID) & (F.col("checkout_state") == VALID)
                      & F.col("employee_id").isNotNull())
 
@@ -60,7 +60,7 @@ def apply_checkout_model(rows: DataFrame, model: DataFrame, min_samples: int = 3
 
 def checkout_imputation_model(ts: DataFrame, min_samples: int = 3) -> DataFrame:
     """Learned checkouts for every kept record with a missing checkout and a valid checkin."""
-    rep = exact_hours(dedup_drop_one(ts))
+    rep = exact_hours(kept_punches(ts))
     model = fit_shift_lengths(complete_shifts(ts))
     open_rows = rep.where((F.col("checkout_state") == MISSING) & (F.col("checkin_state") == VALID))
     out = apply_checkout_model(open_rows, model, min_samples)
@@ -131,7 +131,7 @@ def anomalous_shift_scoring(ts: DataFrame, employees: DataFrame, accuracy: int =
     are checkpointed once (to the session's checkpoint folder) instead of
     re-running deduplication and repair for each.
     """
-    rep = exact_hours(dedup_drop_one(ts)).where(
+    rep = exact_hours(kept_punches(ts)).where(
         F.col("employee_id").isNotNull() & F.col("hours").isNotNull())
     roster = latest_employee_version(employees).select(F.col("employe_id").alias("employee_id"), "branch_id")
     rows = rep.join(roster, "employee_id", "inner").where(F.col("branch_id").isNotNull()).select(

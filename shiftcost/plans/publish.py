@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shiftcost import schemas
 from shiftcost.functions.clock import UNREADABLE
 from shiftcost.operators.costs import exact_report_from_shifts, monthly_cost_hourly
-from shiftcost.operators.dedup import dedup_drop_one
+from shiftcost.operators.dedup import kept_punches
 from shiftcost.operators.shifts import exact_hours
 from shiftcost.sinks.tables import PARTITIONS, overwrite_table, read_folder, replace_clustered
 
@@ -40,7 +40,7 @@ def publish_exact_report(spark: SparkSession, timesheets: DataFrame, employees:
     a separate (narrow) pass. Returns the table as written.
     """
     kept_obs, roster_obs = Observation("kept_rows"), Observation("roster_misses")
-    kept = exact_hours(dedup_drop_one(timesheets)).observe(
+    kept = exact_hours(kept_punches(timesheets)).observe(
         kept_obs,
         F.count(F.lit(1)).alias("kept"),
         F.count_if(F.col("checkin_state") == UNREADABLE).alias("unreadable_checkin"),
