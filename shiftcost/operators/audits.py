@@ -1,6 +1,6 @@
 """Data-quality audits and payroll checks over timesheets, roster and the main table.
 
-They answer what the original job only logged or silently lost: unreadable
+They expose what a cost run would otherwise only log or silently lose: unreadable
 punches, filled-in punches, unknown employees, late arrivals, repeated report
 keys and drift between the stored report and a fresh one.
 """

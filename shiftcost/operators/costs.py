@@ -3,8 +3,8 @@
 Both profiles add the *distinct salary values* of a branch-month, not one
 salary per employee: the first grouping is by ``(year, month, branch_id,
 salary)`` without the employee, so two people on the same pay count it once,
-while all their hours count. This is the original job's arithmetic, kept on
-purpose; ``salary_overlap_audit`` shows where it differs from paying each
+while all their hours count. This is how both profiles define the
+figure, kept on purpose; ``salary_overlap_audit`` shows where it differs from paying each
 employee once.
 
 Hours are first summed per employee and month, before the roster join. The
@@ -110,7 +110,7 @@ def hourly_report_from_shifts(shifts: DataFrame, employees: DataFrame) -> DataFr
 
     Unknown and null employees keep a null branch and salary and form their
     own group. A zero or null hours total gives a null ratio instead of the
-    division error the original SQL would raise.
+    division by zero error.
     """
     totals = employee_month_totals(shifts, "hours", keep_null_employee=True)
     joined = attach_roster(totals, employees, "left")

@@ -77,7 +77,7 @@ def dedup_drop_one(ts: DataFrame) -> DataFrame:
 
     An open record goes first, else a repeated punch pair, else nothing, so
     differing complete rows all stay and three copies leave two. This is the
-    rule of the original pandas job, kept as is. Copies sharing an id are
+    exact profile's defining rule, kept as is. Copies sharing an id are
     identical, so which of them goes does not matter; exactly one does.
 
     The rows meet the victim ids in one join on ``(employee_id, date,

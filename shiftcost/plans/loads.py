@@ -106,7 +106,7 @@ def read_main(spark: SparkSession, main_path: str) -> DataFrame:
 
 
 def incremental_batch(timesheets: DataFrame, employees: DataFrame, as_of, days: int = 1) -> DataFrame:
-    """The exact report over recent rows only (the original daily job's batch)."""
+    """The exact report over recent rows only (the daily job's batch)."""
     return monthly_cost_exact(recent_rows(timesheets, as_of, days), employees)
 
 

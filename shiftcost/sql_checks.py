@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, written independently of the DataFrame code.
+"""Result-stating SQL for the jobs, written independently of the DataFrame code.
 
 Each constant states in plain SQL (portable to DuckDB and Spark SQL, over
 views named like the input tables) what one query returns. The tests run
