@@ -78,25 +78,29 @@ def daily_csv_load(spark: SparkSession, lines: DataFrame, employees: DataFrame,
     return read_main(spark, main_path)
 
 
-ID_BUCKETS = 64
+IDS_PER_PARTITION = 10_000_000
 
 
-def merge_latest_records(spark: SparkSession, parsed: DataFrame, records_path: str) -> DataFrame:
+def merge_latest_records(spark: SparkSession, parsed: DataFrame, records_path: str,
+                         ids_per_partition: int = IDS_PER_PARTITION) -> DataFrame:
     """Upsert parsed export records into a records table, keeping each id's latest export.
 
-    The records table is partitioned by a hash bucket of ``timesheet_id``;
-    only buckets the new rows touch are read, merged and rewritten. Applying
-    the same rows again changes nothing.
+    The records table is partitioned by id range (``timesheet_id //
+    ids_per_partition``). Record ids rise with arrival, so a day's exports
+    touch only a few recent ranges: only those partitions are read (the
+    semi join on the partition column lets Spark prune the rest), merged and
+    rewritten. Applying the same rows again changes nothing.
     """
-    new = parsed.withColumn("id_bucket", F.pmod(F.xxhash64("timesheet_id"), F.lit(ID_BUCKETS)).cast("int"))
+    id_range = F.floor(F.col("timesheet_id") / F.lit(ids_per_partition)).cast("int")
+    new = parsed.withColumn("id_bucket", id_range)
     cols = [f.name for f in RECORDS_SCHEMA.fields]
     existing = read_folder(spark, records_path, RECORDS_SCHEMA)
     touched = new.select("id_bucket").distinct()
     current = existing.join(touched, "id_bucket", "left_semi")
     merged = latest_export_records(current.select(*cols).unionByName(new.select(*cols)))
-    merged = merged.withColumn("id_bucket", F.pmod(F.xxhash64("timesheet_id"), F.lit(ID_BUCKETS)).cast("int"))
+    merged = merged.withColumn("id_bucket", id_range)
     staged = records_path.rstrip("/") + "._staging"
-    # One shuffle by bucket so each bucket folder gets one file per task, not one per input task.
+    # One shuffle by range so each partition folder gets one file per task, not one per input task.
     (merged.select(*cols).repartition("id_bucket")
      .write.mode("overwrite").partitionBy("id_bucket").parquet(staged))
     (read_folder(spark, staged, RECORDS_SCHEMA).write.mode("overwrite")
