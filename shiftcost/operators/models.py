@@ -59,9 +59,18 @@ def apply_checkout_model(rows: DataFrame, model: DataFrame, min_samples: int = 3
 
 
 def checkout_imputation_model(ts: DataFrame, min_samples: int = 3) -> DataFrame:
-    """Learned checkouts for every kept record with a missing checkout and a valid checkin."""
-    rep = exact_hours(kept_punches(ts))
-    model = fit_shift_lengths(complete_shifts(ts))
+    """Learned checkouts for every kept record with a missing checkout and a valid checkin.
+
+    The repaired rows feed both the fit and the predictions, so their narrow
+    columns are checkpointed once; the two filters then read stored values
+    instead of re-deriving punch states.
+    """
+    rep = exact_hours(kept_punches(ts)).select(
+        "timesheet_id", "employee_id", "date", "checkin_state", "checkout_state", "checkin_read_s",
+        "checkin_s", "checkout_s", "shift_s").checkpoint()
+    complete = rep.where((F.col("checkin_state") == VALID) & (F.col("checkout_state") == VALID)
+                         & F.col("employee_id").isNotNull())
+    model = fit_shift_lengths(complete)
     open_rows = rep.where((F.col("checkout_state") == MISSING) & (F.col("checkin_state") == VALID))
     out = apply_checkout_model(open_rows, model, min_samples)
     return out.select(
@@ -131,11 +140,11 @@ def anomalous_shift_scoring(ts: DataFrame, employees: DataFrame, accuracy: int =
     are checkpointed once (to the session's checkpoint folder) instead of
     re-running deduplication and repair for each.
     """
-    rep = exact_hours(kept_punches(ts)).where(
-        F.col("employee_id").isNotNull() & F.col("hours").isNotNull())
+    rep = exact_hours(kept_punches(ts)).where(F.col("employee_id").isNotNull())
     roster = latest_employee_version(employees).select(F.col("employe_id").alias("employee_id"), "branch_id")
-    rows = rep.join(roster, "employee_id", "inner").where(F.col("branch_id").isNotNull()).select(
-        "timesheet_id", "employee_id", "branch_id", "date", "hours").checkpoint()
+    rows = (rep.join(roster, "employee_id", "inner").where(F.col("branch_id").isNotNull())
+            .select("timesheet_id", "employee_id", "branch_id", "date", "hours").checkpoint()
+            .where(F.col("hours").isNotNull()))
     emp = _robust_z(rows, "employee_id", "employee", accuracy)
     br = _robust_z(rows, "branch_id", "branch", accuracy)
     floor = 0.1
