@@ -5,7 +5,6 @@ import pytest
 from shiftcost import catalog, sql_checks
 from tests.conftest import assert_same_rows, duck, sf
 
-# Jobs that only replay a stream or stage writes are covered at one scale to keep the suite short.
 NAMES = sorted(sql_checks.ORACLE_SQL)
 
 
@@ -28,3 +27,31 @@ def test_odd(spark, name):
     got = getattr(catalog, name)(spark, folder).collect()
     want = duck(folder).execute(sql_checks.ORACLE_SQL[name]).fetchall()
     assert_same_rows(got, want)
+
+
+SHUFFLE_JOINS = ["monthly_cost_exact", "monthly_cost_hourly", "dedup_drop_one", "duplicate_rows", "quality_counts",
+                 "join_employees", "main_table_drift", "incremental_load", "salary_overlap_audit",
+                 "employees_without_shifts", "csv_export_latest"]
+
+
+@pytest.fixture()
+def no_broadcast(spark):
+    """Plan every join as a shuffle join, as on data far larger than the broadcast threshold."""
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    yield spark
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name", SHUFFLE_JOINS)
+def test_shuffle_join_plans(no_broadcast, name):
+    folder = sf("odd")
+    got = getattr(catalog, name)(no_broadcast, folder).collect()
+    want = duck(folder).execute(sql_checks.ORACLE_SQL[name]).fetchall()
+    assert_same_rows(got, want)
