@@ -4,9 +4,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from shiftcost import schemas
 from shiftcost.operators import costs
 from shiftcost.sources.exports import parse_export_lines, quarantine_export_lines
 from shiftcost.sources.tables import read_table
