@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -16,7 +17,6 @@ from tests.conftest import assert_same_rows, sf
 def _split(table: str, target: str, parts: int, name: str) -> list[str]:
     """Split one table into several landed files in shuffled row order (the stream's input)."""
     t = pq.read_table(os.path.join(sf("sf0.001"), f"{table}.parquet"))
-    import numpy as np
     order = np.random.default_rng(7).permutation(t.num_rows)
     t = t.take(order)
     os.makedirs(target, exist_ok=True)
