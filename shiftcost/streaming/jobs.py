@@ -19,9 +19,6 @@ from shiftcost.plans.loads import keyed_replace, read_main
 from shiftcost.sinks import fs
 from shiftcost.sources.exports import PARSED_COLUMNS, QUARANTINE_COLUMNS, classify_lines
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
 def _run(writer, checkpoint: str):
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -49,22 +46,41 @@ def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 # Landing records once per id ------------------------------------------------
 
-def run_redelivery_dedup(spark: SparkSession, stream: DataFrame, out_path: str, checkpoint: str):
+IDS_PER_RANGE = 10_000_000
+
+
+def run_redelivery_dedup(spark: SparkSession, stream: DataFrame, out_path: str, checkpoint: str,
+                         ids_per_range: int = IDS_PER_RANGE):
     """Append each timesheet record to ``out_path`` once per ``timesheet_id``.
 
-    Seen ids are kept in the (RocksDB) state store with no expiry: a copy
-    arriving long after the first is still recognised, and nothing is dropped
-    for arriving out of order. The file sink's commit log makes the output
-    exactly-once across restarts.
+    Each micro-batch first collapses its own copies (an aggregation combined
+    on the map side, so even a very common id costs one row per task), then
+    drops ids already landed. The landed folder is partitioned by id range;
+    record ids rise with arrival, so a batch only reads the ids of the few
+    ranges it touches. Rows are written under their batch id and a replayed
+    batch ignores its own earlier output, so restarts neither lose nor repeat
+    rows, and a copy arriving long after the first is still recognised.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    writer = (stream.dropDuplicates(["timesheet_id"]).writeStream
-              .format("parquet").outputMode("append").option("path", out_path))
-    return _run(writer, checkpoint)
+    id_range = F.floor(F.col("timesheet_id") / F.lit(ids_per_range)).cast("bigint")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        unique = batch.dropDuplicates(["timesheet_id"]).withColumn("id_range", id_range)
+        if fs.exists(spark, out_path):
+            landed = spark.read.parquet(out_path).where(F.col("batch_id") != batch_id)
+            touched = unique.select("id_range").distinct()
+            seen = landed.join(touched, "id_range", "left_semi").select("timesheet_id")
+            unique = unique.join(seen, "timesheet_id", "left_anti")
+        (unique.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("id_range", "batch_id").parquet(out_path))
+
+    return _run(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
 def read_landed(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.schema(schemas.TIMESHEETS).parquet(out_path)
+    if not fs.exists(spark, out_path):
+        return spark.createDataFrame([], schemas.TIMESHEETS)
+    df = spark.read.parquet(out_path)
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TIMESHEETS.fields])
 
 
 # Ingesting export lines -----------------------------------------------------

@@ -98,3 +98,32 @@ def test_csv_ingest_stream(spark, scratch):
     lines = read_table(spark, sf("sf0.001"), "timesheet_exports")
     assert_same_rows(jobs.read_parsed(spark, parsed).collect(), parse_export_lines(lines).collect())
     assert_same_rows(jobs.read_quarantine(spark, quarantine).collect(), quarantine_export_lines(lines).collect())
+
+
+def _forget_last_commit(checkpoint: str) -> None:
+    """Remove the newest commit marker so the next run replays that micro-batch."""
+    commits = sorted(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
+    os.remove(f"{checkpoint}/commits/{commits[-1]}")
+    crc = f"{checkpoint}/commits/.{commits[-1]}.crc"
+    if os.path.exists(crc):
+        os.remove(crc)
+
+
+def test_replayed_batches_change_nothing(spark, scratch, landed):
+    files, landing = landed
+    _land(files, landing)
+    out, cp = f"{scratch}/out", f"{scratch}/cp"
+    jobs.run_redelivery_dedup(spark, timesheet_stream(spark, landing, 3), out, cp)
+    first = jobs.read_landed(spark, out).collect()
+    _forget_last_commit(cp)
+    jobs.run_redelivery_dedup(spark, timesheet_stream(spark, landing, 3), out, cp)
+    assert_same_rows(jobs.read_landed(spark, out).collect(), first)
+
+    emp = read_table(spark, sf("sf0.001"), "employees")
+    folder, cp2 = f"{scratch}/cost", f"{scratch}/cp2"
+    jobs.run_monthly_cost(spark, timesheet_stream(spark, landing, 3), emp, folder, cp2)
+    report, late = jobs.read_report(spark, folder).collect(), jobs.read_late(spark, folder).collect()
+    _forget_last_commit(cp2)
+    jobs.run_monthly_cost(spark, timesheet_stream(spark, landing, 3), emp, folder, cp2)
+    assert_same_rows(jobs.read_report(spark, folder).collect(), report)
+    assert_same_rows(jobs.read_late(spark, folder).collect(), late)
