@@ -55,6 +55,7 @@ class Lines:
     done: list[str] = field(default_factory=list)
     open: list[str] = field(default_factory=list)
     blank_due: bool = False
+    verbatim: bool = False
 
     def write(self, text: str) -> None:
         if self.blank_due and self.done and self.done[-1]:
@@ -63,7 +64,8 @@ class Lines:
         self.open.append(text)
 
     def end_line(self, blank: bool = False) -> None:
-        line = BLANKS.sub(" ", "".join(self.open)).strip(" ")
+        line = "".join(self.open)
+        line = line.rstrip() if self.verbatim else BLANKS.sub(" ", line).strip(" ")
         self.open.clear()
         if line:
             self.done.append(line)
@@ -165,7 +167,7 @@ class Page:
         element = Element(tag, hidden)
         if not hidden:
             if tag in ("li", "td", "th", "pre", "blockquote"):
-                element.lines = Lines()
+                element.lines = Lines(verbatim=tag == "pre")
             elif tag == "table":
                 element.rows = []
             elif tag == "tr" and self.tables:
@@ -207,7 +209,7 @@ class Page:
             return
         if "&" in text:
             text = html.unescape(text)
-        if self.is_open["pre"]:
+        if self.lines.verbatim:
             first, *rest = text.split("\n")
             lines = self.lines
             lines.write(first)
