@@ -12,13 +12,13 @@ ranges) have defaults so each job can run unattended over whole tables.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftcost import session
 from shiftcost.operators import analytics, audits, costs, dedup, employees as roster, models, reports, shifts
-from shiftcost.plans import csv_load, loads, publish
+from shiftcost.plans import csv_load, loads, named_tables, publish
 from shiftcost.sinks import tables as sinks
 from shiftcost.sources import exports
 from shiftcost.sources.csv_files import csv_scan as read_csv, write_csv
@@ -176,7 +176,7 @@ def punch_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run counts of the exact job, appended to the run log with the run's parameters."""
     ts, emp = _ts(spark, sf_dir), _emp(spark, sf_dir)
-    counts = audits.quality_counts(ts, emp, costs.monthly_cost_exact(ts, emp))
+    counts = audits.quality_counts(ts, emp)
     logged = publish.append_run_log(spark, counts, f"{session.work_root(spark)}/run_log",
                                     {"source": sf_dir, "job": "quality_counts"})
     return logged.select(*counts.columns)
@@ -233,7 +233,6 @@ def work_streaks(spark, sf_dir):
 
 
 def coincident_punch_groups(spark, sf_dir):
-    session.work_root(spark)
     return analytics.coincident_punch_groups(_ts(spark, sf_dir), 3)
 
 
@@ -250,8 +249,7 @@ def heavy_hitter_badges(spark, sf_dir):
 
 
 def checkout_imputation_model(spark, sf_dir):
-    session.work_root(spark)
-    return models.checkout_imputation_model(_ts(spark, sf_dir))
+    return models.checkout_imputation_model(_ts(spark, sf_dir), _emp(spark, sf_dir))
 
 
 def branch_cost_forecast(spark, sf_dir):
@@ -259,18 +257,15 @@ def branch_cost_forecast(spark, sf_dir):
 
 
 def anomalous_shift_scoring(spark, sf_dir):
-    session.work_root(spark)
     return models.anomalous_shift_scoring(_ts(spark, sf_dir), _emp(spark, sf_dir))
 
 
 # Sinks and loads ------------------------------------------------------------
 
 def overwrite_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The exact report written twice to one location (the second write replaces the first), read back."""
+    """The exact report written to a table location, replacing what it held, and read back."""
     path = session.new_run_dir(spark, "overwrite_table") + "/report"
-    report = _exact(spark, sf_dir)
-    sinks.overwrite_table(report, path)
-    sinks.overwrite_table(report, path)
+    sinks.overwrite_table(_exact(spark, sf_dir), path)
     return sinks.read_folder(spark, path)
 
 
@@ -319,6 +314,14 @@ def staged_load_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loads.read_main(spark, main)
 
 
+def named_tables_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Both reports refreshed as catalog tables; the main table starts from the folder's earlier report."""
+    stem = f"branch_costs_{zlib.crc32(sf_dir.encode()):08x}"
+    main, staging, hourly = f"{stem}_main", f"{stem}_staging", f"{stem}_hourly"
+    named_tables.write_named_table(read_table(spark, sf_dir, "branch_month_costs"), main)
+    return named_tables.refresh_reports(spark, _ts(spark, sf_dir), _emp(spark, sf_dir), main, staging, hourly)
+
+
 def backfill_daily_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
     main = _main_copy(spark, sf_dir, "backfill_daily_loads")
     first, last = DEFAULT_BACKFILL
@@ -333,8 +336,10 @@ def _lines(spark, sf_dir):
 
 def table_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The timesheet file registered as an external catalog table and read by name."""
-    name = f"timesheets_{uuid.uuid4().hex[:10]}"
-    register_table(spark, name, f"{sf_dir.rstrip('/')}/timesheets.parquet")
+    path = f"{sf_dir.rstrip('/')}/timesheets.parquet"
+    name = f"timesheets_{zlib.crc32(path.encode()):08x}"  # one table per location, whatever the number of calls
+    if not spark.catalog.tableExists(name):
+        register_table(spark, name, path)
     return read_catalog_table(spark, name)
 
 
@@ -406,4 +411,5 @@ def streaming_daily_punch_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     run = session.new_run_dir(spark, "streaming_daily_punch_counts")
     streams.run_daily_punch_counts(spark, timesheet_stream(spark, _ts_files(sf_dir)), f"{run}/out",
                                    f"{run}/checkpoint", lag_days=3)
+    streams.publish_open_dates(spark, f"{run}/out")
     return streams.read_daily_counts(spark, f"{run}/out")

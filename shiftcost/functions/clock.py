@@ -18,7 +18,7 @@ VALID = "valid"
 UNREADABLE = "unreadable"
 
 # H or HH (0-23), then mm and ss (00-59), in ASCII digits.
-CLOCK_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
+CLOCK_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftcost.functions.clock import MISSING, UNREADABLE
-from shiftcost.operators.costs import MONTH_KEY, attach_roster
+from shiftcost.operators.costs import MONTH_KEY, attach_roster, exact_report_from_shifts
 from shiftcost.operators.dedup import kept_punches
 from shiftcost.operators.employees import latest_employee_version
 from shiftcost.operators.frames import attach_scalars, combine_one_row
 from shiftcost.operators.shifts import exact_hours, with_punch_states, with_year_month
+from shiftcost.session import materialise
 
 
 def as_datetime(value) -> dt.datetime:
@@ -52,27 +53,30 @@ def punch_validation(ts: DataFrame) -> DataFrame:
          .otherwise(F.lit("checkout")).alias("problem"))
 
 
-def quality_counts(ts: DataFrame, employees: DataFrame, report: DataFrame) -> DataFrame:
-    """One row of run counts for the exact job.
+def shift_quality_counts(shifts: DataFrame, ts: DataFrame, employees: DataFrame, report: DataFrame) -> DataFrame:
+    """One row of run counts, given the repaired shifts of the exact job and its report.
 
     Loaded rows, redelivered copies, rows removed by deduplication, unreadable
     and filled punches, shifts left without hours, overnight rolls, rows
-    without a roster match and report rows.
+    without a roster match and report rows. Shifts are counted per employee
+    before they meet the roster, so no badge is too large for a task.
     """
     loaded = ts.agg(F.count(F.lit(1)).alias("rows_in"),
                     F.count_distinct("timesheet_id").alias("_ids"))
-    kept = exact_hours(kept_punches(ts))
-    known = employees.select(F.col("employe_id").alias("_eid")).distinct()
-    kept = kept.join(known, kept["employee_id"] == known["_eid"], "left")
-    kept_counts = kept.agg(
+    per_employee = shifts.groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("_kept"),
         F.count_if(F.col("checkin_state") == UNREADABLE).alias("unreadable_checkin"),
         F.count_if(F.col("checkout_state") == UNREADABLE).alias("unreadable_checkout"),
         F.count_if(F.col("filled") == "checkin").alias("imputed_checkin"),
         F.count_if(F.col("filled") == "checkout").alias("imputed_checkout"),
         F.count_if(F.col("shift_s").isNull()).alias("null_hours"),
-        F.count_if(F.col("rolled")).alias("rolled_overnight"),
-        F.count_if(F.col("_eid").isNull()).alias("unmatched"))
+        F.count_if(F.col("rolled")).alias("rolled_overnight"))
+    known = employees.select(F.col("employe_id").alias("_eid")).distinct()
+    matched = per_employee.join(known, per_employee["employee_id"] == known["_eid"], "left").withColumn(
+        "unmatched", F.when(F.col("_eid").isNull(), F.col("_kept")).otherwise(0))
+    summed = ["_kept", "unreadable_checkin", "unreadable_checkout", "imputed_checkin", "imputed_checkout",
+              "null_hours", "rolled_overnight", "unmatched"]
+    kept_counts = matched.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in summed])
     written = report.agg(F.count(F.lit(1)).alias("report_rows"))
     row = combine_one_row([loaded, kept_counts, written])
     return row.select(
@@ -83,6 +87,12 @@ def quality_counts(ts: DataFrame, employees: DataFrame, report: DataFrame) -> Da
         "null_hours", "rolled_overnight", "unmatched", "report_rows")
 
 
+def quality_counts(ts: DataFrame, employees: DataFrame) -> DataFrame:
+    """The run counts of the exact job; deduplication and repair run once for the counts and the report."""
+    shifts = materialise(exact_hours(kept_punches(ts)), "quality_counts")
+    return shift_quality_counts(shifts, ts, employees, exact_report_from_shifts(shifts, employees))
+
+
 def orphan_timesheets(ts: DataFrame, employees: DataFrame) -> DataFrame:
     """Rows whose employee id is null or unknown to the roster, per employee and month."""
     known = employees.select(F.col("employe_id").alias("_eid")).distinct()
@@ -164,15 +174,18 @@ def daily_hours_by_employee(ts: DataFrame) -> DataFrame:
                       "first_checkin_s", "last_checkout_s")
 
 
-def _worked_employee_months(ts: DataFrame) -> DataFrame:
-    """Distinct ``(employee_id, year, month)`` of kept exact rows with a known employee id."""
-    kept = with_year_month(kept_punches(ts)).where(F.col("employee_id").isNotNull())
-    return kept.select("employee_id", "year", "month").distinct()
+def worked_employee_months(ts: DataFrame) -> DataFrame:
+    """Distinct ``(employee_id, year, month)`` with a record and a known employee id.
+
+    Deduplication leaves at least one record of every employee-day, so it need
+    not run to tell who worked in a month.
+    """
+    return with_year_month(ts).where(F.col("employee_id").isNotNull()).select("employee_id", "year", "month").distinct()
 
 
 def branch_month_headcount(ts: DataFrame, employees: DataFrame) -> DataFrame:
     """Distinct employees, employees with a salary, and distinct salaries per branch and month."""
-    joined = attach_roster(_worked_employee_months(ts), employees, "inner").where(
+    joined = attach_roster(worked_employee_months(ts), employees, "inner").where(
         F.col("branch_id").isNotNull())
     return joined.groupBy(*MONTH_KEY).agg(
         F.count_distinct("employee_id").alias("employees"),
@@ -182,7 +195,7 @@ def branch_month_headcount(ts: DataFrame, employees: DataFrame) -> DataFrame:
 
 def salary_overlap_audit(ts: DataFrame, employees: DataFrame) -> DataFrame:
     """Branch-months where the distinct-salary total is short of paying each employee once."""
-    joined = (attach_roster(_worked_employee_months(ts), employees, "inner")
+    joined = (attach_roster(worked_employee_months(ts), employees, "inner")
               .where(F.col("branch_id").isNotNull() & F.col("salary").isNotNull())
               .select(*MONTH_KEY, "employee_id", "salary").distinct())
     per_level = joined.groupBy(*MONTH_KEY, "salary").agg(F.count(F.lit(1)).alias("holders"))

@@ -81,21 +81,15 @@ def dedup_drop_one(ts: DataFrame) -> DataFrame:
     identical, so which of them goes does not matter; exactly one does.
 
     The rows meet the victim ids in one join on ``(employee_id, date,
-    timesheet_id)``, a nearly unique key. Rows of other ids pass through;
-    the copies of a victim id are identical, so they are collapsed by an
-    aggregation (combined on the map side however many copies there are) and
-    re-emitted one copy short. No step needs all copies of an id in one task.
+    timesheet_id)``, a nearly unique key, and the copies of each id are numbered
+    over the same key, so whole rows are shuffled once. Numbering streams over
+    the copies of an id and holds none of them in memory.
     """
     victims = drop_one_victims(ts).withColumn("_victim", F.lit(True))
     key = ["employee_id", "date", "timesheet_id"]
-    marked = ts.join(victims, key, "left")
-    kept = marked.where(F.col("_victim").isNull()).select(*ts.columns)
-    collapsed = (marked.where(F.col("_victim").isNotNull())
-                 .groupBy(*key)
-                 .agg(F.first(F.struct(*ts.columns)).alias("_row"), F.count(F.lit(1)).alias("_k")))
-    spared = (collapsed.select(F.explode(F.array_repeat("_row", (F.col("_k") - 1).cast("int"))).alias("_row"))
-              .select(*[F.col("_row")[c].alias(c) for c in ts.columns]))
-    return kept.unionByName(spared)
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy("timesheet_id"))
+    return (ts.join(victims, key, "left").withColumn("_copy", copy)
+            .where(F.col("_victim").isNull() | (F.col("_copy") > 1)).select(*ts.columns))
 
 
 PUNCH_COLUMNS = ["timesheet_id", "employee_id", "date", "checkin", "checkout"]
@@ -138,13 +132,16 @@ def duplicate_group_summary(ts: DataFrame) -> DataFrame:
 
 
 def redelivered_records(ts: DataFrame) -> DataFrame:
-    """Record ids delivered in two or more rows, and whether the copies agree."""
+    """Record ids delivered in two or more rows, and whether the copies agree.
+
+    Repeated ids are found on the id column alone; only their rows are compared.
+    """
+    repeated = ts.groupBy("timesheet_id").count().where("count > 1").select("timesheet_id")
     whole_row = F.struct(*[F.col(c) for c in ts.columns])
-    return (ts.groupBy("timesheet_id")
+    return (ts.join(repeated, "timesheet_id", "left_semi").groupBy("timesheet_id")
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.count_distinct(whole_row).alias("_variants"),
                  F.min("recorded_at").alias("first_recorded"),
                  F.max("recorded_at").alias("last_recorded"))
-            .where(F.col("copies") > 1)
             .select("timesheet_id", "copies", (F.col("_variants") == 1).alias("identical"),
                     "first_recorded", "last_recorded"))

@@ -30,12 +30,3 @@ def conform_columns(df: DataFrame, renames: dict[str, str], columns: list[str] |
     """Rename columns (e.g. the roster's ``employe_id`` to ``employee_id``) and keep ``columns`` in order."""
     out = df.withColumnsRenamed(renames) if renames else df
     return out.select(*columns) if columns else out
-
-
-def null_safe_join_cond(left: DataFrame, right: DataFrame, cols: list[str]):
-    """``left.c <=> right.c`` for every column name in ``cols``."""
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond

@@ -14,6 +14,7 @@ from shiftcost.functions.clock import MISSING, VALID
 from shiftcost.operators.dedup import kept_punches
 from shiftcost.operators.employees import latest_employee_version
 from shiftcost.operators.shifts import DEFAULT_RULES, exact_hours
+from shiftcost.session import materialise
 
 NOON = DEFAULT_RULES.checkin_noon
 
@@ -25,95 +26,114 @@ def complete_shifts(ts: DataFrame) -> DataFrame:
                      & F.col("employee_id").isNotNull())
 
 
-def fit_shift_lengths(complete: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per employee and checkin half-day (at/before noon, after noon): median shift length.
-
-    Returns ``(employee_id, late_start, length_s, samples)``.
-    """
-    late = F.col("checkin_s") > NOON
-    return (complete.withColumn("late_start", late)
-            .groupBy("employee_id", "late_start")
-            .agg(F.percentile_approx("shift_s", 0.5, accuracy).alias("length_s"),
-                 F.count(F.lit(1)).alias("samples")))
+PRIOR_SHIFTS = 5  # how many shifts of an employee's own weigh as much as the branch's habit
 
 
-def apply_checkout_model(rows: DataFrame, model: DataFrame, min_samples: int = 3) -> DataFrame:
-    """Predicted checkout for rows with a valid checkin: checkin plus the learned length.
+def fit_shift_ends(complete: DataFrame, roster: DataFrame, accuracy: int = 10000) -> tuple[DataFrame, DataFrame]:
+    """Usual shift ends per employee and per branch, by checkin half-day (at or before noon, after noon).
 
-    Employees with fewer than ``min_samples`` complete shifts of that
-    half-day keep the fixed fill time. Adds ``rule_checkout_s``,
-    ``model_checkout_s`` and ``model_source``.
+    Ends are medians in seconds from the work date's midnight. Returns
+    ``(employee_id, late_start, own_end_s, samples)`` and ``(branch_id,
+    late_start, branch_end_s)``. A branch's end is the median over its employees'
+    ends weighted by their shifts, so that a hot badge is summed up first.
+    """
+    own = materialise(complete.withColumn("late_start", F.col("checkin_s") > NOON)
+                      .groupBy("employee_id", "late_start")
+                      .agg(F.percentile_approx("checkout_s", 0.5, accuracy).alias("own_end_s"),
+                           F.count(F.lit(1)).alias("samples")), "shift_ends")
+    branch = (own.join(roster, "employee_id").where(F.col("branch_id").isNotNull()).groupBy("branch_id", "late_start")
+              .agg(F.expr("percentile(own_end_s, 0.5, samples)").alias("branch_end_s")))
+    return own, materialise(branch, "shift_ends")
+
+
+def apply_checkout_model(rows: DataFrame, model: tuple[DataFrame, DataFrame], roster: DataFrame) -> DataFrame:
+    """Predicted checkout for rows with a valid checkin: the employee's usual shift end, drawn to the branch's.
+
+    The fewer complete shifts an employee has, the more the branch's end
+    counts, and the fixed fill time where the branch is unknown; it never
+    switches from one to the other. An end before the checkin is moved to the
+    next day. Adds ``rule_checkout_s``, ``model_checkout_s``, ``model_source`` and ``samples``.
     """
+    own, branch = model
     late = F.col("checkin_read_s") > NOON
     rule = F.when(late, F.lit(DEFAULT_RULES.checkout_late)).otherwise(F.lit(DEFAULT_RULES.checkout_early))
-    m = model.where(F.col("samples") >= min_samples).select(
-        F.col("employee_id").alias("_e"), F.col("late_start").alias("_late"), "length_s", "samples")
+    habits = (roster.withColumn("late_start", F.explode(F.array(F.lit(False), F.lit(True))))
+              .join(branch, ["branch_id", "late_start"], "left").join(own, ["employee_id", "late_start"], "full"))
+    habits = materialise(habits.select(F.col("employee_id").alias("_e"), F.col("late_start").alias("_late"),
+                                       "branch_end_s", "own_end_s", "samples"), "shift_ends")
     j = rows.withColumn("_l", late).join(
-        m, (F.col("employee_id") == F.col("_e")) & (F.col("_l") == F.col("_late")), "left")
-    model_out = F.coalesce(F.col("checkin_read_s") + F.col("length_s"), rule)
+        habits, (F.col("employee_id") == F.col("_e")) & (F.col("_l") == F.col("_late")), "left")
+    n = F.coalesce("samples", F.lit(0))
+    usual = F.coalesce("branch_end_s", rule)
+    end = (n * F.coalesce("own_end_s", F.lit(0)) + PRIOR_SHIFTS * usual) / (n + PRIOR_SHIFTS)
+    end = end + F.when(end < F.col("checkin_read_s"), F.lit(86400)).otherwise(F.lit(0))
     return j.withColumns({
         "rule_checkout_s": rule.cast("bigint"),
-        "model_checkout_s": model_out.cast("bigint"),
-        "model_source": F.when(F.col("length_s").isNotNull(), F.lit("employee")).otherwise(F.lit("rule")),
-    }).drop("_e", "_late", "_l", "length_s")
+        "model_checkout_s": F.round(end).cast("bigint"),
+        "model_source": F.when(n > 0, F.lit("employee")).when(F.col("branch_end_s").isNotNull(), F.lit("branch"))
+                         .otherwise(F.lit("rule")),
+        "samples": n.cast("bigint"),
+    }).drop("_e", "_late", "_l", "branch_end_s", "own_end_s")
 
 
-def checkout_imputation_model(ts: DataFrame, min_samples: int = 3) -> DataFrame:
+def branch_of_employee(employees: DataFrame) -> DataFrame:
+    return latest_employee_version(employees).select(F.col("employe_id").alias("employee_id"), "branch_id")
+
+
+def checkout_imputation_model(ts: DataFrame, employees: DataFrame) -> DataFrame:
     """Learned checkouts for every kept record with a missing checkout and a valid checkin.
 
     The repaired rows feed both the fit and the predictions, so their narrow
-    columns are checkpointed once; the two filters then read stored values
-    instead of re-deriving punch states.
+    columns are stored once.
     """
-    rep = exact_hours(kept_punches(ts)).select(
+    rep = materialise(exact_hours(kept_punches(ts)).select(
         "timesheet_id", "employee_id", "date", "checkin_state", "checkout_state", "checkin_read_s",
-        "checkin_s", "checkout_s", "shift_s").checkpoint()
+        "checkin_s", "checkout_s"), "checkout_model")
     complete = rep.where((F.col("checkin_state") == VALID) & (F.col("checkout_state") == VALID)
                          & F.col("employee_id").isNotNull())
-    model = fit_shift_lengths(complete)
+    roster = materialise(branch_of_employee(employees), "checkout_model")
     open_rows = rep.where((F.col("checkout_state") == MISSING) & (F.col("checkin_state") == VALID))
-    out = apply_checkout_model(open_rows, model, min_samples)
+    out = apply_checkout_model(open_rows, fit_shift_ends(complete, roster), roster)
     return out.select(
         "timesheet_id", "employee_id", "date", F.col("checkin_read_s").alias("checkin_s"),
-        "rule_checkout_s", "model_checkout_s", "model_source",
-        F.coalesce("samples", F.lit(0)).cast("bigint").alias("samples"),
+        "rule_checkout_s", "model_checkout_s", "model_source", "samples",
         ((F.col("rule_checkout_s") - F.col("checkin_read_s")) / F.lit(3600.0)).alias("rule_hours"),
         ((F.col("model_checkout_s") - F.col("checkin_read_s")) / F.lit(3600.0)).alias("model_hours"))
 
 
-def branch_cost_forecast(report: DataFrame, history: int = 6) -> DataFrame:
+def branch_cost_forecast(report: DataFrame, fade: float = 0.8) -> DataFrame:
     """Next month's hours and pay per hour per branch from a linear trend.
 
-    Fits ``y = a + b * t`` by least squares over each branch's last
-    ``history`` report months (t = months since year 0) and evaluates it at
-    the month after the branch's latest one. One month of history gives a
-    flat forecast. The fit is closed-form from five sums per branch.
+    Fits ``y = a + b * t`` by weighted least squares over all report months of a
+    branch and evaluates it one month after its latest. Each month weighs
+    ``fade`` times the next one. One month of history gives a flat forecast. The
+    fit is closed-form from sums per branch, with t counted from the latest month.
     """
-    t = F.col("year") * 12 + F.col("month") - 1
-    rows = report.withColumn("t", t.cast("double"))
-    latest = F.max("t").over(Window.partitionBy("branch_id"))
-    rows = rows.withColumn("_last", latest).where(F.col("t") > F.col("_last") - history)
+    month = F.col("year") * 12 + F.col("month") - 1
+    rows = report.withColumn("_month", month).withColumn("_last", F.max("_month").over(Window.partitionBy("branch_id")))
+    rows = rows.withColumn("t", (F.col("_month") - F.col("_last")).cast("double")).withColumn("w", F.pow(F.lit(fade), -F.col("t")))
 
     def fit(y: str):
-        return [F.sum(F.col(y)).alias(f"sy_{y}"), F.sum(F.col("t") * F.col(y)).alias(f"sty_{y}")]
+        return [F.sum(F.col("w") * F.col(y)).alias(f"sy_{y}"), F.sum(F.col("w") * F.col("t") * F.col(y)).alias(f"sty_{y}")]
 
     sums = rows.groupBy("branch_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum(F.col("t") * F.col("t")).alias("stt"),
-        F.max("t").alias("last_t"), *fit("hours_diff"), *fit("salary_per_hour"))
-    nxt = F.col("last_t") + 1
+        F.count(F.lit(1)).alias("months"), F.sum("w").alias("n"), F.sum(F.col("w") * F.col("t")).alias("st"),
+        F.sum(F.col("w") * F.col("t") * F.col("t")).alias("stt"),
+        F.max("_month").alias("last_month"), *fit("hours_diff"), *fit("salary_per_hour"))
+    nxt = F.col("last_month") + 1
     den = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
 
     def predict(y: str):
-        slope = F.when(den != 0, (F.col("n") * F.col(f"sty_{y}") - F.col("st") * F.col(f"sy_{y}")) / den
+        slope = F.when(F.col("months") > 1, (F.col("n") * F.col(f"sty_{y}") - F.col("st") * F.col(f"sy_{y}")) / den
                        ).otherwise(F.lit(0.0))
         intercept = (F.col(f"sy_{y}") - slope * F.col("st")) / F.col("n")
-        return intercept + slope * nxt
+        return intercept + slope
 
     return sums.select(
         "branch_id",
         F.floor(nxt / 12).cast("int").alias("year"),
         (F.pmod(nxt, F.lit(12)) + 1).cast("int").alias("month"),
-        F.col("n").cast("int").alias("history_months"),
+        F.col("months").cast("int").alias("history_months"),
         F.greatest(predict("hours_diff"), F.lit(0.0)).alias("hours_forecast"),
         predict("salary_per_hour").alias("salary_per_hour_forecast"))
 
@@ -121,12 +141,14 @@ def branch_cost_forecast(report: DataFrame, history: int = 6) -> DataFrame:
 MAD_SCALE = 1.4826  # makes the median absolute deviation comparable to a standard deviation
 
 
-def _robust_z(rows: DataFrame, key: str, prefix: str, accuracy: int) -> DataFrame:
-    med = rows.groupBy(key).agg(F.percentile_approx("hours", 0.5, accuracy).alias(f"{prefix}_median"))
+def _robust_norm(rows: DataFrame, key: str, prefix: str, accuracy: int) -> DataFrame:
+    """Median and median absolute deviation of hours per ``key``; both are stored, so hot keys can be split in joins."""
+    med = materialise(rows.where(F.col(key).isNotNull()).groupBy(key)
+                      .agg(F.percentile_approx("hours", 0.5, accuracy).alias(f"{prefix}_median")), "shift_norms")
     dev = (rows.join(med, key)
            .withColumn("_dev", F.abs(F.col("hours") - F.col(f"{prefix}_median")))
            .groupBy(key).agg(F.percentile_approx("_dev", 0.5, accuracy).alias(f"{prefix}_mad")))
-    return med.join(dev, key)
+    return materialise(med.join(dev, key), "shift_norms")
 
 
 def anomalous_shift_scoring(ts: DataFrame, employees: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -134,25 +156,24 @@ def anomalous_shift_scoring(ts: DataFrame, employees: DataFrame, accuracy: int =
 
     Robust z-scores: distance from the median in units of the scaled median
     absolute deviation (a deviation floor of six minutes keeps constant
-    schedules from dividing by zero). ``score`` is the larger of the two.
-
-    The narrow shift rows feed four aggregations and the final join, so they
-    are checkpointed once (to the session's checkpoint folder) instead of
-    re-running deduplication and repair for each.
+    schedules from dividing by zero). ``score`` is the larger of the two. A shift
+    whose employee has no known branch is scored by the employee alone, and one
+    without an employee id has no score.
     """
-    rep = exact_hours(kept_punches(ts)).where(F.col("employee_id").isNotNull())
-    roster = latest_employee_version(employees).select(F.col("employe_id").alias("employee_id"), "branch_id")
-    rows = (rep.join(roster, "employee_id", "inner").where(F.col("branch_id").isNotNull())
-            .select("timesheet_id", "employee_id", "branch_id", "date", "hours").checkpoint()
-            .where(F.col("hours").isNotNull()))
-    emp = _robust_z(rows, "employee_id", "employee", accuracy)
-    br = _robust_z(rows, "branch_id", "branch", accuracy)
+    roster = materialise(branch_of_employee(employees), "shift_norms")
+    shifts = exact_hours(kept_punches(ts)).where(F.col("shift_s").isNotNull())
+    rows = materialise(shifts.select("timesheet_id", "employee_id", "date", "hours"), "shift_norms")
+    rows = materialise(rows.join(roster, "employee_id", "left")
+                       .select("timesheet_id", "employee_id", "branch_id", "date", "hours"), "shift_norms")
+    emp = _robust_norm(rows, "employee_id", "employee", accuracy)
+    br = _robust_norm(rows, "branch_id", "branch", accuracy)
     floor = 0.1
     z_e = F.abs(F.col("hours") - F.col("employee_median")) / F.greatest(
         F.col("employee_mad") * MAD_SCALE, F.lit(floor))
     z_b = F.abs(F.col("hours") - F.col("branch_median")) / F.greatest(
         F.col("branch_mad") * MAD_SCALE, F.lit(floor))
-    return (rows.join(emp, "employee_id").join(br, "branch_id")
+    return (rows.join(emp, "employee_id", "left").join(br, "branch_id", "left")
             .select("timesheet_id", "employee_id", "branch_id", "date", "hours",
-                    "employee_median", "branch_median", z_e.alias("employee_z"), z_b.alias("branch_z"),
-                    F.greatest(z_e, z_b).alias("score")))
+                    "employee_median", "branch_median", F.when(F.col("employee_median").isNotNull(), z_e).alias("employee_z"),
+                    F.when(F.col("branch_median").isNotNull(), z_b).alias("branch_z"))
+            .withColumn("score", F.greatest("employee_z", "branch_z")))

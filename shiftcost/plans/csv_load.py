@@ -11,7 +11,8 @@ from shiftcost.operators.costs import monthly_cost_exact
 from shiftcost.plans.loads import keyed_replace, read_main
 from shiftcost.sinks import fs
 from shiftcost.sinks.tables import read_folder
-from shiftcost.schemas import EXPORT_RECORD
+from shiftcost.schemas import EMPLOYEES, EXPORT_RECORD, TIMESHEETS
+from shiftcost.sources.csv_files import csv_scan
 from shiftcost.sources.exports import (
     PARSED_COLUMNS, QUARANTINE_COLUMNS, classify_lines, export_records_as_timesheets, latest_export_records,
 )
@@ -24,7 +25,7 @@ QUARANTINE_SCHEMA = T.StructType([
 
 RECORDS_SCHEMA = T.StructType(list(EXPORT_RECORD.fields) + [
     T.StructField("export_date", T.DateType()), T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.LongType()), T.StructField("id_bucket", T.IntegerType()),
+    T.StructField("line_no", T.LongType()), T.StructField("id_bucket", T.LongType()),
 ])
 
 
@@ -56,10 +57,9 @@ def ingest_export_lines(spark: SparkSession, lines: DataFrame, records_path: str
     return spark.read.schema(parsed_schema).parquet(records_path).select(*PARSED_COLUMNS)
 
 
-def write_quarantine(bad: DataFrame, quarantine_path: str) -> None:
-    """Replace the quarantine rows of the export days present in ``bad`` (a rerun rewrites, never doubles)."""
-    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("export_date").parquet(quarantine_path))
+def write_quarantine(bad: DataFrame, quarantine_path: str, day) -> None:
+    """Replace the quarantine rows of one export day, also by none (a rerun rewrites, never doubles)."""
+    bad.drop("export_date").write.mode("overwrite").parquet(f"{quarantine_path}/export_date={as_datetime(day).date()}")
 
 
 def daily_csv_load(spark: SparkSession, lines: DataFrame, employees: DataFrame, main_path: str,
@@ -72,7 +72,7 @@ def daily_csv_load(spark: SparkSession, lines: DataFrame, employees: DataFrame,
     """
     d = as_datetime(day).date()
     parsed, bad = split_day(lines, d)
-    write_quarantine(bad, quarantine_path)
+    write_quarantine(bad, quarantine_path, d)
     records = export_records_as_timesheets(parsed.where(F.col("date") >= F.lit(d)))
     keyed_replace(spark, monthly_cost_exact(records, employees), main_path)
     return read_main(spark, main_path)
@@ -90,8 +90,13 @@ def merge_latest_records(spark: SparkSession, parsed: DataFrame, records_path: s
     touch only a few recent ranges: only those partitions are read (the
     semi join on the partition column lets Spark prune the rest), merged and
     rewritten. Applying the same rows again changes nothing.
+
+    The merged partitions are staged before the table is touched. While they
+    replace the table's, the staged copy may be the only full one, so a run
+    that finds a complete staged copy puts that in place first.
     """
-    id_range = F.floor(F.col("timesheet_id") / F.lit(ids_per_partition)).cast("int")
+    finish_merge(spark, records_path)
+    id_range = F.floor(F.col("timesheet_id") / F.lit(ids_per_partition)).cast("bigint")
     new = parsed.withColumn("id_bucket", id_range)
     cols = [f.name for f in RECORDS_SCHEMA.fields]
     existing = read_folder(spark, records_path, RECORDS_SCHEMA)
@@ -99,11 +104,34 @@ def merge_latest_records(spark: SparkSession, parsed: DataFrame, records_path: s
     current = existing.join(touched, "id_bucket", "left_semi")
     merged = latest_export_records(current.select(*cols).unionByName(new.select(*cols)))
     merged = merged.withColumn("id_bucket", id_range)
-    staged = records_path.rstrip("/") + "._staging"
     # One shuffle by range so each partition folder gets one file per task, not one per input task.
     (merged.select(*cols).repartition("id_bucket")
-     .write.mode("overwrite").partitionBy("id_bucket").parquet(staged))
-    (read_folder(spark, staged, RECORDS_SCHEMA).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("id_bucket").parquet(records_path))
-    fs.remove(spark, staged)
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("id_bucket")
+     .parquet(records_staging_path(records_path)))
+    finish_merge(spark, records_path)
     return read_folder(spark, records_path, RECORDS_SCHEMA).drop("id_bucket")
+
+
+def records_staging_path(records_path: str) -> str:
+    return records_path.rstrip("/") + "._staging"
+
+
+def finish_merge(spark: SparkSession, records_path: str) -> None:
+    """Put a completely staged merge in place; an incomplete one never touched the table and is written anew."""
+    staged = records_staging_path(records_path)
+    if fs.is_complete(spark, staged):
+        (read_folder(spark, staged, RECORDS_SCHEMA).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("id_bucket").parquet(records_path))
+        fs.remove(spark, staged)
+
+
+def load_csv_tables(spark: SparkSession, timesheets_path: str, employees_path: str, main_path: str) -> DataFrame:
+    """Compute the exact report from CSV files of timesheets and employees and replace its keys in the main table.
+
+    Both files are read with their declared schemas; an unreadable file ends the
+    run before the main table is touched.
+    """
+    timesheets = csv_scan(spark, timesheets_path, TIMESHEETS, empty_is_missing=True)
+    employees = csv_scan(spark, employees_path, EMPLOYEES, empty_is_missing=True)
+    keyed_replace(spark, monthly_cost_exact(timesheets, employees), main_path)
+    return read_main(spark, main_path)

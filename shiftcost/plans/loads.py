@@ -58,21 +58,27 @@ def _merge_from_stage(spark: SparkSession, main_path: str, stop_after: str | Non
     overwrite_partitions(read_folder(spark, merged_path), main_path)
     if stop_after == "written":
         raise LoadInterrupted("stopped after the main table was written")
+    for day in fs.names(spark, f"{stage}/days"):
+        fs.touch(spark, _progress_marker(main_path, day))
     fs.remove(spark, stage)
 
 
 def keyed_replace(spark: SparkSession, batch: DataFrame, main_path: str,
-                  stop_after: str | None = None) -> None:
+                  stop_after: str | None = None, day: dt.date | None = None) -> None:
     """Replace the batch's ``(year, month, branch_id)`` keys in the main table.
 
     Rows of other keys, including repeated ones, are left as they are; all
     rows sharing a batch key are removed and each batch row is inserted once.
     A leftover staging copy from an interrupted run is finished first. An
     empty batch changes nothing. ``stop_after`` ('staged', 'merged',
-    'written') interrupts the run at that point, for recovery drills.
+    'written') interrupts the run at that point, for recovery drills. A
+    backfilled ``day`` is staged with its batch, so that whoever finishes the
+    load also marks the day as done.
     """
     recover(spark, main_path)
     stage = staging_path(main_path)
+    if day is not None:
+        fs.touch(spark, f"{stage}/days/{day.isoformat()}")
     overwrite_table(batch.select(*schemas.REPORT_COLUMNS), f"{stage}/batch")
     if stop_after == "staged":
         raise LoadInterrupted("stopped after the batch was staged")
@@ -139,18 +145,19 @@ def incremental_load_months(spark: SparkSession, timesheets: DataFrame, employee
     return read_main(spark, main_path)
 
 
-def _progress_marker(main_path: str, day: dt.date) -> str:
-    return f"{main_path.rstrip('/')}._progress/{day.isoformat()}.done"
+def _progress_marker(main_path: str, day: str) -> str:
+    return f"{main_path.rstrip('/')}._progress/{day}.done"
 
 
 def backfill_daily_loads(spark: SparkSession, timesheets: DataFrame, employees: DataFrame, main_path: str,
-                         first_day, last_day, stop_before=None) -> DataFrame:
+                         first_day, last_day, stop_before=None, stop_after: str | None = None) -> DataFrame:
     """Run the daily load for each day from ``first_day`` to ``last_day`` in order.
 
     Each completed day leaves a durable marker next to the main table; a
     restarted backfill finishes any interrupted load, skips marked days and
     resumes at the first unmarked one, so no day is applied twice.
-    ``stop_before`` ends the run early (before that day) to simulate a stop.
+    ``stop_before`` ends the run early (before that day) and ``stop_after``
+    interrupts the first day's load, to simulate stops.
     """
     day = as_datetime(first_day).date()
     last = as_datetime(last_day).date()
@@ -159,10 +166,9 @@ def backfill_daily_loads(spark: SparkSession, timesheets: DataFrame, employees:
     while day <= last:
         if stop is not None and day >= stop:
             break
-        marker = _progress_marker(main_path, day)
+        marker = _progress_marker(main_path, day.isoformat())
         if not fs.exists(spark, marker):
             batch = incremental_batch(timesheets, employees, dt.datetime(day.year, day.month, day.day))
-            keyed_replace(spark, batch, main_path)
-            fs.touch(spark, marker)
+            keyed_replace(spark, batch, main_path, stop_after, day)
         day += dt.timedelta(days=1)
     return read_main(spark, main_path)

@@ -5,14 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftcost import schemas
-from shiftcost.functions.clock import UNREADABLE
+from shiftcost.operators.audits import shift_quality_counts
 from shiftcost.operators.costs import exact_report_from_shifts, monthly_cost_hourly
 from shiftcost.operators.dedup import kept_punches
 from shiftcost.operators.shifts import exact_hours
+from shiftcost.session import materialise
 from shiftcost.sinks.tables import PARTITIONS, overwrite_table, read_folder, replace_clustered
 
 
@@ -34,36 +35,14 @@ def publish_exact_report(spark: SparkSession, timesheets: DataFrame, employees:
     """Compute the exact report, replace the table at ``target_path`` and log the run's counts.
 
     The table is partitioned by ``year``/``month`` and holds one row per
-    ``(year, month, branch_id)``. The counts of ``quality_counts`` are
-    collected with observations while the report is written, so the
-    deduplication and repair run once; only the input row and id counts need
-    a separate (narrow) pass. Returns the table as written.
+    ``(year, month, branch_id)``. The repaired shifts are stored once and feed
+    both the report and the counts, so a retried task counts nothing twice.
+    Returns the table as written.
     """
-    kept_obs, roster_obs = Observation("kept_rows"), Observation("roster_misses")
-    kept = exact_hours(kept_punches(timesheets)).observe(
-        kept_obs,
-        F.count(F.lit(1)).alias("kept"),
-        F.count_if(F.col("checkin_state") == UNREADABLE).alias("unreadable_checkin"),
-        F.count_if(F.col("checkout_state") == UNREADABLE).alias("unreadable_checkout"),
-        F.count_if(F.col("filled") == "checkin").alias("imputed_checkin"),
-        F.count_if(F.col("filled") == "checkout").alias("imputed_checkout"),
-        F.count_if(F.col("shift_s").isNull()).alias("null_hours"),
-        F.count_if(F.col("rolled")).alias("rolled_overnight"),
-        F.count_if(F.col("employee_id").isNull()).alias("null_employee"))
-    report = exact_report_from_shifts(kept, employees, roster_obs)
-    overwrite_table(report, target_path, PARTITIONS)
+    shifts = materialise(exact_hours(kept_punches(timesheets)), "exact_report")
+    overwrite_table(exact_report_from_shifts(shifts, employees), target_path, PARTITIONS)
     written = read_folder(spark, target_path, schemas.REPORT)
-    k, r = kept_obs.get, roster_obs.get
-    loaded = timesheets.agg(F.count(F.lit(1)).alias("rows_in"), F.count_distinct("timesheet_id").alias("ids"))
-    counts = loaded.select(
-        "rows_in", (F.col("rows_in") - F.col("ids")).alias("redelivered"),
-        (F.col("rows_in") - F.lit(k["kept"])).alias("dedup_removed"),
-        *[F.lit(k[c]).cast("bigint").alias(c) for c in (
-            "unreadable_checkin", "unreadable_checkout", "imputed_checkin", "imputed_checkout", "null_hours",
-            "rolled_overnight")],
-        F.lit(k["null_employee"] + r["unmatched_known"]).cast("bigint").alias("unmatched"),
-        F.lit(written.count()).cast("bigint").alias("report_rows"))
-    append_run_log(spark, counts, run_log_path, params or {})
+    append_run_log(spark, shift_quality_counts(shifts, timesheets, employees, written), run_log_path, params or {})
     return written
 
 

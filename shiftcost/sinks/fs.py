@@ -36,3 +36,9 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (and its parent folders)."""
     fs, p = _fs_path(spark, path)
     fs.create(p, True).close()
+
+
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds, in order; none if it does not exist."""
+    fs, p = _fs_path(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(p)) if fs.exists(p) else []

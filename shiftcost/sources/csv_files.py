@@ -1,7 +1,7 @@
 """Reading CSV files with a header.
 
-Empty fields are missing values (a quoted ``""`` is an empty string), blanks
-inside values are kept, and a malformed file fails the read rather than being
+Empty fields are missing values (a quoted ``""`` is an empty string unless asked
+otherwise), quoted values may hold double quotes and line breaks, blanks inside values are kept, and a malformed file fails the read rather than being
 skipped, because a report built on a half-read file is wrong.
 """
 
@@ -11,17 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             empty_is_missing: bool = False) -> DataFrame:
     """Read CSV files with a header row.
 
     With a schema, the header is checked against it and every value must
     parse (``FAILFAST``). Without one, types are inferred, which costs an extra
-    pass over the files and is meant for exploration only.
+    pass over the files and is meant for exploration only. With
+    ``empty_is_missing``, a quoted empty field is missing too. Files are not split
+    within, because a quoted value may hold line breaks.
     """
     reader = (spark.read.option("header", True).option("mode", "FAILFAST")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               # Only an unquoted empty field is missing; a quoted "" stays an empty string.
-              .option("nullValue", "\u0000"))
+              .option("nullValue", "" if empty_is_missing else "\u0000")
+              .option("quote", '"').option("escape", '"').option("multiLine", True).option("maxCharsPerColumn", -1))
+    if empty_is_missing:
+        reader = reader.option("emptyValue", "")
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     else:
@@ -37,4 +43,5 @@ def write_csv(df: DataFrame, path: str) -> None:
     """
     (df.write.mode("overwrite").option("header", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+     .option("quote", '"').option("escape", '"').csv(path))

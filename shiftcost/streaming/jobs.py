@@ -8,7 +8,7 @@ function reads the job's current output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,16 +37,21 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[st
 
 
 def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read every stored batch under ``path`` (empty if none yet)."""
+    """Read every stored batch under ``path`` with its declared schema, and ``batch_id``; none may be stored yet."""
+    schema = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     if not fs.exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return _read_batches(spark, path, schema).drop("batch_id")
 
 
 # Landing records once per id ------------------------------------------------
 
 IDS_PER_RANGE = 10_000_000
+LANDED_SCHEMA = T.StructType([*schemas.TIMESHEETS.fields, T.StructField("id_range", T.LongType())])
 
 
 def run_redelivery_dedup(spark: SparkSession, stream: DataFrame, out_path: str, checkpoint: str,
@@ -65,11 +70,10 @@ def run_redelivery_dedup(spark: SparkSession, stream: DataFrame, out_path: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         unique = batch.dropDuplicates(["timesheet_id"]).withColumn("id_range", id_range)
-        if fs.exists(spark, out_path):
-            landed = spark.read.parquet(out_path).where(F.col("batch_id") != batch_id)
-            touched = unique.select("id_range").distinct()
-            seen = landed.join(touched, "id_range", "left_semi").select("timesheet_id")
-            unique = unique.join(seen, "timesheet_id", "left_anti")
+        landed = _read_batches(spark, out_path, LANDED_SCHEMA).where(F.col("batch_id") != batch_id)
+        touched = unique.select("id_range").distinct()
+        seen = landed.join(touched, "id_range", "left_semi").select("timesheet_id")
+        unique = unique.join(seen, "timesheet_id", "left_anti")
         (unique.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("id_range", "batch_id").parquet(out_path))
 
@@ -77,10 +81,7 @@ def run_redelivery_dedup(spark: SparkSession, stream: DataFrame, out_path: str,
 
 
 def read_landed(spark: SparkSession, out_path: str) -> DataFrame:
-    if not fs.exists(spark, out_path):
-        return spark.createDataFrame([], schemas.TIMESHEETS)
-    df = spark.read.parquet(out_path)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TIMESHEETS.fields])
+    return _stored(spark, out_path, LANDED_SCHEMA).drop("id_range")
 
 
 # Ingesting export lines -----------------------------------------------------
@@ -111,11 +112,11 @@ def run_csv_ingest(spark: SparkSession, lines: DataFrame, parsed_path: str, quar
 
 
 def read_parsed(spark: SparkSession, parsed_path: str) -> DataFrame:
-    return _read_batches(spark, parsed_path, PARSED_SCHEMA)
+    return _stored(spark, parsed_path, PARSED_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return _read_batches(spark, quarantine_path, QUARANTINE_SCHEMA)
+    return _stored(spark, quarantine_path, QUARANTINE_SCHEMA)
 
 
 # Live monthly cost ------------------------------------------------------------
@@ -149,7 +150,7 @@ def run_monthly_cost(spark: SparkSession, stream: DataFrame, employees: DataFram
         _write_batch(rows.where(~F.col("_on_time")).drop("_on_time"), late_path, batch_id)
         touched = accepted.select("year", "month").distinct()
         rows.unpersist()
-        all_accepted = _read_batches(spark, accepted_path, ACCEPTED_SCHEMA)
+        all_accepted = _stored(spark, accepted_path, ACCEPTED_SCHEMA)
         in_months = all_accepted.join(touched, ["year", "month"], "left_semi").select(
             *[f.name for f in schemas.TIMESHEETS.fields])
         keyed_replace(spark, monthly_cost_exact(in_months, employees), report_path)
@@ -162,7 +163,7 @@ def read_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_late(spark: SparkSession, folder: str) -> DataFrame:
-    return _read_batches(spark, f"{folder}/late", schemas.TIMESHEETS)
+    return _stored(spark, f"{folder}/late", schemas.TIMESHEETS)
 
 
 # Daily punch counts -------------------------------------------------------------
@@ -175,6 +176,7 @@ ID_SCHEMA = T.StructType([
 ID_MONTH_SCHEMA = T.StructType(list(ID_SCHEMA.fields) + [
     T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
 PROGRESS_SCHEMA = T.StructType([T.StructField("max_recorded_at", T.TimestampNTZType())])
+DATE_SCHEMA = T.StructType([T.StructField("date", T.DateType())])
 COUNT_SCHEMA = T.StructType([
     T.StructField("date", T.DateType()), T.StructField("source", T.StringType()),
     T.StructField("records", T.LongType()), T.StructField("open_records", T.LongType()),
@@ -192,54 +194,65 @@ def daily_counts(ids: DataFrame) -> DataFrame:
             .where(F.col("records") > 0))
 
 
+def _closes(lag_days: int) -> Column:
+    """When no on-time record of a date can arrive any more."""
+    return F.date_add("date", lag_days).cast("timestamp_ntz")
+
+
+def _publish_counts(spark: SparkSession, folder: str, dates: DataFrame, closed: Column) -> None:
+    """Write the counts of all ``closed`` dates in the months that ``dates`` fall in.
+
+    The semi join on the partition columns lets Spark prune the stored months.
+    """
+    months = dates.select(F.year("date").alias("year"), F.month("date").alias("month")).distinct()
+    ids = _stored(spark, f"{folder}/ids", ID_MONTH_SCHEMA).join(months, ["year", "month"], "left_semi").where(closed)
+    counts = daily_counts(ids.drop("year", "month")).withColumns({"year": F.year("date"), "month": F.month("date")})
+    (counts.repartition("year", "month").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(f"{folder}/counts"))
+
+
 def run_daily_punch_counts(spark: SparkSession, stream: DataFrame, folder: str, checkpoint: str,
                            lag_days: int = 3):
     """Count records per work date and source, publishing a date once it is closed.
 
     A date closes when the latest arrival time seen passes midnight of
     ``date + lag_days``: no on-time record for it can arrive any more. Each
-    micro-batch stores its ids and its latest arrival time by batch id, then
-    republishes the months holding a date it touched or newly closed, with
-    every closed date of those months; late records of a published date
-    update its ``late_dropped``.
+    micro-batch stores its ids, its dates and its latest arrival time by batch
+    id, then republishes the months holding a date it touched or newly closed;
+    late records of a published date update its ``late_dropped``. What a batch
+    closes is told from the other batches' arrival times, so a replayed batch
+    closes the same dates again. ``publish_open_dates`` ends a finished input.
     """
-    ids_path, progress_path, out_path = f"{folder}/ids", f"{folder}/progress", f"{folder}/counts"
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         ids = batch.select("timesheet_id", "date", "source", is_blank("checkout").alias("is_open"),
                            (~on_time(lag_days)).alias("late"), "recorded_at").persist()
-        before = _read_batches(spark, progress_path, PROGRESS_SCHEMA).where(
-            F.col("max_recorded_at").isNotNull()).agg(F.max("max_recorded_at").alias("w"))
+        w0 = _read_batches(spark, f"{folder}/progress", PROGRESS_SCHEMA).where(
+            F.col("batch_id") != batch_id).agg(F.max("max_recorded_at")).first()[0]
+        own = ids.agg(F.max("recorded_at")).first()[0]
         _write_batch(ids.drop("recorded_at").withColumns(
-            {"year": F.year("date"), "month": F.month("date")}), ids_path, batch_id, ("year", "month"))
-        _write_batch(ids.agg(F.max("recorded_at").alias("max_recorded_at")), progress_path, batch_id)
-        after = _read_batches(spark, progress_path, PROGRESS_SCHEMA).agg(F.max("max_recorded_at").alias("w"))
-        w0 = before.first()["w"]
-        w1 = after.first()["w"]
+            {"year": F.year("date"), "month": F.month("date")}), f"{folder}/ids", batch_id, ("year", "month"))
+        _write_batch(ids.select("date").distinct(), f"{folder}/dates", batch_id)
+        _write_batch(ids.agg(F.max("recorded_at").alias("max_recorded_at")), f"{folder}/progress", batch_id)
         ids.unpersist()
-        if w1 is None:
+        if own is None:
             return
-        closes = F.date_add("date", lag_days).cast("timestamp_ntz")
-        all_ids = _read_batches(spark, ids_path, ID_MONTH_SCHEMA)
-        touched = batch.select("date").distinct()
-        newly_closed = (closes <= F.lit(w1)) & ((closes > F.lit(w0)) if w0 is not None else F.lit(True))
-        dates = (all_ids.select("date").distinct().where(newly_closed)
-                 .unionByName(touched.where(closes <= F.lit(w1))).distinct())
-        months = dates.select(F.year("date").alias("year"), F.month("date").alias("month")).distinct()
-        # The semi join on the partition columns lets Spark prune the stored months it reads;
-        # each affected month is republished with all of its closed dates.
-        in_months = all_ids.join(months, ["year", "month"], "left_semi").where(closes <= F.lit(w1))
-        counts = daily_counts(in_months.drop("year", "month")).withColumns(
-            {"year": F.year("date"), "month": F.month("date")})
-        (counts.repartition("year", "month").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(out_path))
+        w1 = max(own, w0 or own)
+        closed = _closes(lag_days) <= F.lit(w1)
+        known = _read_batches(spark, f"{folder}/dates", DATE_SCHEMA)
+        touched = F.col("batch_id") == batch_id
+        newly_closed = _closes(lag_days) > F.lit(w0) if w0 is not None else F.lit(True)
+        _publish_counts(spark, folder, known.where(closed & (touched | newly_closed)), closed)
 
     return _run(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
+def publish_open_dates(spark: SparkSession, folder: str) -> None:
+    """Publish the dates still open once the input is finished and no further record will arrive."""
+    _publish_counts(spark, folder, _stored(spark, f"{folder}/dates", DATE_SCHEMA), F.lit(True))
+
+
 def read_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{folder}/counts"
     if not fs.exists(spark, path):
         return spark.createDataFrame([], COUNT_SCHEMA)
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in COUNT_SCHEMA.fields])
+    return spark.read.schema(COUNT_SCHEMA).parquet(path).select(*COUNT_SCHEMA.fieldNames())

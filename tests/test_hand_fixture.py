@@ -129,7 +129,7 @@ def test_published_run_log_counts_match_quality_counts(spark, scratch):
     ts, emp = read_table(spark, d, "timesheets"), read_table(spark, d, "employees")
     written = publish.publish_exact_report(spark, ts, emp, f"{scratch}/report", f"{scratch}/log", {"k": "v"})
     logged = spark.read.parquet(f"{scratch}/log")
-    want = audits.quality_counts(ts, emp, costs.monthly_cost_exact(ts, emp))
+    want = audits.quality_counts(ts, emp)
     assert_same_rows(logged.select(*want.columns).collect(), want.collect())
     assert_same_rows(written.collect(), costs.monthly_cost_exact(ts, emp).collect())
     assert logged.first()["params"] == {"k": "v"}
