@@ -85,12 +85,19 @@ def _thresholds(rows: DataFrame, bins: int) -> dict[str, list[float]]:
     return {name: [(a + b) / 2 for a, b in zip(v, v[1:])] for name, v in values.items()}
 
 
+def _cells(thresholds: dict[str, list[float]]) -> Column:
+    """For each measure, how many of its thresholds a text's value exceeds."""
+    def cell(name: str, cuts: list[float]) -> Column:
+        value = F.expr(MEASURES[name])
+        exceeded = F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut < value)
+        return F.struct(F.lit(name).alias("measure"), F.size(exceeded).alias("bin"))
+
+    return F.array(*(cell(name, cuts) for name, cuts in thresholds.items()))
+
+
 def _coverage(rows: DataFrame, thresholds: dict[str, list[float]]) -> tuple[dict[Condition, tuple[int, int]], int, int]:
     """Bad and good rows that each candidate condition covers, and the totals, from one histogram per measure."""
-    bins = [F.struct(F.lit(name).alias("measure"),
-                     sum((F.when(F.expr(MEASURES[name]) > F.lit(t), 1).otherwise(0) for t in cuts), F.lit(0)).alias("bin"))
-            for name, cuts in thresholds.items()]
-    counts = (rows.select("bad", F.explode(F.array(*bins)).alias("cell"))
+    counts = (rows.select("bad", F.explode("cells").alias("cell"))
               .groupBy("cell.measure", "cell.bin").agg(F.sum("bad").alias("bad"), F.sum(1 - F.col("bad")).alias("good"))
               .collect())
     found, bad, good = {}, 0, 0
@@ -152,6 +159,7 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, min_purity: float = 0.
     rows = materialise(statistics.where("NOT base_failed").join(known, "doc_id")
                        .withColumn("prunes", F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0), "quality_rules")
     thresholds = _thresholds(rows, bins)
+    rows = materialise(rows.withColumn("cells", _cells(thresholds)), "quality_rules")
     rules: list[Rule] = []
     while True:
         conditions = _grow(rows.where("NOT prunes"), thresholds, min_purity, max_conditions)
