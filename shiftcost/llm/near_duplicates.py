@@ -51,9 +51,9 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@functools.lru_cache(maxsize=500_000)
-def _word_hash(word: str) -> int:
-    return xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
+def _spaced_words(text: str | None) -> bytes:
+    """The words of a text with single blanks between them; null has none."""
+    return " ".join((text or "").split()).encode("utf-8", "surrogatepass")
 
 
 def weighted_shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -61,10 +61,14 @@ def weighted_shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
     A text of one to four words has one shingle; one without words has none.
     """
-    words = (text or "").split()
-    if not words:
+    return _shingles(_spaced_words(text))
+
+
+def _shingles(spaced_words: bytes) -> tuple[np.ndarray, np.ndarray]:
+    if not spaced_words:
         return np.empty(0, np.uint64), np.empty(0)
-    hashes = np.fromiter(map(_word_hash, words), np.uint64, len(words))
+    words = spaced_words.split(b" ")
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     n = min(len(words), SHINGLE_WORDS)
     rolled = np.full(len(words) - n + 1, n, np.uint64)
     for i in range(n):
@@ -108,13 +112,16 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray, k: int = COORDINAT
         which = np.repeat(np.arange(len(square)), darts)
         nth = np.arange(len(which)) - np.repeat(np.cumsum(darts) - darts, darts)
         dart = _mix(square[which] + (nth + 1).astype(np.uint64) * _GOLDEN)
-        rank = (ranks[which % len(ranks)] << np.uint64(40)) | (dart >> np.uint64(24))
-        height = _mix(dart) / 2.0 ** 64
-        hit = (height < room[which // len(ranks)]) & (rank < limit * 2.0 ** 40)
-        signature = np.full(k, np.iinfo(np.uint64).max)
-        np.minimum.at(signature, (_mix(dart ^ _GOLDEN)[hit] % np.uint64(k)).astype(np.int64), rank[hit])
-        if signature.max() < np.iinfo(np.uint64).max:
-            return signature
+        rank = (ranks[which % len(ranks)] << np.uint64(32)) | (dart >> np.uint64(32))
+        place = _mix(dart)
+        height = (place >> np.uint64(16)) / 2.0 ** 48
+        hit = (height < room[which // len(ranks)]) & (rank < limit * 2.0 ** 32)
+        # Sorted by coordinate and then rank, a coordinate's first dart is its least.
+        coordinate = (place[hit] & np.uint64(0xFFFF)) % np.uint64(k)
+        ordered = np.sort(coordinate << np.uint64(48) | rank[hit])
+        first = np.flatnonzero(np.diff(ordered >> np.uint64(48), prepend=np.uint64(k)))
+        if len(first) == k:
+            return ordered[first]
         limit *= 2
 
 
@@ -133,8 +140,9 @@ def sketches(docs: DataFrame) -> DataFrame:
         for batch in batches:
             digests, bands = [], []
             for text in batch.column(1).to_pylist():
-                elements, weights = weighted_shingles(text)
-                digests.append(xxhash.xxh3_128_digest(" ".join((text or "").split()).encode("utf-8", "surrogatepass")))
+                words = _spaced_words(text)
+                elements, weights = _shingles(words)
+                digests.append(xxhash.xxh3_128_digest(words))
                 bands.append(band_keys(dart_signature(elements, weights)) if len(elements) else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
