@@ -10,9 +10,12 @@ that does not multiply the number of shingles by that of coordinates. Texts that
 agree on a whole band of coordinates are compared exactly, and linked texts
 form classes.
 
-Equal texts are merged first. Within a band, a large group is never compared
-pair by pair: all members are compared with a central one, and those that stay
-apart from the rest are compared again within groups that share two bands.
+Equal texts are merged first. Within a band, all members of a large group are
+compared with a central one, and those that stay apart from the rest are compared
+again within groups that share two bands. That joins most of what belongs
+together. Where a large group still holds several classes, an exact search over
+the shingles finds every pair between them that can be similar enough, so no link
+is lost and texts that are already joined are not compared again.
 """
 
 from __future__ import annotations
@@ -207,6 +210,63 @@ def _second_look(members: DataFrame, classes: DataFrame) -> DataFrame:
     return sent.join(centre, "key").where("doc <> centre").select(*_ordered("doc", "centre")).distinct()
 
 
+def _shingle_rows(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """(doc, class, size, shingle, weight) per distinct shingle of the members (doc, class); size is the text's whole weight."""
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, label, text in zip(*(column.to_pylist() for column in batch.columns)):
+                elements, weights = weighted_shingles(text)
+                n = len(elements)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(n, doc, np.int64)), pa.array(np.full(n, label, np.int64)), pa.array(np.full(n, weights.sum())),
+                     pa.array(elements.view(np.int64)), pa.array(weights)], ["doc", "class", "size", "shingle", "weight"])
+
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
+    return (members.join(texts, "doc").select("doc", "class", "text")
+            .mapInArrow(explode, "doc long, class long, size double, shingle long, weight double"))
+
+
+def _pairs_between_classes(members: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Every pair of different classes within a large group that can be similar enough, by an exact prefix filter.
+
+    Only shingles found in several classes can be shared by such a pair. Ordered
+    from rare to common, the first one that two texts share is followed by all
+    others they share. So the weight from there on, in either text, is at least
+    the shared weight that the similarity takes, and only pairs that meet at such
+    a shingle are returned. Common passages are last in the order and rarely met.
+    """
+    large = members.where(F.col("n") > SMALL_GROUP).join(classes, "doc", "left").select("key", "doc", F.coalesce("class", "doc").alias("class"))
+    mixed = materialise(large.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most"))
+                        .where("least < most").select("key"), "near_duplicates")
+    apart = materialise(large.join(mixed, "key").select("doc", "class").distinct(), "near_duplicates")
+    rows = materialise(_shingle_rows(apart, docs), "near_duplicates")
+    common = materialise(rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("class").alias("least"), F.max("class").alias("most"))
+                         .where("least < most").select("shingle", "texts"), "near_duplicates")
+    onwards = Window.partitionBy("doc").orderBy(F.desc("texts"), "shingle").rowsBetween(Window.unboundedPreceding, 0)
+    # Sums of the same weights in another order may differ in their last digits.
+    least = SIMILARITY - 1e-9
+    met = materialise(rows.join(common, "shingle").withColumn("rest", F.sum("weight").over(onwards))
+                      .where(F.col("rest") >= least * F.col("size")).select("shingle", "doc", "class", "size", "rest"), "near_duplicates")
+    # A pair has at least one text outside the class that holds a shingle most often; members of that class never meet.
+    main = materialise(met.groupBy("shingle", "class").agg(F.count(F.lit(1)).alias("n")).groupBy("shingle")
+                       .agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.count(F.lit(1)).alias("classes"))
+                       .where("classes > 1").select("shingle", "main"), "near_duplicates")
+    met = materialise(met.join(main, "shingle"), "near_duplicates")
+    # The smaller text of a pair shares more of its own weight than the larger one has to.
+    smaller = met.where(F.col("rest") >= 2 * least / (1 + least) * F.col("size"))
+    outside, inside = F.col("class") != F.col("main"), F.col("class") == F.col("main")
+    enough = ((F.col("x.size") >= F.col("y.size") * (1 - 1e-9)) & (F.col("x.class") != F.col("y.class"))
+              & (F.least("x.rest", "y.rest") >= least / (1 + least) * (F.col("x.size") + F.col("y.size"))))
+    pairs = [x.alias("x").join(y.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & enough).select(*_ordered("x.doc", "y.doc"))
+             for x, y in ((met, smaller.where(outside)), (met.where(outside), smaller.where(inside)))]
+    return pairs[0].union(pairs[1]).distinct()
+
+
+def _classes(links: DataFrame) -> DataFrame:
+    """(doc, class) of all linked documents."""
+    return materialise(connected_components(links).select(F.col("v").alias("doc"), F.col("label").alias("class")), "near_duplicates")
+
+
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """(doc_id, class_id) per row of ``docs``; class_id is the least doc_id of the class.
 
@@ -222,12 +282,14 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
               .where("least < most").select("key", "n"))
     members = materialise(bands.join(groups, "key"), "near_duplicates")
     links = materialise(_similar(materialise(_candidates(members), "near_duplicates"), docs), "near_duplicates")
-    classes = materialise(connected_components(links).select(F.col("v").alias("doc"), F.col("label").alias("class")),
-                          "near_duplicates")
-    more = materialise(_similar(materialise(_second_look(members, classes), "near_duplicates"), docs), "near_duplicates")
-    joined = connected_components(links.union(more)) if not more.isEmpty() else classes.toDF("v", "label")
-    return (copies.join(joined.select(F.col("v").alias("first"), "label"), "first", "left")
-            .select("doc_id", F.coalesce("label", "first").alias("class_id")))
+    classes = _classes(links)
+    for pairs in (lambda: _second_look(members, classes), lambda: _pairs_between_classes(members, classes, docs)):
+        more = materialise(_similar(materialise(pairs(), "near_duplicates"), docs), "near_duplicates")
+        if not more.isEmpty():
+            links = links.union(more)
+            classes = _classes(links)
+    return (copies.join(classes.select(F.col("doc").alias("first"), "class"), "first", "left")
+            .select("doc_id", F.coalesce("class", "first").alias("class_id")))
 
 
 def one_of_each_class(docs: DataFrame) -> DataFrame:

@@ -58,3 +58,14 @@ def test_one_row_of_each_class_stays(spark):
     kept = nd.one_of_each_class(docs)
     assert kept.columns == docs.columns and sorted(str(r.doc_id) for r in kept.collect()) == ["2", "5", "None"]
     assert nd.one_of_each_class(docs.limit(0)).count() == 0
+
+
+def test_near_copies_are_found_among_texts_that_share_a_long_passage(spark):
+    """Two near copies each, while all texts share most of their words and no other two are similar enough."""
+    passage, texts = prose(304, 20), {}
+    for i in range(400):
+        texts[i] = f"{passage} {prose(20, 1000 + i // 2)} {prose(38, 2000 + i)}"
+    shingles = {i: nd.weighted_shingles(t) for i, t in texts.items()}
+    assert all((nd.similarity(shingles[i], shingles[j]) >= nd.SIMILARITY) == (j == i + 1) for i in range(0, 400, 2) for j in range(i + 1, min(i + 20, 400)))
+    got = classes(documents(spark, [(i, t, "s") for i, t in texts.items()]))
+    assert got == {i: [i // 2 * 2] for i in texts}
