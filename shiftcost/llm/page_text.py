@@ -25,8 +25,9 @@ MARKUP = re.compile(
     re.DOTALL)
 UNFINISHED = re.compile(r"<[A-Za-z/!?]")
 BLANKS = re.compile(r"[ \t\n\r\f]+")
-HIDDEN_STYLE = re.compile(r"""\bhidden\b(?!\s*=\s*["']?until)|display\s*:\s*none|visibility\s*:\s*hidden""", re.IGNORECASE)
-QUOTED_OTHER = re.compile(r"""(?!style\b)\b[\w:-]+\s*=\s*(?:"[^"]*"|'[^']*')""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^ \t\n\r\f/>][^ \t\n\r\f/>=]*)(?:[ \t\n\r\f]*+=[ \t\n\r\f]*+("[^"]*"|'[^']*'|[^ \t\n\r\f>]*))?""")
+CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|$)", re.DOTALL)
+SHOWN_OR_NOT = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)\s*(!\s*important)?\s*(?=;|$)", re.IGNORECASE)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
@@ -48,6 +49,23 @@ P_SCOPE = frozenset({"table", "td", "th", "caption", "button", "html"})
 MAX_COLUMN_WIDTH = 40
 
 
+def hides(attributes: str) -> bool:
+    """True if a tag's attributes hide its element: the attribute hidden, or a style that turns display or visibility off."""
+    lower = attributes.lower()
+    if "hidden" not in lower and "style" not in lower:
+        return False
+    values: dict[str, str] = {}
+    for name, value in ATTRIBUTE.findall(attributes):  # of repeated attributes, the first counts
+        values.setdefault(name.lower(), value[1:-1] if value[:1] in ("'", '"') else value)
+    if "hidden" in values and values["hidden"].strip().lower() != "until-found":
+        return True
+    style: dict[str, tuple[str, str]] = {}
+    for name, value, important in SHOWN_OR_NOT.findall(CSS_COMMENT.sub("", html.unescape(values.get("style", "")))):
+        if important or not style.get(name.lower(), ("", ""))[1]:  # the last one counts, important ones first
+            style[name.lower()] = value.lower(), important
+    return style.get("display", ("",))[0] == "none" or style.get("visibility", ("",))[0] == "hidden"
+
+
 @dataclass
 class Lines:
     """Text laid out so far: finished lines and the open one."""
@@ -153,8 +171,7 @@ class Page:
             self._close_through(*CLOSES[tag])
         elif tag in BLOCKS or tag == "hr":
             self._close_through({"p"}, P_SCOPE)
-        hidden = bool(self.stack and self.stack[-1].hidden) or tag in UNSEEN or (
-            bool(attributes) and HIDDEN_STYLE.search(QUOTED_OTHER.sub("", attributes)) is not None)
+        hidden = bool(self.stack and self.stack[-1].hidden) or tag in UNSEEN or hides(attributes)
         if not hidden:
             if tag == "br":
                 self.lines.end_line()

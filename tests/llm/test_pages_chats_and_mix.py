@@ -16,6 +16,16 @@ def test_layout_of_a_page():
         "name      | n", "long name | 1", "x         | 22", "", "after", "", "a", "  b   c", "", "> said", "", "end"]
 
 
+def test_only_hiding_attributes_hide_text():
+    shown = ['style="overflow:hidden"', "style='overflow-x: hidden; color:red'", "class=hidden", "aria-hidden=true", 'class="a hidden"', "data-hidden",
+             'data-style="display:none"', 'style="display:none;display:block"', 'style="backface-visibility:hidden"', 'hidden="until-found"',
+             "href=/hidden/x", 'style="/* display:none; */ color:red"', "title='style=display:none'"]
+    hidden = ["hidden", 'hidden=""', "HIDDEN=hidden", "class=x hidden", 'style="color:red; Display : None"', "style=display:none",
+              "style='visibility:hidden'", 'style="display:none !important; display:block"', 'id="a"hidden', "hidden/", "style = 'display:none;'"]
+    assert [a for a in shown if visible_text(f"<body {a}><p>text</p></body>") != "text"] == []
+    assert [a for a in hidden if visible_text(f"<p>text</p><div {a}><p>no</p></div>") != "text"] == []
+
+
 def test_broken_pages_give_a_text(spark):
     broken = [None, "", "plain", "<", "<p", "a<!-- open", "<a '" * 3000, "<div>" * 5000 + "x", "</p>" * 5000, "<td>cell", "<li>item",
               "<script>never closed", "<table><tr><td><table><td>in</table>out</table>"]
