@@ -3,7 +3,7 @@
 A subword vocabulary spends few tokens on words and many on random characters.
 A long run of key characters that yields few characters per token is therefore
 reported as ``random``, unless it is a known digest or identifier (hex digests,
-UUIDs, plain numbers, words joined by dashes or underscores).
+UUIDs, plain numbers). Names and paths made of words pass by their token count.
 """
 
 from __future__ import annotations
@@ -28,8 +28,7 @@ KEY_RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 KNOWN = re.compile(
     r"[0-9]+"                                                       # plain numbers
     r"|(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|[0-9a-f]{128})"    # MD5, SHA-1, SHA-256, SHA-512
-    r"|[0-9a-f]{8}-(?:[0-9a-f]{4}-){3}[0-9a-f]{12}"                 # UUID
-    r"|[/_=+-]*[A-Za-z]+(?:[/_=+-]+[A-Za-z]+)*[/_=+-]*[0-9]{0,4}",  # words, paths and names
+    r"|[0-9a-f]{8}-(?:[0-9a-f]{4}-){3}[0-9a-f]{12}",                # UUID
     re.IGNORECASE)
 MIN_ASSIGNED, MIN_ACCESS, MIN_RANDOM = 12, 18, 20
 MAX_CHARS_PER_TOKEN = 2.0
