@@ -44,6 +44,18 @@ def _rendered(turns: pd.Series, speaker: pd.Series) -> pd.DataFrame:
                          "learn": [[{"start": a, "end": b} for a, b in spans] for _, spans in rows]})
 
 
+def _openings(said: DataFrame) -> DataFrame:
+    """(opened, opening) per conversation that system messages open: those before any participant's first turn."""
+    numbered = said.where("turn IS NOT NULL")
+    begun = (numbered.where(F.col("who") != SYSTEM).groupBy(F.col("conv_id").alias("of"))
+             .agg(F.min(F.struct("turn", "who")).alias("begun")))
+    system = numbered.where(F.col("who") == SYSTEM)
+    return (system.join(begun, system["conv_id"].eqNullSafe(begun["of"]), "left")
+            .where(F.col("begun").isNull() | (F.struct("turn", "who") < F.col("begun")))
+            .groupBy(F.col("conv_id").alias("opened"))
+            .agg(F.sort_array(F.collect_list(F.struct("part", "turn", "who", "text"))).alias("opening")))
+
+
 def rotate_perspectives(turns: DataFrame) -> DataFrame:
     """conv_id, part, speaker, n_turns, text and learn from (conv_id, turn, role, text), for every participant.
 
@@ -51,7 +63,8 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     the participant ``unknown``. Turns follow their number, then role and text;
     turns without a number form a last part of their own (part null). A missing
     text is an empty message. Repeated rows are repeated turns. A conversation of
-    system messages alone has no participant and gives no row.
+    system messages alone has no participant and gives no row. Later parts begin
+    with the system messages that opened the conversation; n_turns leaves these out.
     """
     said = turns.select("conv_id", F.floor(F.col("turn") / TURNS_PER_PART).alias("part"), "turn",
                         F.coalesce("role", F.lit(UNNAMED)).alias("who"), "text")
@@ -59,10 +72,14 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     rendered = F.pandas_udf(_rendered, "text string, learn array<struct<start:int,end:int>>")
     # One narrow row per part and participant; the messages themselves are moved once, by conversation and part.
     speakers = said.where(F.col("who") != SYSTEM).select("conv_id", F.col("who").alias("speaker")).distinct()
-    held = said.select("conv_id", "part").distinct()
+    held, openings = said.select("conv_id", "part").distinct(), _openings(said)
+    earlier = F.filter("opening", lambda m: F.col("in_part").isNull() | (m["part"] < F.col("in_part")))
+    repeated = F.transform(earlier, lambda m: F.struct(m["turn"].alias("turn"), m["who"].alias("who"), m["text"].alias("text")))
     wanted = (held.join(speakers, held["conv_id"].eqNullSafe(speakers["conv_id"]))
               .select(held["conv_id"].alias("of"), held["part"].alias("in_part"), "speaker"))
+    wanted = (wanted.join(openings, wanted["of"].eqNullSafe(openings["opened"]), "left")
+              .select("of", "in_part", "speaker", F.coalesce(repeated, F.array()).alias("head")))
     views = parts.join(wanted, parts["conv_id"].eqNullSafe(wanted["of"]) & parts["part"].eqNullSafe(wanted["in_part"]))
     return (views.select("conv_id", "part", "speaker", F.size("turns").alias("n_turns"),
-                         rendered("turns", "speaker").alias("view"))
+                         rendered(F.concat("head", "turns"), "speaker").alias("view"))
             .select("conv_id", "part", "speaker", "n_turns", "view.*"))

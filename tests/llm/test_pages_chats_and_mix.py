@@ -49,6 +49,20 @@ def test_each_participant_becomes_the_assistant(spark):
     assert [text[a:b] for a, b in spans] == ["yy<|im_end|>"]
 
 
+def test_every_part_begins_with_the_opening_system_message(spark):
+    # Made-up chat turns.
+    turns = [(1, 0, "system", "be kind"), (1, 1, "ann", "a"), (1, 2, "system", "later"), (1, TURNS_PER_PART, "bob", "b"), (1, None, "ann", "c"),
+             (None, 0, "system", "be brief"), (None, 3 * TURNS_PER_PART, "ann", "d"), (2, 0, "ann", "e"), (2, TURNS_PER_PART, "system", "f")]
+    rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    seen = {(r.conv_id, r.part, r.speaker): r for r in rows}
+    opening = "<|im_start|>system\nbe kind<|im_end|>\n"
+    assert seen[1, 0, "ann"].text.count("be kind") == 1 and seen[1, 0, "ann"].n_turns == 3
+    bob = seen[1, 1, "bob"]
+    assert bob.text == opening + "<|im_start|>assistant\nb<|im_end|>\n" and [bob.text[s.start:s.end] for s in bob.learn] == ["b<|im_end|>"]
+    assert bob.n_turns == 1 and seen[1, None, "ann"].text == opening + "<|im_start|>assistant\nc<|im_end|>\n"
+    assert seen[None, 3, "ann"].text.startswith("<|im_start|>system\nbe brief") and seen[2, 1, "ann"].text == "<|im_start|>system\nf<|im_end|>\n"
+
+
 def test_flight_keeps_both_sums_and_expectations():
     rng = np.random.default_rng(0)
     p, size = rng.random(60), rng.integers(0, 50, 60).astype(float)
