@@ -1,7 +1,8 @@
 """Find passages of test items in documents, allowing for small edits.
 
 A test item is cut into parts of about 80 characters or more, and each part
-may differ from the document in a small share of its characters. If a part
+may differ from the document in a small share of its characters or in one whole
+word. Items too short for edits are found as exact copies between word limits. If a part
 with at most k errors occurs in a text, then of any k + 1 pieces of it one
 occurs there unchanged (the pigeonhole principle). One automaton finds all
 pieces of all parts in a single pass over each whole text, and a bit-parallel
@@ -10,6 +11,8 @@ edit distance checks the surroundings of every hit.
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -20,7 +23,11 @@ from pyspark.sql import functions as F
 
 PART_CHARS = 80
 ERROR_SHARE = 0.06
-MIN_ITEM_CHARS = 30
+# Shorter items have to occur unchanged.
+MIN_EDITED_CHARS = 30
+# A word of at most half a part leaves one of four pieces untouched.
+MIN_PIECES = 4
+WORD = re.compile(r"\S+")
 # Characters of test items that one automaton holds; longer benchmarks take several passes.
 BLOCK_CHARS = 2_000_000
 
@@ -61,18 +68,37 @@ def edit_match(pattern: str, text: str, anchored: bool = False) -> tuple[int, in
     return best
 
 
+def replaced_word(part: str, text: str) -> tuple[int, int] | None:
+    """(errors, end) if ``text`` begins with ``part`` but for one other word; the longer word's length counts as errors."""
+    same = len(os.path.commonprefix([part, text]))
+    word = next((w for w in WORD.finditer(part) if w.end() >= same), None)
+    if word is None or word.start() > same or 2 * len(word[0]) > len(part):
+        return None
+    other = WORD.match(text, word.start())
+    if other is None or not text.startswith(part[word.end():], other.end()):
+        return None
+    return max(len(word[0]), len(other[0])), other.end() + len(part) - word.end()
+
+
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """True if the stretch neither begins nor ends within a word."""
+    return not (start and text[start - 1].isalnum() and text[start].isalnum()
+                or end < len(text) and text[end - 1].isalnum() and text[end].isalnum())
+
+
 @dataclass(frozen=True)
 class Part:
     item: int
     text: str
     errors: int
+    exact: bool = False
 
 
 def parts_of(item: int, text: str) -> list[Part]:
-    """The item's text in parts of near equal length; an item too short to tell from common prose has none."""
+    """The item's text in parts of near equal length; a short item is one exact part, a blank one has none."""
     text = fold_case(text)
-    if len(text) < MIN_ITEM_CHARS:
-        return []
+    if len(text) < MIN_EDITED_CHARS:
+        return [Part(item, text.strip(), 0, exact=True)] if text.strip() else []
     n = max(1, len(text) // PART_CHARS)
     cuts = [len(text) * i // n for i in range(n + 1)]
     return [Part(item, text[a:b], int((b - a) * ERROR_SHARE)) for a, b in zip(cuts, cuts[1:])]
@@ -89,7 +115,7 @@ class PassageFinder:
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, part in enumerate(self.parts):
             self.n_parts[part.item] += 1
-            n = part.errors + 1
+            n = 1 if part.exact else max(part.errors + 1, MIN_PIECES)
             cuts = [len(part.text) * i // n for i in range(n + 1)]
             for a, b in zip(cuts, cuts[1:]):
                 pieces.setdefault(part.text[a:b], []).append((number, a))
@@ -121,6 +147,10 @@ class PassageFinder:
             if known and known[0] == 0:
                 continue
             size, slack = len(part.text), part.errors
+            if part.exact:
+                if stands_alone(text, start, start + size):
+                    best[number] = 0, start, start + size
+                continue
             if text.startswith(part.text, max(start, 0)):
                 best[number] = 0, max(start, 0), max(start, 0) + size
                 continue
@@ -130,6 +160,17 @@ class PassageFinder:
                 end += low
                 _, length = edit_match(part.text[::-1], text[max(end - size - slack, 0):end][::-1], anchored=True)
                 best[number] = errors, end - length, end
+            elif errors > slack:
+                # The piece found lies before the other word, or after it.
+                stop = start + size
+                if start >= 0 and (found := replaced_word(part.text, text[start:start + 2 * size])):
+                    found = found[0], start, start + found[1]
+                elif stop <= len(text) and (found := replaced_word(part.text[::-1], text[max(stop - 2 * size, 0):stop][::-1])):
+                    found = found[0], stop - found[1], stop
+                else:
+                    continue
+                if known is None or found[0] < known[0]:
+                    best[number] = found
         items: dict[int, list[tuple[int, int, int]]] = {}
         for number, found in best.items():
             items.setdefault(self.parts[number].item, []).append(found)
@@ -142,10 +183,10 @@ def passage_matches(benchmark: DataFrame) -> Callable[[Column], Column]:
 
     ``benchmark`` has item_id and text. Items are held in blocks of bounded
     size, and a text is compared with every block. Null texts match nothing, and
-    neither do items of under 30 characters. Each match gives the item's number
+    neither do blank items. Each match gives the item's number
     of parts, how many were found, their errors, and the stretch of text they span.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") >= MIN_ITEM_CHARS)
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     n_blocks = -(-total // BLOCK_CHARS)
     block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(n_blocks, 1)))

@@ -43,6 +43,21 @@ def test_bit_parallel_distance_equals_the_plain_one():
             assert dc.edit_match(pattern, text, anchored) == plain_edit_match(pattern, text, anchored)
 
 
+def test_short_items_and_items_with_another_word_are_found():
+    item = "a farmer sells seventeen baskets of apples at the market and keeps the others for winter"
+    finder = dc.PassageFinder([(1, item), (2, "Name the red planet."), (3, "  "), (4, "what is the tallest mountain there")])
+    ids = lambda text: [m[0] for m in finder.find(text)]
+    words = item.split()
+    for i, word in enumerate(words):  # made-up corruptions of the passage
+        for other in ("envelope", "extraordinarily", "q"):
+            text = "before it " + " ".join([*words[:i], other, *words[i + 1:]]) + " after it"
+            assert ids(text) == [1], (word, other)
+    assert ids("so: name the red planet. Mars") == [2] and ids("rename the red planet. Mars") == [] and ids("Name the red planets.") == []
+    assert ids("what is the smallest mountain there") == [4] and ids("what was the highest mountain here") == []
+    start, end = finder.find("x " + item.replace("baskets", "envelopes") + " y")[0][4:]
+    assert (start, end) == (2, 2 + len(item) + 2)
+
+
 def test_leaked_passages_are_found_with_small_edits(spark):
     item, other = prose(40, 1), prose(12, 2)
     benchmark = spark.createDataFrame([(7, item), (7, item), (8, other), (9, "too short"), (None, None)], "item_id long, text string")
