@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftcost.llm import (decontamination, mixing, near_duplicates, page_text, perspectives, quality_model, quality_rules,
-                           secret_scan, token_counts)
+                           secret_scan, token_counts, token_files)
 from shiftcost.llm.tokenizers import vocabulary_path
-from shiftcost.session import materialise
+from shiftcost.session import materialise, new_run_dir
 
 RANKS = "byte_bpe_50k.tiktoken"
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +80,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     features = materialise(quality_model.text_features(_table(spark, folder, "documents"), "text", ["doc_id"]), "quality_scores")
     model = quality_model.fit_on_documents(features, _table(spark, folder, "labels"))
     return quality_model.score_documents(features, model)
+
+
+def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's token ids lie in the corpus' flat files, with a checksum of the ids read back."""
+    path = new_run_dir(spark, "token_files") + "/tokens"
+    token_files.write_token_files(_table(spark, folder, "documents"), path, vocabulary_path(WORD_TOKENIZER), END_ID)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
