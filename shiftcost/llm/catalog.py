@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftcost.llm import (decontamination, mixing, near_duplicates, page_text, perspectives, quality_model, quality_rules,
-                           secret_scan, token_counts, token_files)
+                           ranked_search, secret_scan, token_counts, token_files)
 from shiftcost.llm.tokenizers import vocabulary_path
 from shiftcost.session import materialise, new_run_dir
 
@@ -88,3 +88,8 @@ def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(_table(spark, folder, "documents"), path, vocabulary_path(WORD_TOKENIZER), END_ID)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each test item."""
+    return ranked_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), 10)
