@@ -22,7 +22,7 @@ def test_words_encode_like_whole_texts():
            "日本語 １２ ½ Ⅷ²", "ᄀ ᅡᆨ", "x" * 5000, *("".join(map(chr, (c for c in range(k, k + 300) if not 0xD800 <= c < 0xE000)))
                                                           for k in range(0, 0x20000, 300))]
     for text in odd + odd[::-1]:
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected(text)[:-1], text
+        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == expected(text)[:-1], text
 
 
 def test_vocabularies_with_blanks_are_refused():
@@ -42,7 +42,7 @@ def test_documents_come_back_in_order_with_their_starts(spark, monkeypatch):
     assert sorted((str(r.doc_id), np.frombuffer(r.ids, "<u4").tolist()) for r in got) == want
     monkeypatch.setattr(token_files, "BATCH_BYTES", 64)  # runs of very few documents
     part = spark.read.parquet(f"{path}/index").orderBy("part").first()
-    runs = list(token_files.read_part(path, part["name"], part["documents"]))
+    runs = list(token_files.read_part(path, part["name"], part["documents"], part["id_bytes"]))
     assert sum(len(keys) for keys, _, _ in runs) == part["documents"] and sum(len(ids) for _, _, ids in runs) == part["tokens"]
 
 
