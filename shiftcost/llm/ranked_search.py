@@ -34,7 +34,7 @@ LENGTH_PERCENT = 90
 BLOCK_TERMS = 20_000
 # Terms read before they are counted, and cells of a batch's table of documents and terms.
 READ_TERMS = 1_000_000
-BATCH_CELLS = 8_000_000
+BATCH_CELLS = 2_000_000
 FAN_OUT = 8
 NO_DOC = np.iinfo(np.int64).max
 POSTINGS = "doc_id long, n_terms long, terms array<int>, counts array<int>"
