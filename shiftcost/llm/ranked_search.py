@@ -95,23 +95,23 @@ class BestDocuments:
             below = levels[-1]
             levels.append(np.maximum.reduceat(below, np.arange(0, len(below), FAN_OUT), axis=0))
 
-        def visit(node: ItemNode, level: int, rows: np.ndarray) -> None:
-            bounds = levels[level][np.ix_(rows, node.terms)].sum(axis=1)
-            reach = bounds >= self.weakest[node.items].min()
-            rows = rows[reach]
-            if not len(rows):
-                return
-            if not node.children and level == 0:
-                self.add(node.items[0], ids[rows], bounds[reach])
-                return
-            if level > 0:
-                level -= 1
-                rows = (rows[:, None] * FAN_OUT + np.arange(FAN_OUT)).ravel()
-                rows = rows[rows < len(levels[level])]
-            for child in node.children or [node]:
-                visit(child, level, rows)
-
-        visit(root, len(levels) - 1, np.arange(len(levels[-1])))
+        self._visit(root, ids, levels, len(levels) - 1, np.arange(len(levels[-1])))
+
+    def _visit(self, node: ItemNode, ids: np.ndarray, levels: list[np.ndarray], level: int, rows: np.ndarray) -> None:
+        """Follow the pairs of ``node`` and the document nodes ``rows`` of a level that can still reach the best."""
+        bounds = levels[level][np.ix_(rows, node.terms)].sum(axis=1)
+        reach = bounds >= self.weakest[node.items].min()
+        rows = rows[reach]
+        if not len(rows):
+            return
+        # Search texts are told apart first: bounds of a single one are close, and few nodes of documents are open yet.
+        for child in node.children:
+            self._visit(child, ids, levels, level, rows)
+        if not node.children and level == 0:
+            self.add(node.items[0], ids[rows], bounds[reach])
+        elif not node.children:
+            below = (rows[:, None] * FAN_OUT + np.arange(FAN_OUT)).ravel()
+            self._visit(node, ids, levels, level - 1, below[below < len(levels[level - 1])])
 
 
 def term_weight(documents: int, holding: int) -> int:
