@@ -17,7 +17,9 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftcost import session
-from shiftcost.operators import analytics, audits, costs, dedup, employees as roster, models, reports, shifts
+from shiftcost.operators import (
+    allocation, analytics, audits, costs, dedup, employees as roster, models, reports, shifts, working_time,
+)
 from shiftcost.plans import csv_load, loads, named_tables, publish
 from shiftcost.sinks import tables as sinks
 from shiftcost.sources import exports
@@ -31,6 +33,8 @@ from shiftcost.streaming.sources import export_line_stream, timesheet_stream
 DEFAULT_AS_OF = dt.datetime(2024, 10, 20, 9, 30)
 # Day range of the default backfill.
 DEFAULT_BACKFILL = (dt.date(2024, 10, 18), dt.date(2024, 10, 21))
+# First day of the shifts on which learned fills are tested.
+DEFAULT_SPLIT_DAY = dt.date(2024, 7, 1)
 
 
 def _ts(spark, d):
@@ -95,6 +99,21 @@ def top_branches_by_cost_per_hour(spark, sf_dir):
     return reports.top_branches_by_cost_per_hour(_exact(spark, sf_dir), 3)
 
 
+def payroll_cost_allocation(spark, sf_dir):
+    return allocation.payroll_cost_allocation(_ts(spark, sf_dir), _emp(spark, sf_dir))
+
+
+def cost_change_drivers(spark, sf_dir):
+    return allocation.cost_change_drivers(_ts(spark, sf_dir), _emp(spark, sf_dir))
+
+
+def month_close_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The exact report beside what it said when each month closed on the fifth of the next."""
+    ts, emp = _ts(spark, sf_dir), _emp(spark, sf_dir)
+    closed = costs.monthly_cost_exact(reports.known_at_close(ts, 5), emp)
+    return reports.restated_months(closed, costs.monthly_cost_exact(ts, emp))
+
+
 # Row-level steps ------------------------------------------------------------
 
 def recent_rows(spark, sf_dir):
@@ -228,6 +247,18 @@ def main_table_drift(spark, sf_dir):
 
 # Analytics ------------------------------------------------------------------
 
+def overlapping_shifts(spark, sf_dir):
+    return working_time.overlapping_shifts(_ts(spark, sf_dir))
+
+
+def hourly_staffing(spark, sf_dir):
+    return working_time.hourly_staffing(_ts(spark, sf_dir), _emp(spark, sf_dir))
+
+
+def rolling_week_hours(spark, sf_dir):
+    return working_time.rolling_week_hours(_ts(spark, sf_dir))
+
+
 def work_streaks(spark, sf_dir):
     return analytics.work_streaks(_ts(spark, sf_dir))
 
@@ -252,6 +283,10 @@ def checkout_imputation_model(spark, sf_dir):
     return models.checkout_imputation_model(_ts(spark, sf_dir), _emp(spark, sf_dir))
 
 
+def punch_fill_model_evaluation(spark, sf_dir):
+    return models.punch_fill_model_evaluation(_ts(spark, sf_dir), _emp(spark, sf_dir), DEFAULT_SPLIT_DAY)
+
+
 def branch_cost_forecast(spark, sf_dir):
     return models.branch_cost_forecast(_exact(spark, sf_dir))
 

@@ -7,6 +7,8 @@ the data instead of running on one machine.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,6 +103,29 @@ def checkout_imputation_model(ts: DataFrame, employees: DataFrame) -> DataFrame:
         ((F.col("model_checkout_s") - F.col("checkin_read_s")) / F.lit(3600.0)).alias("model_hours"))
 
 
+def punch_fill_model_evaluation(ts: DataFrame, employees: DataFrame, split_day: dt.date) -> DataFrame:
+    """How far fixed and learned checkout fills miss the true checkout, in hours, per branch.
+
+    The model learns from complete shifts before ``split_day`` and fills the
+    later ones as if their checkout were missing. Employees it has never seen count too.
+    Errors are summed per employee before they meet the branches; unknown employees and those
+    without a branch share the null branch.
+    """
+    both = (F.col("checkin_state") == VALID) & (F.col("checkout_state") == VALID)
+    complete = materialise(exact_hours(kept_punches(ts)).where(both).select(
+        "employee_id", "date", "checkin_read_s", "checkin_s", "checkout_s"), "fill_evaluation")
+    roster = materialise(branch_of_employee(employees), "fill_evaluation")
+    known = complete.where((F.col("date") < F.lit(split_day)) & F.col("employee_id").isNotNull())
+    tested = complete.where(F.col("date") >= F.lit(split_day))
+    filled = apply_checkout_model(tested, fit_shift_ends(known, roster), roster)
+    missed = lambda fill: F.sum(F.abs(F.col(fill) - F.col("checkout_s")))
+    per_employee = filled.groupBy("employee_id").agg(
+        F.count(F.lit(1)).alias("shifts"), missed("rule_checkout_s").alias("fixed"), missed("model_checkout_s").alias("learned"))
+    mean = lambda total: F.sum(total) / F.sum("shifts") / F.lit(3600.0)
+    return per_employee.join(roster, "employee_id", "left").groupBy("branch_id").agg(
+        F.sum("shifts").alias("shifts"), mean("fixed").alias("fixed_error"), mean("learned").alias("learned_error"))
+
+
 def branch_cost_forecast(report: DataFrame, fade: float = 0.8) -> DataFrame:
     """Next month's hours and pay per hour per branch from a linear trend.
 

@@ -1,4 +1,4 @@
-"""Views over the exact report: roll-ups, month-over-month change, top branches."""
+"""Views over the exact report: roll-ups, month-over-month change, top branches, restated months."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftcost.functions.arith import ratio_or
+from shiftcost.operators.costs import MONTH_KEY
 
 
 def cost_rollup(report: DataFrame, branches: DataFrame) -> DataFrame:
@@ -48,3 +49,28 @@ def top_branches_by_cost_per_hour(report: DataFrame, k: int = 3) -> DataFrame:
     return (report.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k)
             .select("year", "month", "rank", "branch_id", "salary_per_hour", "hours_diff"))
+
+
+def known_at_close(ts: DataFrame, close_day: int = 5) -> DataFrame:
+    """The timesheets that had arrived when their work date's month was closed.
+
+    A month closes at 00:00 on day ``close_day`` of the next month.
+    """
+    close = F.date_add(F.add_months(F.trunc("date", "month"), 1), close_day - 1)
+    return ts.where(F.col("recorded_at") < close.cast("timestamp_ntz"))
+
+
+def restated_months(closed: DataFrame, final: DataFrame) -> DataFrame:
+    """Every row of the report as it is now beside the same key as it stood at the month's close.
+
+    ``restated`` is true where the key is new since then, or its hours (to the
+    second) or salary have changed; hours can also have shrunk.
+    """
+    names = {"hours": "hours_diff", "salary": "salary", "ratio": "salary_per_hour"}
+    sides = [report.select(*MONTH_KEY, *[F.col(column).alias(f"{side}_{name}") for name, column in names.items()])
+             for side, report in (("closed", closed), ("final", final))]
+    seconds = lambda side: F.round(F.col(f"{side}_hours") * 3600)
+    same = (seconds("closed") == seconds("final")) & (F.col("closed_salary") == F.col("final_salary"))
+    return (sides[1].join(sides[0], MONTH_KEY, "left")
+            .select(*MONTH_KEY, *[f"{side}_{name}" for name in names for side in ("closed", "final")],
+                    (~F.coalesce(same, F.lit(False))).alias("restated")))

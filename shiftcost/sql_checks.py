@@ -517,6 +517,79 @@ day_rows AS (
 {exact_report_over("day_rows", "b_")}
 """ + _replaced("b_report_exact")
 
+# Working time and true cost ------------------------------------------------------
+
+EMPLOYEE_BRANCH_COSTS_CTES = SHIFTS_EXACT_CTES + """,
+ec_s AS (SELECT *, row_number() OVER () AS rid FROM sx WHERE employee_id IS NOT NULL),
+ec_v AS (SELECT DISTINCT employe_id, branch_id, salary, updated_at FROM employees),
+ec_j AS (
+  SELECT s.rid, s.yr, s.mo, s.employee_id, coalesce(s.secs, 0) AS secs, v.branch_id, v.salary,
+         row_number() OVER (PARTITION BY s.rid ORDER BY v.updated_at >= s.date + INTERVAL 1 DAY,
+                            CASE WHEN v.updated_at < s.date + INTERVAL 1 DAY THEN v.updated_at END DESC, v.updated_at) AS rn
+  FROM ec_s s JOIN ec_v v ON s.employee_id = v.employe_id),
+ec_h AS (SELECT *, sum(secs) OVER (PARTITION BY employee_id, yr, mo) AS month_secs FROM ec_j WHERE rn = 1),
+ec AS (
+  SELECT employee_id, yr, mo, branch_id, secs, CASE WHEN salary IS NULL THEN 0 ELSE secs END AS paid_secs,
+         CASE WHEN salary IS NULL OR month_secs = 0 THEN 0.0
+              ELSE CAST(salary AS DOUBLE) * CAST(secs AS DOUBLE) / CAST(month_secs AS DOUBLE) END AS cost
+  FROM ec_h)"""
+
+PAYROLL_COST_ALLOCATION_SQL = f"""WITH {EMPLOYEE_BRANCH_COSTS_CTES}
+SELECT yr AS year, mo AS month, branch_id, count(DISTINCT employee_id) AS employees, CAST(sum(secs) AS DOUBLE) / 3600.0 AS hours,
+       CAST(sum(paid_secs) AS DOUBLE) / 3600.0 AS paid_hours, sum(cost) AS cost,
+       CASE WHEN sum(paid_secs) > 0 THEN sum(cost) / (CAST(sum(paid_secs) AS DOUBLE) / 3600.0) END AS cost_per_hour
+FROM ec GROUP BY yr, mo, branch_id"""
+
+COST_CHANGE_DRIVERS_SQL = f"""WITH {EMPLOYEE_BRANCH_COSTS_CTES},
+e AS (
+  SELECT employee_id, branch_id, yr * 12 + mo AS m, sum(cost) AS c, CAST(sum(paid_secs) AS DOUBLE) / 3600.0 AS h
+  FROM ec WHERE branch_id IS NOT NULL GROUP BY employee_id, branch_id, yr * 12 + mo HAVING sum(paid_secs) > 0),
+t AS (SELECT branch_id, m, sum(c) / sum(h) AS ratio FROM e GROUP BY branch_id, m),
+s AS (
+  SELECT b.branch_id, b.m, sum(b.c) AS c, sum(b.h) AS h, sum(a.c) AS c0, sum(a.h) AS h0
+  FROM e b JOIN e a ON a.employee_id = b.employee_id AND a.branch_id = b.branch_id AND a.m = b.m - 1 GROUP BY b.branch_id, b.m)
+SELECT CAST((t.m - 1) // 12 AS INTEGER) AS year, CAST((t.m - 1) % 12 + 1 AS INTEGER) AS month, t.branch_id,
+       p.ratio AS prev_ratio, t.ratio, round(c0 / h0 - p.ratio, 4) AS leavers_effect, round((c - c0) / h0, 4) AS pay_effect,
+       round(c / h - c / h0, 4) AS hours_effect, round(t.ratio - c / h, 4) AS joiners_effect
+FROM t JOIN t p ON p.branch_id = t.branch_id AND p.m = t.m - 1 LEFT JOIN s ON s.branch_id = t.branch_id AND s.m = t.m"""
+
+MONTH_CLOSE_RESTATEMENT_SQL = ("""WITH in_time AS (
+  SELECT * FROM timesheets WHERE recorded_at < CAST(date_trunc('month', date) + INTERVAL 1 MONTH + INTERVAL 4 DAY AS TIMESTAMP)),"""
+    + exact_report_over("in_time", "c_") + "," + REPORT_EXACT_CTES + """
+SELECT f.year, f.month, f.branch_id, c.hours_diff AS closed_hours, f.hours_diff AS final_hours, c.salary AS closed_salary,
+       f.salary AS final_salary, c.salary_per_hour AS closed_ratio, f.salary_per_hour AS final_ratio,
+       c.year IS NULL OR round(c.hours_diff * 3600) <> round(f.hours_diff * 3600) OR c.salary <> f.salary AS restated
+FROM report_exact f LEFT JOIN c_report_exact c ON f.year = c.year AND f.month = c.month AND f.branch_id = c.branch_id""")
+
+OVERLAPPING_SHIFTS_SQL = f"""WITH {SHIFTS_EXACT_CTES},
+o_s AS (
+  SELECT employee_id, secs, CAST(date AS TIMESTAMP) + to_seconds(ci_s) AS a, CAST(date AS TIMESTAMP) + to_seconds(co_s) AS b,
+         row_number() OVER () AS rid
+  FROM sx WHERE employee_id IS NOT NULL AND secs > 0),
+o_m AS (SELECT *, max(b) OVER (PARTITION BY employee_id ORDER BY a, b, rid ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM o_s),
+o_b AS (SELECT *, count(*) FILTER (WHERE seen IS NULL OR a >= seen) OVER (PARTITION BY employee_id ORDER BY a, b, rid
+                                                                          ROWS UNBOUNDED PRECEDING) AS block FROM o_m)
+SELECT employee_id, min(a) AS block_start, max(b) AS block_end, count(*) AS records, CAST(sum(secs) AS BIGINT) AS counted_seconds,
+       CAST(epoch(max(b)) - epoch(min(a)) AS BIGINT) AS covered_seconds,
+       CAST(sum(secs) - (epoch(max(b)) - epoch(min(a))) AS BIGINT) AS excess_seconds
+FROM o_b GROUP BY employee_id, block HAVING count(*) > 1"""
+
+HOURLY_STAFFING_SQL = f"""WITH {SHIFTS_EXACT_CTES}, {LATEST_EMPLOYEES_CTE},
+h_s AS (
+  SELECT employee_id, date, ci_s, co_s, unnest(range(CAST(floor(ci_s / 3600) AS BIGINT), CAST(ceil(co_s / 3600) AS BIGINT))) AS h
+  FROM sx WHERE secs > 0)
+SELECT l.branch_id, CAST(s.date + CAST(s.h // 24 AS INTEGER) AS DATE) AS day, CAST(s.h % 24 AS INTEGER) AS hour,
+       count(DISTINCT s.employee_id) AS employees,
+       CAST(sum(least(s.co_s, (s.h + 1) * 3600) - greatest(s.ci_s, s.h * 3600)) AS DOUBLE) / 3600.0 AS staffed_hours
+FROM h_s s LEFT JOIN latest_employees l ON s.employee_id = l.employe_id GROUP BY 1, 2, 3"""
+
+ROLLING_WEEK_HOURS_SQL = f"""WITH {SHIFTS_EXACT_CTES},
+w_d AS (SELECT employee_id, date, CAST(coalesce(sum(secs), 0) AS DOUBLE) / 3600.0 AS hours FROM sx
+        WHERE employee_id IS NOT NULL GROUP BY employee_id, date)
+SELECT a.employee_id, a.date, a.hours AS day_hours, sum(b.hours) AS week_hours, CAST(count(*) AS INTEGER) AS week_days
+FROM w_d a JOIN w_d b ON a.employee_id = b.employee_id AND b.date BETWEEN a.date - 6 AND a.date
+GROUP BY a.employee_id, a.date, a.hours"""
+
 # Streaming jobs, once the whole stream is consumed ------------------------------
 
 STREAMING_REDELIVERY_DEDUP_SQL = f"""
