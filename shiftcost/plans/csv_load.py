@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shiftcost.operators.audits import as_datetime
+from shiftcost.operators.audits import as_datetime, recent_rows
 from shiftcost.operators.costs import monthly_cost_exact
 from shiftcost.plans.loads import keyed_replace, read_main
+from shiftcost.plans.named_tables import replace_by_key_in_table
 from shiftcost.sinks import fs
 from shiftcost.sinks.tables import read_folder
 from shiftcost.schemas import EMPLOYEES, EXPORT_RECORD, TIMESHEETS
@@ -125,13 +126,34 @@ def finish_merge(spark: SparkSession, records_path: str) -> None:
         fs.remove(spark, staged)
 
 
-def load_csv_tables(spark: SparkSession, timesheets_path: str, employees_path: str, main_path: str) -> DataFrame:
-    """Compute the exact report from CSV files of timesheets and employees and replace its keys in the main table.
+def report_from_csv(spark: SparkSession, timesheets_path: str, employees_path: str, as_of=None,
+                    line_breaks: bool = True) -> DataFrame:
+    """The exact report over CSV files of timesheets and employees, both read with their declared schemas.
 
-    Both files are read with their declared schemas; an unreadable file ends the
-    run before the main table is touched.
+    With ``as_of``, only timesheets that are recent then count. ``line_breaks`` says whether
+    quoted texts may hold line breaks; without them, tasks share large files.
     """
-    timesheets = csv_scan(spark, timesheets_path, TIMESHEETS, empty_is_missing=True)
-    employees = csv_scan(spark, employees_path, EMPLOYEES, empty_is_missing=True)
-    keyed_replace(spark, monthly_cost_exact(timesheets, employees), main_path)
+    timesheets = csv_scan(spark, timesheets_path, TIMESHEETS, empty_is_missing=True, line_breaks=line_breaks)
+    employees = csv_scan(spark, employees_path, EMPLOYEES, empty_is_missing=True, line_breaks=line_breaks)
+    if as_of is not None:
+        timesheets = recent_rows(timesheets, as_of)
+    return monthly_cost_exact(timesheets, employees)
+
+
+def load_csv_tables(spark: SparkSession, timesheets_path: str, employees_path: str, main_path: str, as_of=None) -> DataFrame:
+    """Compute the exact report from CSV files and replace its keys in the main table's folder.
+
+    An unreadable file ends the run before the main table is touched.
+    """
+    keyed_replace(spark, report_from_csv(spark, timesheets_path, employees_path, as_of), main_path)
     return read_main(spark, main_path)
+
+
+def load_csv_into_table(spark: SparkSession, timesheets_path: str, employees_path: str, main: str, staging: str,
+                        as_of=None) -> DataFrame:
+    """The daily run from files to a named main table, through a named staging table.
+
+    An unreadable file ends the run while the batch is staged, before the main table is touched.
+    """
+    replace_by_key_in_table(spark, report_from_csv(spark, timesheets_path, employees_path, as_of), main, staging)
+    return spark.table(main)

@@ -1,14 +1,22 @@
 """Refreshing both reports as named catalog tables.
 
 The exact report goes into its main table by keyed replace: the batch is written
-to a named staging table, the touched months are merged beside it, and the
-merged months replace the main table's. A table appears in the catalog only once
-it is completely written, so a staged merge that a stopped run left behind is
-whole and is put in place first. Staging tables are dropped after success only.
+to a named staging table, merged with the rows that stay, and the merged rows
+replace what the main table held. The main table may have been made by any tool. If it
+is partitioned by year or month, only the partitions that the batch touches are merged and
+replaced; any other table is merged and replaced whole. The overwrite mode is set
+for each write, so session defaults never decide which rows survive.
+
+A table appears in the catalog only once it is completely written, so a merge that a
+stopped run left behind is whole and is put in place first. Staging tables are dropped
+after success only.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,23 +24,44 @@ from shiftcost import schemas
 from shiftcost.operators.costs import monthly_cost_exact, monthly_cost_hourly
 from shiftcost.sinks.tables import PARTITIONS, delete_matching_keys
 
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
 
 def write_named_table(report: DataFrame, name: str) -> None:
-    """Create or replace the table ``name`` with report rows, partitioned by year and month.
+    """Create or replace the table ``name`` with report rows and any further columns, partitioned by year and month.
 
     The table keeps the option by which later overwrites replace only the months they hold.
     """
-    (report.select(*schemas.REPORT_COLUMNS).repartition(*PARTITIONS).write.mode("overwrite")
+    further = [column for column in report.columns if column not in schemas.REPORT_COLUMNS]
+    (report.select(*schemas.REPORT_COLUMNS, *further).repartition(*PARTITIONS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).format("parquet").saveAsTable(name))
 
 
+@contextmanager
+def overwriting(spark: SparkSession, mode: str) -> Iterator[None]:
+    """Within the block, overwrites replace whole tables ('static') or only the partitions they hold ('dynamic')."""
+    before = spark.conf.get(OVERWRITE_MODE)
+    spark.conf.set(OVERWRITE_MODE, mode)
+    try:
+        yield
+    finally:
+        spark.conf.set(OVERWRITE_MODE, before)
+
+
+def month_partitions(spark: SparkSession, name: str) -> list[str]:
+    """The table's partition columns if they are year, month or both, else none."""
+    columns = [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
+    return columns if set(columns) <= set(PARTITIONS) else []
+
+
 def _put_in_place(spark: SparkSession, main: str, staging: str) -> None:
     merged = f"{staging}_merged"
     if not spark.catalog.tableExists(merged):
         return
     if spark.catalog.tableExists(main):
         columns = spark.table(main).columns  # insertInto goes by position
-        spark.table(merged).select(*columns).write.mode("overwrite").insertInto(main)
+        with overwriting(spark, "dynamic" if month_partitions(spark, main) else "static"):
+            spark.table(merged).select(*columns).write.mode("overwrite").insertInto(main)
     else:
         write_named_table(spark.table(merged), main)
     spark.sql(f"DROP TABLE {merged}")
@@ -40,14 +69,19 @@ def _put_in_place(spark: SparkSession, main: str, staging: str) -> None:
 
 
 def replace_by_key_in_table(spark: SparkSession, batch: DataFrame, main: str, staging: str) -> None:
-    """Replace the batch's keys in the table ``main``, which is created if it does not exist."""
+    """Replace the batch's keys in the table ``main``, which is created if it does not exist.
+
+    All other rows stay, whoever made the table. Columns that the batch lacks are null in its rows.
+    """
     _put_in_place(spark, main, staging)
     write_named_table(batch, staging)
-    staged = spark.table(staging)
+    merged = spark.table(staging)
     if spark.catalog.tableExists(main):
-        touched = spark.table(main).join(staged.select(*PARTITIONS).distinct(), list(PARTITIONS), "left_semi")
-        staged = delete_matching_keys(touched, staged).select(*schemas.REPORT_COLUMNS).unionByName(staged)
-    write_named_table(staged, f"{staging}_merged")
+        stored, partitions = spark.table(main), month_partitions(spark, main)
+        if partitions:
+            stored = stored.join(merged.select(*partitions).distinct(), partitions, "left_semi")
+        merged = delete_matching_keys(stored, merged).unionByName(merged, allowMissingColumns=True)
+    write_named_table(merged, f"{staging}_merged")
     _put_in_place(spark, main, staging)
 
 

@@ -36,8 +36,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     ts_id, emp, date, cin, cout = (_field(F.col("_parts"), i) for i in range(FIELDS))
     df = df.withColumns({"_id": ts_id, "_emp": emp, "_date": date, "_in": cin, "_out": cout})
     skipped = (F.trim("_clean") == "") | (F.col("_clean") == HEADER)
-    digits = r"^[0-9]+$"
-    date_ok = (F.col("_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    digits = r"^[0-9]+\z"  # unlike $, \z does not match before a final line break
+    date_ok = (F.col("_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
                & F.try_to_date(F.col("_date"), "yyyy-MM-dd").isNotNull())
     parsed_date = F.when(date_ok, F.try_to_date(F.col("_date"), "yyyy-MM-dd"))
     id_val = F.when(F.col("_id").rlike(digits), F.col("_id").try_cast("bigint"))

@@ -31,6 +31,9 @@ LINES = [
     (F1, 12, "9,7,2024-01-05,08:00:00"),
     (F1, 13, ",7,2024-01-05,08:00:00,17:00:00"),
     (F1, 14, ""),
+    (F1, 15, '"10\r",7,2024-01-05,08:00:00,17:00:00'),
+    (F1, 16, '11,"7\n",2024-01-05,08:00:00,17:00:00'),
+    (F1, 17, '12,7,"2024-01-05\r",08:00:00,17:00:00'),
 ]
 
 
@@ -45,7 +48,8 @@ def test_parse_and_quarantine(spark):
         5: ("skipped", None), 6: ("parsed", None), 7: ("quarantined", "bad_id"),
         8: ("quarantined", "bad_employee_id"), 9: ("quarantined", "bad_date"), 10: ("quarantined", "bad_date"),
         11: ("quarantined", "field_count"), 12: ("quarantined", "field_count"), 13: ("quarantined", "bad_id"),
-        14: ("skipped", None)}
+        14: ("skipped", None), 15: ("quarantined", "bad_id"), 16: ("quarantined", "bad_employee_id"),
+        17: ("quarantined", "bad_date")}
     parsed = {r.line_no: r for r in parse_export_lines(lines_df(spark)).collect()}
     assert parsed[2].timesheet_id == 1 and parsed[2].checkout == "17:00:00"
     assert parsed[3].employee_id == 8 and parsed[3].checkout is None and parsed[3].export_date == D(2024, 1, 5)

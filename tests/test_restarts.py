@@ -152,6 +152,58 @@ def test_named_tables_are_refreshed(spark):
     assert_same_rows(spark.table("restart_new").select(*schemas.REPORT_COLUMNS).collect(), EXACT_RESULT)
 
 
+@pytest.mark.parametrize("partitions", [(), ("year",), ("month", "year"), ("branch_id",)])
+@pytest.mark.parametrize("default", ["static", "dynamic"])
+def test_other_keys_stay_in_tables_made_elsewhere(spark, partitions, default):
+    name = f"made_elsewhere_{default}_{'_'.join(partitions)}"
+    stored = [("a", 2020, 1, 10, 1.0, 1, 1.0), ("b", 2020, 1, 99, 1.0, 1, 1.0), ("b", 2020, 1, 99, 1.0, 1, 1.0), ("c", 2020, 5, 10, 2.0, 2, 1.0),
+              ("d", 2018, 1, 10, 3.0, 3, 1.0), ("e", 2018, 1, None, 3.0, 3, 1.0)]
+    table = spark.createDataFrame(stored, "remark string, year int, month int, branch_id long, hours_diff double, salary long, salary_per_hour double")
+    table.write.mode("overwrite").partitionBy(*partitions).saveAsTable(name)
+    before = spark.conf.get(named_tables.OVERWRITE_MODE)
+    spark.conf.set(named_tables.OVERWRITE_MODE, default)
+    try:
+        for _ in range(2):
+            named_tables.replace_by_key_in_table(spark, monthly_cost_exact(timesheets_df(spark), employees_df(spark)), name, f"{name}_staging")
+            got = spark.table(name).select(*table.columns).collect()
+            assert_same_rows(got, [*stored[1:], *[(None, *row) for row in EXACT_RESULT]])
+        assert spark.conf.get(named_tables.OVERWRITE_MODE) == default
+    finally:
+        spark.conf.set(named_tables.OVERWRITE_MODE, before)
+
+
+def test_files_are_loaded_into_a_named_table(spark, scratch):
+    write_csv(timesheets_df(spark), f"{scratch}/t", rows_per_file=5)
+    write_csv(employees_df(spark), f"{scratch}/e")
+    stored = [(2020, 1, 10, 1.0, 1, 1.0), (2019, 12, 10, 1.0, 1, 1.0)]
+    spark.createDataFrame(stored, schemas.REPORT).write.mode("overwrite").saveAsTable("from_files")
+    load = lambda **kw: csv_load.load_csv_into_table(spark, f"{scratch}/t", f"{scratch}/e", "from_files", "from_files_staging", **kw)
+    with open(f"{scratch}/t/broken.csv", "w") as file:  # a made-up file with a bad value
+        file.write(",".join(schemas.TIMESHEETS.fieldNames()) + "\nx,1,2020-01-06,,,2020-02-01T00:00:00,,\n")
+    with pytest.raises(Exception):
+        load()
+    assert_same_rows(spark.table("from_files").collect(), stored)
+    os.remove(f"{scratch}/t/broken.csv")
+    for _ in range(2):  # the recency filter leaves January's last shift alone
+        assert_same_rows(load(as_of="2020-01-31 12:00").collect(), [(2020, 1, 10, 8.0, 6000, 750.0), stored[1]])
+    assert_same_rows(load().collect(), EXACT_RESULT)
+
+
+def test_large_csv_files_are_shared_among_tasks(spark, scratch):
+    write_csv(timesheets_df(spark).coalesce(1), f"{scratch}/t")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "400b")
+    try:
+        shared = csv_scan(spark, f"{scratch}/t", schemas.TIMESHEETS, line_breaks=False)
+        assert shared.rdd.getNumPartitions() > 2 == 1 + csv_scan(spark, f"{scratch}/t", schemas.TIMESHEETS).rdd.getNumPartitions()
+        assert_same_rows(shared.collect(), timesheets_df(spark).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    write_csv(timesheets_df(spark).limit(1).selectExpr("* except (note)", "'two\nlines' AS note"), f"{scratch}/breaks")
+    with pytest.raises(Exception):
+        csv_scan(spark, f"{scratch}/breaks", schemas.TIMESHEETS, line_breaks=False).collect()
+
+
 def test_quarantine_of_a_corrected_day_is_emptied(spark, scratch):
     bad = spark.createDataFrame([("f", 1, "x", "bad id", D(2024, 1, 5))], csv_load.QUARANTINE_SCHEMA)
     for rows in (bad, bad.limit(0)):
