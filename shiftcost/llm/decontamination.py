@@ -31,6 +31,9 @@ WORD = re.compile(r"\S+")
 # Characters of test items that one automaton holds; longer benchmarks take several passes.
 BLOCK_CHARS = 2_000_000
 
+# What has to be found of an item before a document counts as holding it.
+MIN_FOUND_CHARS, MIN_FOUND_SHARE = 30, 0.5
+
 MATCHES = "array<struct<item_id:bigint,parts:int,parts_found:int,errors:int,start:int,end:int>>"
 MATCH_NAMES = ("item_id", "parts", "parts_found", "errors", "start", "end")
 
@@ -206,12 +209,20 @@ def passage_matches(benchmark: DataFrame) -> Callable[[Column], Column]:
     return lambda text: F.concat(*(find(text) for find in finders)) if finders else F.array().cast(MATCHES)
 
 
+def holds_item(match: Column) -> Column:
+    """True if a match shows that a text holds the item: half of its parts or more, and more than a few common words."""
+    return ((match["parts_found"] >= MIN_FOUND_SHARE * match["parts"]) & (match["end"] - match["start"] >= MIN_FOUND_CHARS))
+
+
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document row and test item found in it: doc_id, item_id, parts, parts_found, errors, start, end."""
-    found = passage_matches(benchmark)
-    return docs.select("doc_id", F.explode(found(F.col("text"))).alias("match")).select("doc_id", "match.*")
+    """One row per document row and test item it holds: doc_id, item_id, parts, parts_found, errors, start, end."""
+    found = F.filter(passage_matches(benchmark)(F.col("text")), holds_item)
+    return docs.select("doc_id", F.explode(found).alias("match")).select("doc_id", "match.*")
 
 
 def without_test_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which no test item is found."""
-    return docs.where(F.size(passage_matches(benchmark)(F.col("text"))) == 0)
+    """The rows of ``docs``, with all their columns, that hold no test item.
+
+    An item that is a few common words, or an instruction shared by many items, removes nothing.
+    """
+    return docs.where(~F.exists(passage_matches(benchmark)(F.col("text")), holds_item))

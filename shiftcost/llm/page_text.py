@@ -42,11 +42,29 @@ CLOSES = {
     "tr": ({"tr", "caption"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "thead": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}), "option": ({"option"}, {"select", "datalist"}),
-    "body": ({"head"}, {"html"}),
 }
+HEAD_CONTENT = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 LISTS = frozenset({"ul", "ol", "menu"})
 P_SCOPE = frozenset({"table", "td", "th", "caption", "button", "html"})
 MAX_COLUMN_WIDTH = 40
+# Cells that span more columns or rows than this are laid out as if they spanned so many.
+MAX_SPAN = 100
+
+
+def attribute_values(attributes: str) -> dict[str, str]:
+    """A tag's attributes by lower-case name; of repeated ones the first counts."""
+    values: dict[str, str] = {}
+    for name, value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), value[1:-1] if value[:1] in ("'", '"') else value)
+    return values
+
+
+def number_in(attributes: str, name: str, default: int = 1) -> int:
+    """A tag's attribute as a number, or ``default`` if it is missing or no number."""
+    if name not in attributes.lower():
+        return default
+    value = attribute_values(attributes).get(name, "").strip()
+    return int(value) if re.fullmatch(r"[0-9]{1,9}", value) else default
 
 
 def hides(attributes: str) -> bool:
@@ -54,9 +72,7 @@ def hides(attributes: str) -> bool:
     lower = attributes.lower()
     if "hidden" not in lower and "style" not in lower:
         return False
-    values: dict[str, str] = {}
-    for name, value in ATTRIBUTE.findall(attributes):  # of repeated attributes, the first counts
-        values.setdefault(name.lower(), value[1:-1] if value[:1] in ("'", '"') else value)
+    values = attribute_values(attributes)
     if "hidden" in values and values["hidden"].strip().lower() != "until-found":
         return True
     style: dict[str, tuple[str, str]] = {}
@@ -109,6 +125,26 @@ class Element:
     lines: Lines | None = None          # where this element's content goes, if apart from its parent's
     rows: list[list[str]] | None = None  # cells of a table
     number: int = 0                      # items so far of a list
+    columns: int = 1                     # columns and rows that a cell spans
+    height: int = 1
+    reserved: list[int] = field(default_factory=list)  # per column of a table, rows that a cell above still fills
+
+    def place(self, cell: Element, text: str) -> None:
+        """Put a cell into the table's last row, behind columns that cells above it fill."""
+        if not self.rows:
+            self.rows.append([])
+        row = self.rows[-1]
+        self.fill(row)
+        for text in [text, *[""] * (cell.columns - 1)]:
+            if len(row) == len(self.reserved):
+                self.reserved.append(0)
+            self.reserved[len(row)] = cell.height - 1
+            row.append(text)
+
+    def fill(self, row: list[str]) -> None:
+        while len(row) < len(self.reserved) and self.reserved[len(row)]:
+            self.reserved[len(row)] -= 1
+            row.append("")
 
 
 def aligned(rows: list[list[str]]) -> list[str]:
@@ -167,6 +203,8 @@ class Page:
                 return
 
     def open(self, tag: str, attributes: str) -> None:
+        if tag not in HEAD_CONTENT:
+            self._end_head()
         if tag in CLOSES:
             self._close_through(*CLOSES[tag])
         elif tag in BLOCKS or tag == "hr":
@@ -185,12 +223,21 @@ class Page:
         if not hidden:
             if tag in ("li", "td", "th", "pre", "blockquote"):
                 element.lines = Lines(verbatim=tag == "pre")
+                if tag in ("td", "th"):
+                    element.columns, element.height = (min(max(number_in(attributes, name), 1), MAX_SPAN) for name in ("colspan", "rowspan"))
+            elif tag == "ol":
+                element.number = number_in(attributes, "start") - 1
             elif tag == "table":
                 element.rows = []
             elif tag == "tr" and self.tables:
                 self.tables[-1].rows.append([])
         self._push(element)
 
+    def _end_head(self) -> None:
+        """The body begins where something comes that no head may hold."""
+        if self.stack and self.stack[-1].tag == "head":
+            self._pop()
+
     def close(self, tag: str) -> None:
         self._close_through({tag}, {"table"} if tag in ("p", "li", "div", "span") else frozenset())
 
@@ -208,10 +255,7 @@ class Page:
                     mark = f"{self.lists[-1].number}. "
                 outer.add([(mark if i == 0 else " " * len(mark)) + line for i, line in enumerate(inner)])
             elif tag in ("td", "th") and self.tables:
-                rows = self.tables[-1].rows
-                if not rows:
-                    rows.append([])
-                rows[-1].append(" ".join(line.strip() for line in inner if line))
+                self.tables[-1].place(element, " ".join(line.strip() for line in inner if line))
             elif tag == "blockquote":
                 outer.add(["> " + line for line in inner])
             else:
@@ -222,6 +266,8 @@ class Page:
             outer.end_line(tag in PARAGRAPHS and not self.is_open["li"])
 
     def characters(self, text: str) -> None:
+        if not text.isspace():
+            self._end_head()
         if self.stack and self.stack[-1].hidden:
             return
         if "&" in text:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNNAMED = "system", "unknown"
-# Longer dialogues are written in parts of so many turn numbers, which bounds every row.
-TURNS_PER_PART = 64
+# Dialogues are written whole. Only what no single text could hold, such as the rows of a stray
+# conversation id, is written in parts of so many turn numbers.
+TURNS_PER_PART = 100_000
 
 
 def _plain(text: str | None) -> str:

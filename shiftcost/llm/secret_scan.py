@@ -3,7 +3,7 @@
 A subword vocabulary spends few tokens on words and many on random characters.
 A long run of key characters that yields few characters per token is therefore
 reported as ``random``, unless it is a known digest or identifier (hex digests,
-UUIDs, plain numbers). Names and paths made of words pass by their token count.
+UUIDs, ULIDs, groups of digits). Names and paths made of words pass by their token count.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 # Every access key, hex string and random string lies inside one such run.
 KEY_RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 KNOWN = re.compile(
-    r"[0-9]+"                                                       # plain numbers
+    r"(?:[a-z]{1,6}[/_=-]?|\+)?[0-9]+(?:[/_=+-]+[0-9]+)*"           # numbers, dates, phone and invoice numbers
+    r"|(?-i:01[0-9A-HJKMNP-TV-Z]{24})"                              # ULID
     r"|(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|[0-9a-f]{128})"    # MD5, SHA-1, SHA-256, SHA-512
     r"|[0-9a-f]{8}-(?:[0-9a-f]{4}-){3}[0-9a-f]{12}",                # UUID
     re.IGNORECASE)

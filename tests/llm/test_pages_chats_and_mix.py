@@ -16,6 +16,18 @@ def test_layout_of_a_page():
         "name      | n", "long name | 1", "x         | 22", "", "after", "", "a", "  b   c", "", "> said", "", "end"]
 
 
+def test_head_and_body_tags_may_be_left_out():
+    assert visible_text("<head><title>T</title><h1>Hello</h1><p>there") == "Hello\n\nthere"
+    assert visible_text("<html><head><meta charset=x><title>T</title>\n<style>b</style>Hello <b>you</b>") == "Hello you"
+    assert visible_text("<head><template><p>no</p></template><noscript><img>no</noscript><script>no</script></head><body>yes") == "yes"
+
+
+def test_cells_that_span_keep_columns_in_place():
+    table = "<table><tr><td rowspan=2>a<td colspan='2'>b<td>c<tr><td>d<td>e<td>f<tr><td colspan=0>g<td rowspan=x>h</table>"
+    assert visible_text(table).split("\n") == ["a | b |   | c", "  | d | e | f", "g | h"]
+    assert visible_text("<ol start=5><li>a<li>b</ol><ol start=x><li>c</ol>") == "5. a\n6. b\n\n1. c"
+
+
 def test_only_hiding_attributes_hide_text():
     shown = ['style="overflow:hidden"', "style='overflow-x: hidden; color:red'", "class=hidden", "aria-hidden=true", 'class="a hidden"', "data-hidden",
              'data-style="display:none"', 'style="display:none;display:block"', 'style="backface-visibility:hidden"', 'hidden="until-found"',
@@ -49,6 +61,15 @@ def test_each_participant_becomes_the_assistant(spark):
     assert [text[a:b] for a, b in spans] == ["yy<|im_end|>"]
 
 
+def test_long_dialogues_stay_whole(spark):
+    # Made-up chat turns.
+    turns = [(1, n, ("system", "ann", "bob")[min(n, 1) * (1 + n % 2)], f"turn {n}.") for n in range(2000)]
+    rows = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r.speaker, r.part, r.n_turns, len(r.learn)) for r in rows) == [("ann", 0, 2000, 999), ("bob", 0, 2000, 1000)]
+    for r in rows:
+        assert [r.text.index(f"turn {n}.") for n in range(2000)] == sorted(r.text.index(f"turn {n}.") for n in range(2000))
+
+
 def test_every_part_begins_with_the_opening_system_message(spark):
     # Made-up chat turns.
     turns = [(1, 0, "system", "be kind"), (1, 1, "ann", "a"), (1, 2, "system", "later"), (1, TURNS_PER_PART, "bob", "b"), (1, None, "ann", "c"),

@@ -74,3 +74,12 @@ def test_leaked_passages_are_found_with_small_edits(spark):
     clean = dc.without_test_items(docs, benchmark)
     assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [3, 4, 5]
     assert dc.without_test_items(docs, benchmark.limit(0)).count() == len(rows)
+
+
+def test_common_words_and_instructions_remove_nothing(spark):
+    instruction = "Read the following question with care and answer it in one short sentence, giving only the name that is asked for."
+    long_item = f"{instruction} {prose(60, 21)}"
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "of the"), (3, long_item)], "item_id long, text string")
+    docs = documents(spark, [(1, f"Yes, {prose(30, 22)} of the {prose(5, 23)}", "s"), (2, f"{instruction} {prose(40, 24)}", "s"), (3, f"x {long_item} y", "s")])
+    assert sorted(r.doc_id for r in dc.without_test_items(docs, benchmark).collect()) == [1, 2]
+    assert [(r.doc_id, r.item_id) for r in dc.contaminated_documents(docs, benchmark).collect()] == [(3, 3)]
