@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftcost.functions.clock import MISSING, UNREADABLE
-from shiftcost.operators.costs import MONTH_KEY, attach_roster, exact_report_from_shifts
+from shiftcost.operators.costs import MONTH_KEY, attach_roster, exact_report_from_totals
 from shiftcost.operators.dedup import kept_punches
 from shiftcost.operators.employees import latest_employee_version
 from shiftcost.operators.frames import attach_scalars, combine_one_row
@@ -53,28 +53,36 @@ def punch_validation(ts: DataFrame) -> DataFrame:
          .otherwise(F.lit("checkout")).alias("problem"))
 
 
-def shift_quality_counts(shifts: DataFrame, ts: DataFrame, employees: DataFrame, report: DataFrame) -> DataFrame:
-    """One row of run counts, given the repaired shifts of the exact job and its report.
+def employee_month_quality(ts: DataFrame) -> DataFrame:
+    """``shift_s`` seconds of the exact job per ``(employee_id, year, month)``, with counts of what it did to the rows.
 
-    Loaded rows, redelivered copies, rows removed by deduplication, unreadable
-    and filled punches, shifts left without hours, overnight rolls, rows
-    without a roster match and report rows. Shifts are counted per employee
-    before they meet the roster, so no badge is too large for a task.
+    One aggregation feeds both the report and its run counts, so repaired rows
+    are never stored, and nothing that follows grows with the number of records.
     """
-    loaded = ts.agg(F.count(F.lit(1)).alias("rows_in"),
-                    F.count_distinct("timesheet_id").alias("_ids"))
-    per_employee = shifts.groupBy("employee_id").agg(
-        F.count(F.lit(1)).alias("_kept"),
+    return exact_hours(kept_punches(ts)).groupBy("employee_id", "year", "month").agg(
+        F.sum("shift_s").alias("shift_s"),
+        F.count(F.lit(1)).alias("kept"),
         F.count_if(F.col("checkin_state") == UNREADABLE).alias("unreadable_checkin"),
         F.count_if(F.col("checkout_state") == UNREADABLE).alias("unreadable_checkout"),
         F.count_if(F.col("filled") == "checkin").alias("imputed_checkin"),
         F.count_if(F.col("filled") == "checkout").alias("imputed_checkout"),
         F.count_if(F.col("shift_s").isNull()).alias("null_hours"),
         F.count_if(F.col("rolled")).alias("rolled_overnight"))
+
+
+def run_quality_counts(months: DataFrame, ts: DataFrame, employees: DataFrame, report: DataFrame) -> DataFrame:
+    """One row of run counts, given ``employee_month_quality`` of the exact job and its report.
+
+    Loaded rows, redelivered copies, rows removed by deduplication, unreadable
+    and filled punches, shifts left without hours, overnight rolls, rows
+    without a roster match and report rows.
+    """
+    loaded = ts.agg(F.count(F.lit(1)).alias("rows_in"),
+                    F.count_distinct("timesheet_id").alias("_ids"))
     known = employees.select(F.col("employe_id").alias("_eid")).distinct()
-    matched = per_employee.join(known, per_employee["employee_id"] == known["_eid"], "left").withColumn(
-        "unmatched", F.when(F.col("_eid").isNull(), F.col("_kept")).otherwise(0))
-    summed = ["_kept", "unreadable_checkin", "unreadable_checkout", "imputed_checkin", "imputed_checkout",
+    matched = months.join(known, months["employee_id"] == known["_eid"], "left").withColumn(
+        "unmatched", F.when(F.col("_eid").isNull(), F.col("kept")).otherwise(0))
+    summed = ["kept", "unreadable_checkin", "unreadable_checkout", "imputed_checkin", "imputed_checkout",
               "null_hours", "rolled_overnight", "unmatched"]
     kept_counts = matched.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in summed])
     written = report.agg(F.count(F.lit(1)).alias("report_rows"))
@@ -82,15 +90,15 @@ def shift_quality_counts(shifts: DataFrame, ts: DataFrame, employees: DataFrame,
     return row.select(
         "rows_in",
         (F.col("rows_in") - F.col("_ids")).alias("redelivered"),
-        (F.col("rows_in") - F.col("_kept")).alias("dedup_removed"),
+        (F.col("rows_in") - F.col("kept")).alias("dedup_removed"),
         "unreadable_checkin", "unreadable_checkout", "imputed_checkin", "imputed_checkout",
         "null_hours", "rolled_overnight", "unmatched", "report_rows")
 
 
 def quality_counts(ts: DataFrame, employees: DataFrame) -> DataFrame:
     """The run counts of the exact job; deduplication and repair run once for the counts and the report."""
-    shifts = materialise(exact_hours(kept_punches(ts)), "quality_counts")
-    return shift_quality_counts(shifts, ts, employees, exact_report_from_shifts(shifts, employees))
+    months = materialise(employee_month_quality(ts), "quality_counts")
+    return run_quality_counts(months, ts, employees, exact_report_from_totals(months, employees))
 
 
 def orphan_timesheets(ts: DataFrame, employees: DataFrame) -> DataFrame:

@@ -53,14 +53,13 @@ def branch_month_totals(by_salary: DataFrame) -> DataFrame:
         F.sum("total").alias("total"), F.sum("salary").alias("salary"))
 
 
-def exact_report_from_shifts(shifts: DataFrame, employees: DataFrame) -> DataFrame:
-    """The exact report from repaired shift rows carrying ``shift_s`` seconds.
+def exact_report_from_totals(totals: DataFrame, employees: DataFrame) -> DataFrame:
+    """The exact report from ``shift_s`` seconds per ``(employee_id, year, month)``.
 
     Rows with no roster match, or a roster row without branch or salary, are
     dropped. Hours are summed as integer seconds and divided once, so the
     result does not depend on summation order.
     """
-    totals = employee_month_totals(shifts, "shift_s", keep_null_employee=False)
     joined = attach_roster(totals, employees, "inner")
     joined = joined.where(F.col("branch_id").isNotNull() & F.col("salary").isNotNull())
     totals = branch_month_totals(hours_by_salary(joined, "shift_s", null_as_zero=True))
@@ -79,7 +78,7 @@ def monthly_cost_exact(timesheets: DataFrame, employees: DataFrame) -> DataFrame
     then ``salary / hours_diff`` with 0.0 for a month without hours.
     """
     shifts = exact_hours(kept_punches(timesheets))
-    return exact_report_from_shifts(shifts, employees)
+    return exact_report_from_totals(employee_month_totals(shifts, "shift_s", keep_null_employee=False), employees)
 
 
 def monthly_cost_current_roster(timesheets: DataFrame, employees: DataFrame) -> DataFrame:

@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftcost import schemas
-from shiftcost.operators.audits import shift_quality_counts
-from shiftcost.operators.costs import exact_report_from_shifts, monthly_cost_hourly
-from shiftcost.operators.dedup import kept_punches
-from shiftcost.operators.shifts import exact_hours
+from shiftcost.operators.audits import employee_month_quality, run_quality_counts
+from shiftcost.operators.costs import exact_report_from_totals, monthly_cost_hourly
 from shiftcost.session import materialise
 from shiftcost.sinks.tables import PARTITIONS, overwrite_table, read_folder, replace_clustered
 
@@ -35,14 +33,14 @@ def publish_exact_report(spark: SparkSession, timesheets: DataFrame, employees:
     """Compute the exact report, replace the table at ``target_path`` and log the run's counts.
 
     The table is partitioned by ``year``/``month`` and holds one row per
-    ``(year, month, branch_id)``. The repaired shifts are stored once and feed
-    both the report and the counts, so a retried task counts nothing twice.
+    ``(year, month, branch_id)``. Totals per employee and month are stored once and
+    feed both the report and the counts, so a retried task counts nothing twice.
     Returns the table as written.
     """
-    shifts = materialise(exact_hours(kept_punches(timesheets)), "exact_report")
-    overwrite_table(exact_report_from_shifts(shifts, employees), target_path, PARTITIONS)
+    months = materialise(employee_month_quality(timesheets), "exact_report")
+    overwrite_table(exact_report_from_totals(months, employees), target_path, PARTITIONS)
     written = read_folder(spark, target_path, schemas.REPORT)
-    append_run_log(spark, shift_quality_counts(shifts, timesheets, employees, written), run_log_path, params or {})
+    append_run_log(spark, run_quality_counts(months, timesheets, employees, written), run_log_path, params or {})
     return written
 
 

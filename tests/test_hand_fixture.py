@@ -133,3 +133,49 @@ def test_published_run_log_counts_match_quality_counts(spark, scratch):
     assert_same_rows(logged.select(*want.columns).collect(), want.collect())
     assert_same_rows(written.collect(), costs.monthly_cost_exact(ts, emp).collect())
     assert logged.first()["params"] == {"k": "v"}
+
+
+def test_duplicate_rows_come_with_their_group_size(spark):
+    rows = [(1, 7, D(2020, 1, 6), "09:00:00", None), (2, 7, D(2020, 1, 6), "10:00:00", None), (2, 7, D(2020, 1, 6), "10:00:00", None),
+            (3, 7, D(2020, 1, 7), "09:00:00", None), (4, None, D(2020, 1, 6), "x", None), (5, None, D(2020, 1, 6), "y", None),
+            (6, None, D(2020, 1, 7), "z", None), (7, 8, D(2020, 1, 6), "09:00:00", None)]
+    got = dedup.duplicate_rows(timesheets_df(spark, rows)).select("timesheet_id", "group_rows").collect()
+    assert_same_rows(got, [(1, 3), (2, 3), (2, 3), (4, 2), (5, 2)])
+
+
+def test_hours_by_salary_level(spark):
+    got = costs.exact_hours_by_salary(timesheets_df(spark), employees_df(spark)).collect()
+    assert_same_rows(got, [(2019, 12, 10, 6000, 8.0), (2020, 1, 10, 6000, 60.75), (2020, 1, 10, 9000, 0.0), (2020, 1, 20, 8000, 32.0),
+                           (2020, 1, 30, 5000, 0.0)])
+
+
+def test_punches_become_instants(spark):
+    T = dt.datetime
+    rows = [(1, 1, D(2020, 2, 29), "08:50:00", "17:20:01"), (2, 2, D(2019, 12, 31), "22:00:00", "06:00:00"), (3, 3, D(2020, 1, 6), "12:30:00", None),
+            (4, 4, D(2020, 1, 6), None, "09:00:00"), (5, 5, D(2020, 1, 6), None, None), (6, 6, D(2020, 1, 6), "junk", "09:00:00")]
+    got = shifts.punch_timestamps(timesheets_df(spark, rows)).select("timesheet_id", "checkin_at", "checkout_at")
+    assert got.schema["checkin_at"].dataType.typeName() == "timestamp_ntz"
+    assert_same_rows(got.collect(), [
+        (1, T(2020, 2, 29, 8, 50), T(2020, 2, 29, 17, 20, 1)), (2, T(2019, 12, 31, 22), T(2020, 1, 1, 6)),
+        (3, T(2020, 1, 6, 12, 30), T(2020, 1, 7, 8)), (4, T(2020, 1, 6), T(2020, 1, 6, 9)), (5, None, None), (6, None, T(2020, 1, 6, 9))])
+
+
+def test_a_named_table_is_read_with_all_its_rows(spark, scratch):
+    from shiftcost.sources.tables import register_table, table_scan
+    timesheets_df(spark).write.parquet(f"{scratch}/t")
+    register_table(spark, "hand_made_timesheets", f"{scratch}/t")
+    try:
+        assert_same_rows(table_scan(spark, "hand_made_timesheets").collect(), timesheets_df(spark).collect())
+    finally:
+        spark.sql("DROP TABLE hand_made_timesheets")
+    with pytest.raises(Exception):
+        table_scan(spark, "no_such_table").collect()
+
+
+def test_later_fill_rules_override_earlier_ones(spark):
+    from shiftcost.functions.rules import fill_by_rules
+    x = F.col("x")
+    filled = fill_by_rules(x, [[(x > 10, F.lit(1)), (x > 5, F.lit(2))], [(x > 20, F.lit(3)), (x == 1, F.lit(None))]])
+    got = spark.createDataFrame([(30,), (15,), (7,), (2,), (1,), (None,)], "x int").select("x", filled).collect()
+    # Conditions see the original value; a rule without a match leaves what the set before it gave.
+    assert {r[0]: r[1] for r in got} == {30: 3, 15: 1, 7: 2, 2: 2, 1: None, None: None}
