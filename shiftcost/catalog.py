@@ -20,13 +20,13 @@ from shiftcost import session
 from shiftcost.operators import (
     allocation, analytics, audits, costs, dedup, employees as roster, models, reports, shifts, working_time,
 )
-from shiftcost.plans import csv_load, loads, named_tables, publish
+from shiftcost.plans import csv_load, headcounts, loads, named_tables, publish
 from shiftcost.sinks import tables as sinks
 from shiftcost.sources import exports
 from shiftcost.sources.csv_files import csv_scan as read_csv, write_csv
 from shiftcost import schemas
 from shiftcost.sources.tables import read_table, register_table, table_scan as read_catalog_table
-from shiftcost.streaming import jobs as streams
+from shiftcost.streaming import jobs as streams, sessions
 from shiftcost.streaming.sources import export_line_stream, timesheet_stream
 
 # Run date used when a daily job is started without one.
@@ -35,6 +35,10 @@ DEFAULT_AS_OF = dt.datetime(2024, 10, 20, 9, 30)
 DEFAULT_BACKFILL = (dt.date(2024, 10, 18), dt.date(2024, 10, 21))
 # First day of the shifts on which learned fills are tested.
 DEFAULT_SPLIT_DAY = dt.date(2024, 7, 1)
+# Periods of the default headcount estimates, both days included.
+DEFAULT_PERIODS = [(dt.date(2023, 1, 1), dt.date(2024, 12, 31)), (dt.date(2024, 1, 1), dt.date(2024, 3, 31)),
+                   (dt.date(2024, 2, 10), dt.date(2024, 2, 23))]
+SESSION_GAP_MINUTES = 30
 
 
 def _ts(spark, d):
@@ -271,6 +275,13 @@ def approx_distinct_employees(spark, sf_dir):
     return analytics.approx_distinct_employees(_ts(spark, sf_dir), _emp(spark, sf_dir))
 
 
+def distinct_employees_any_period(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimated headcounts of three periods, from summaries stored per branch and day."""
+    path = session.new_run_dir(spark, "distinct_employees_any_period") + "/summaries"
+    headcounts.add_summaries(_ts(spark, sf_dir), _emp(spark, sf_dir), path)
+    return headcounts.employees_in_periods(spark, path, DEFAULT_PERIODS)
+
+
 def approx_shift_length_quantiles(spark, sf_dir):
     return analytics.approx_shift_length_quantiles(_ts(spark, sf_dir), _emp(spark, sf_dir))
 
@@ -404,6 +415,12 @@ def csv_export_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return csv_load.merge_latest_records(spark, exports.parse_export_lines(_lines(spark, sf_dir)), path)
 
 
+def export_record_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every version of every exported record with the dates it was valid, from a stored history."""
+    path = session.new_run_dir(spark, "export_record_history") + "/history"
+    return csv_load.extend_record_history(spark, exports.parse_export_lines(_lines(spark, sf_dir)), path)
+
+
 def daily_csv_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     run = session.new_run_dir(spark, "daily_csv_load")
     main = f"{run}/main"
@@ -448,3 +465,14 @@ def streaming_daily_punch_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
                                    f"{run}/checkpoint", lag_days=3)
     streams.publish_open_dates(spark, f"{run}/out")
     return streams.read_daily_counts(spark, f"{run}/out")
+
+
+def upload_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The bursts in which each branch's records arrived; the end of the input closes the last ones."""
+    run = session.new_run_dir(spark, "upload_sessions")
+    latest = _ts(spark, sf_dir).agg({"recorded_at": "max"}).first()[0]
+    if latest is not None:  # all files are read in one batch, so the clock cannot overtake them
+        sessions.advance_clock(spark, f"{run}/clock", sessions.end_of_input(latest, SESSION_GAP_MINUTES))
+    sessions.run_upload_sessions(spark, timesheet_stream(spark, _ts_files(sf_dir)), f"{run}/clock", _emp(spark, sf_dir),
+                                 f"{run}/sessions", f"{run}/checkpoint", SESSION_GAP_MINUTES)
+    return sessions.read_sessions(spark, f"{run}/sessions")

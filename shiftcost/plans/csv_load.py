@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,7 @@ from shiftcost.schemas import EMPLOYEES, EXPORT_RECORD, TIMESHEETS
 from shiftcost.sources.csv_files import csv_scan
 from shiftcost.sources.exports import (
     PARSED_COLUMNS, QUARANTINE_COLUMNS, classify_lines, export_records_as_timesheets, latest_export_records,
+    latest_per_export, record_versions,
 )
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -84,7 +87,23 @@ IDS_PER_PARTITION = 10_000_000
 
 def merge_latest_records(spark: SparkSession, parsed: DataFrame, records_path: str,
                          ids_per_partition: int = IDS_PER_PARTITION) -> DataFrame:
-    """Upsert parsed export records into a records table, keeping each id's latest export.
+    """Upsert parsed export records into a records table, keeping each id's latest export."""
+    return merge_records(spark, parsed, records_path, latest_export_records, ids_per_partition)
+
+
+def extend_record_history(spark: SparkSession, parsed: DataFrame, history_path: str,
+                          ids_per_partition: int = IDS_PER_PARTITION) -> DataFrame:
+    """Add parsed export records to a stored history and return every record's versions.
+
+    The history keeps one row per record and export date, so a file that arrives late
+    takes its place between exports that are already stored, and one applied twice changes nothing.
+    """
+    return record_versions(merge_records(spark, parsed, history_path, latest_per_export, ids_per_partition))
+
+
+def merge_records(spark: SparkSession, parsed: DataFrame, records_path: str, keep: Callable[[DataFrame], DataFrame],
+                  ids_per_partition: int = IDS_PER_PARTITION) -> DataFrame:
+    """Merge parsed export records into a records table, of which ``keep`` selects the rows that stay.
 
     The records table is partitioned by id range (``timesheet_id //
     ids_per_partition``). Record ids rise with arrival, so a day's exports
@@ -103,7 +122,7 @@ def merge_latest_records(spark: SparkSession, parsed: DataFrame, records_path: s
     existing = read_folder(spark, records_path, RECORDS_SCHEMA)
     touched = new.select("id_bucket").distinct()
     current = existing.join(touched, "id_bucket", "left_semi")
-    merged = latest_export_records(current.select(*cols).unionByName(new.select(*cols)))
+    merged = keep(current.select(*cols).unionByName(new.select(*cols)))
     merged = merged.withColumn("id_bucket", id_range)
     # One shuffle by range so each partition folder gets one file per task, not one per input task.
     (merged.select(*cols).repartition("id_bucket")

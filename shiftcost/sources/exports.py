@@ -8,7 +8,7 @@ dropped silently. Nothing is inferred: the record schema is declared.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HEADER = "timesheet_id,employee_id,date,checkin,checkout"
@@ -89,6 +89,28 @@ def latest_export_records(parsed: DataFrame) -> DataFrame:
     return best.select(*[F.col("r")[c].alias(c) for c in cols])
 
 
+def latest_per_export(parsed: DataFrame) -> DataFrame:
+    """Per ``timesheet_id`` and export date, the row with the greatest line number, then file name."""
+    cols = ["timesheet_id", "employee_id", "date", "checkin", "checkout", "export_date", "file_name", "line_no"]
+    best = parsed.groupBy("timesheet_id", "export_date").agg(F.max_by(F.struct(*cols), F.struct("line_no", "file_name")).alias("r"))
+    return best.select("r.*")
+
+
+def record_versions(exports: DataFrame) -> DataFrame:
+    """The versions of every record, given one row per record and export date.
+
+    A version begins with the first export of its content and is valid until the next
+    version begins; the last one's ``valid_to`` is null. Content that comes back after a
+    change is a new version, and an export without the record ends nothing.
+    """
+    content = F.struct("employee_id", "date", "checkin", "checkout")
+    exported = Window.partitionBy("timesheet_id").orderBy("export_date")
+    begins = F.lag("export_date").over(exported).isNull() | ~F.lag(content).over(exported).eqNullSafe(content)
+    return (exports.withColumn("_begins", begins).where("_begins")
+            .select("timesheet_id", F.col("export_date").alias("valid_from"), F.lead("export_date").over(exported).alias("valid_to"),
+                    "employee_id", "date", "checkin", "checkout"))
+
+
 def export_records_as_timesheets(parsed: DataFrame) -> DataFrame:
     """Parsed export records shaped like the ``timesheets`` table (extra columns null)."""
     return parsed.select(

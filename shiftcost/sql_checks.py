@@ -509,6 +509,15 @@ r AS (SELECT *, row_number() OVER (PARTITION BY timesheet_id
                                    ORDER BY export_date DESC, line_no DESC, file_name DESC) AS rn FROM parsed)
 SELECT timesheet_id, employee_id, date, checkin, checkout, export_date, file_name, line_no FROM r WHERE rn = 1"""
 
+EXPORT_RECORD_HISTORY_SQL = f"""WITH {EXPORT_LINES_CTE},
+d AS (SELECT *, row_number() OVER (PARTITION BY timesheet_id, export_date ORDER BY line_no DESC, file_name DESC) AS rn FROM parsed),
+v AS (SELECT *, row(employee_id, date, checkin, checkout) AS content, lag(export_date) OVER w AS before,
+             lag(row(employee_id, date, checkin, checkout)) OVER w AS content_before
+      FROM d WHERE rn = 1 WINDOW w AS (PARTITION BY timesheet_id ORDER BY export_date))
+SELECT timesheet_id, export_date AS valid_from, lead(export_date) OVER (PARTITION BY timesheet_id ORDER BY export_date) AS valid_to,
+       employee_id, date, checkin, checkout
+FROM v WHERE before IS NULL OR content IS DISTINCT FROM content_before"""
+
 DAILY_CSV_LOAD_SQL = f"""WITH {EXPORT_LINES_CTE},
 day_rows AS (
   SELECT timesheet_id, employee_id, date, checkin, checkout, CAST(NULL AS TIMESTAMP) AS recorded_at,
@@ -613,6 +622,14 @@ SELECT date, source, count(*) FILTER (WHERE NOT late) AS records,
        count(*) FILTER (WHERE late) AS late_dropped
 FROM t GROUP BY date, source HAVING count(*) FILTER (WHERE NOT late) > 0"""
 
+UPLOAD_SESSIONS_SQL = f"""WITH {LATEST_EMPLOYEES_CTE},
+u AS (SELECT DISTINCT l.branch_id, t.timesheet_id, t.recorded_at AS came
+      FROM timesheets t LEFT JOIN latest_employees l ON t.employee_id = l.employe_id),
+p AS (SELECT *, lag(came) OVER (PARTITION BY branch_id ORDER BY came, timesheet_id) AS before FROM u),
+s AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR came - before > INTERVAL 30 MINUTE)
+                  OVER (PARTITION BY branch_id ORDER BY came, timesheet_id ROWS UNBOUNDED PRECEDING) AS n FROM p)
+SELECT branch_id, min(came) AS session_start, max(came) AS session_end, count(*) AS records FROM s GROUP BY branch_id, n"""
+
 # Result-stating SQL per job name.
 ORACLE_SQL = {
     name[:-4].lower(): value for name, value in sorted(globals().items())

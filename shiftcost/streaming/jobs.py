@@ -19,7 +19,8 @@ from shiftcost.plans.loads import keyed_replace, read_main
 from shiftcost.sinks import fs
 from shiftcost.sources.exports import PARSED_COLUMNS, QUARANTINE_COLUMNS, classify_lines
 
-def _run(writer, checkpoint: str):
+def run_available(writer, checkpoint: str):
+    """Start a streaming writer, process what is available and return when it stops."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     return q
@@ -77,7 +78,7 @@ def run_redelivery_dedup(spark: SparkSession, stream: DataFrame, out_path: str,
         (unique.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("id_range", "batch_id").parquet(out_path))
 
-    return _run(stream.writeStream.foreachBatch(handle), checkpoint)
+    return run_available(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
 def read_landed(spark: SparkSession, out_path: str) -> DataFrame:
@@ -108,7 +109,7 @@ def run_csv_ingest(spark: SparkSession, lines: DataFrame, parsed_path: str, quar
                      quarantine_path, batch_id)
         classified.unpersist()
 
-    return _run(lines.writeStream.foreachBatch(handle), checkpoint)
+    return run_available(lines.writeStream.foreachBatch(handle), checkpoint)
 
 
 def read_parsed(spark: SparkSession, parsed_path: str) -> DataFrame:
@@ -155,7 +156,7 @@ def run_monthly_cost(spark: SparkSession, stream: DataFrame, employees: DataFram
             *[f.name for f in schemas.TIMESHEETS.fields])
         keyed_replace(spark, monthly_cost_exact(in_months, employees), report_path)
 
-    return _run(stream.writeStream.foreachBatch(handle), checkpoint)
+    return run_available(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,7 +244,7 @@ def run_daily_punch_counts(spark: SparkSession, stream: DataFrame, folder: str,
         newly_closed = _closes(lag_days) > F.lit(w0) if w0 is not None else F.lit(True)
         _publish_counts(spark, folder, known.where(closed & (touched | newly_closed)), closed)
 
-    return _run(stream.writeStream.foreachBatch(handle), checkpoint)
+    return run_available(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
 def publish_open_dates(spark: SparkSession, folder: str) -> None:
