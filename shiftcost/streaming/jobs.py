@@ -8,13 +8,18 @@ function reads the job's current output.
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiftcost import schemas
 from shiftcost.functions.clock import is_blank
-from shiftcost.operators.costs import monthly_cost_exact
+from shiftcost.operators.costs import employee_month_totals, exact_report_from_totals
+from shiftcost.operators.dedup import PUNCH_COLUMNS, kept_punches
+from shiftcost.operators.shifts import exact_hours, with_year_month
 from shiftcost.plans.loads import keyed_replace, read_main
 from shiftcost.sinks import fs
 from shiftcost.sources.exports import PARSED_COLUMNS, QUARANTINE_COLUMNS, classify_lines
@@ -127,34 +132,59 @@ def on_time(lag_days: int):
     return F.col("recorded_at") < F.date_add("date", lag_days).cast("timestamp_ntz")
 
 
-ACCEPTED_SCHEMA = T.StructType(list(schemas.TIMESHEETS.fields) + [
-    T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType())])
+DAYS_PER_WEEK = 7
+PUNCH_SCHEMA = T.StructType([schemas.TIMESHEETS[name] for name in PUNCH_COLUMNS])
+DAY_SCHEMA = T.StructType([
+    T.StructField("employee_id", T.LongType()), T.StructField("date", T.DateType()), T.StructField("shift_s", T.LongType())])
+
+
+def week_of(date: dt.date) -> int:
+    """Number of the seven-day block that a work date falls in, counted from 1970-01-01."""
+    return (date - dt.date(1970, 1, 1)).days // DAYS_PER_WEEK
+
+
+def _with_week(df: DataFrame) -> DataFrame:
+    return df.withColumn("week", F.floor(F.unix_date("date") / DAYS_PER_WEEK).cast("int"))
+
+
+def _read_weeks(spark: SparkSession, path: str, weeks: set[int], schema: T.StructType) -> DataFrame:
+    """The stored rows of some weeks; the folders of all others are not read or listed further."""
+    folders = [f"{path}/{name}" for name in fs.names(spark, path) if name.removeprefix("week=") in set(map(str, weeks))]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.fieldNames())
 
 
 def run_monthly_cost(spark: SparkSession, stream: DataFrame, employees: DataFrame, folder: str,
                      checkpoint: str, lag_days: int = 3):
     """Keep the exact report in ``folder/report`` current while records stream in.
 
-    Each micro-batch stores its on-time rows (by batch id and work month) and
-    its late rows, then recomputes the months it touched from all on-time
-    rows of those months and replaces their keys in the report. A replayed
-    batch rewrites the same folders and the same keys, so a restart never
-    double counts.
+    Each micro-batch stores the punches of its on-time rows by week and its late
+    rows. For the weeks it touched, each employee's seconds per day are computed anew from
+    the punches stored for them and replace those of the same weeks. Months are then summed
+    from the seconds. On-time rows are a few days old at most, so the work of a batch grows neither
+    with the month nor with the history. A replayed batch rewrites the same folders and the
+    same keys, so a restart never double counts.
     """
-    accepted_path, late_path, report_path = f"{folder}/accepted", f"{folder}/late", f"{folder}/report"
+    punches_path, days_path, late_path, report_path = (f"{folder}/{name}" for name in ("punches", "days", "late", "report"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("_on_time", on_time(lag_days)).persist()
-        accepted = rows.where(F.col("_on_time")).drop("_on_time").withColumns(
-            {"year": F.year("date").cast("int"), "month": F.month("date").cast("int")})
-        _write_batch(accepted, accepted_path, batch_id, ("year", "month"))
+        accepted = rows.where(F.col("_on_time")).select(*PUNCH_COLUMNS)
+        dates = [r.date for r in accepted.select("date").distinct().collect()]  # as many as the calendar has, at most
+        _write_batch(_with_week(accepted).repartition("week"), punches_path, batch_id, ("week",))
         _write_batch(rows.where(~F.col("_on_time")).drop("_on_time"), late_path, batch_id)
-        touched = accepted.select("year", "month").distinct()
         rows.unpersist()
-        all_accepted = _stored(spark, accepted_path, ACCEPTED_SCHEMA)
-        in_months = all_accepted.join(touched, ["year", "month"], "left_semi").select(
-            *[f.name for f in schemas.TIMESHEETS.fields])
-        keyed_replace(spark, monthly_cost_exact(in_months, employees), report_path)
+        punches = _read_weeks(spark, punches_path, set(map(week_of, dates)), PUNCH_SCHEMA)
+        days = (exact_hours(kept_punches(punches)).where(F.col("employee_id").isNotNull())
+                .groupBy("employee_id", "date").agg(F.sum("shift_s").alias("shift_s")))
+        (_with_week(days).repartition("week").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("week").parquet(days_path))
+        months = sorted({date.replace(day=1) for date in dates})
+        weeks = {week_of(first + dt.timedelta(days=n)) for first in months for n in range(calendar.monthrange(first.year, first.month)[1])}
+        touched = _read_weeks(spark, days_path, weeks, DAY_SCHEMA).where(F.trunc("date", "month").isin(months))
+        totals = employee_month_totals(with_year_month(touched), "shift_s", keep_null_employee=False)
+        keyed_replace(spark, exact_report_from_totals(totals, employees), report_path)
 
     return run_available(stream.writeStream.foreachBatch(handle), checkpoint)
 

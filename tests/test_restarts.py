@@ -68,6 +68,23 @@ def test_live_report_starts_with_a_batch_of_late_rows(spark, scratch):
     assert_same_rows(jobs.read_report(spark, out).collect(), [(2024, 1, 10, 9.0, 6000, 6000 / 9)])
 
 
+def test_live_report_leaves_other_weeks_alone(spark, scratch):
+    landing, out, cp = f"{scratch}/in", f"{scratch}/out", f"{scratch}/cp"
+    run = lambda: jobs.run_monthly_cost(spark, timesheet_stream(spark, landing, 1), employees_df(spark), out, cp)
+    files = lambda: {f"{folder}/{name}" for folder, _, names in os.walk(f"{out}/days") for name in names if name.startswith("part-")}
+    land(spark, landing, "a", [punch(1, 2, T(2024, 1, 2)), punch(2, 31, T(2024, 1, 31))], schemas.TIMESHEETS)
+    run()
+    before = files()
+    land(spark, landing, "b", [punch(3, 30, T(2024, 1, 31), checkout="10:00:00"), punch(4, 31, T(2024, 1, 31))], schemas.TIMESHEETS)
+    run()
+    assert len(before) == 2 and len(before & files()) == 1
+    want = [(2024, 1, 10, 20.0, 6000, 300.0)]  # the repeated punch of the 31st is removed
+    assert_same_rows(jobs.read_report(spark, out).collect(), want)
+    replay_last_batch(cp)
+    run()
+    assert_same_rows(jobs.read_report(spark, out).collect(), want)
+
+
 def test_landing_and_ingest_into_empty_folders(spark, scratch):
     landing, out = f"{scratch}/in", f"{scratch}/out"
     land(spark, landing, "a", [punch(1, 1, T(2024, 1, 1)), punch(1, 1, T(2024, 1, 1))], schemas.TIMESHEETS)
