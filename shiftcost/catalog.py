@@ -39,6 +39,8 @@ DEFAULT_SPLIT_DAY = dt.date(2024, 7, 1)
 DEFAULT_PERIODS = [(dt.date(2023, 1, 1), dt.date(2024, 12, 31)), (dt.date(2024, 1, 1), dt.date(2024, 3, 31)),
                    (dt.date(2024, 2, 10), dt.date(2024, 2, 23))]
 SESSION_GAP_MINUTES = 30
+# Time of the load before, for a main table that has no record of one.
+DEFAULT_LAST_LOAD = dt.datetime(2024, 11, 1)
 
 
 def _ts(spark, d):
@@ -348,6 +350,12 @@ def incremental_load_months(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loads.incremental_load_months(spark, _ts(spark, sf_dir), _emp(spark, sf_dir), main, DEFAULT_AS_OF)
 
 
+def load_since_last_update(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main table after all keys were recomputed that rows since November 2024 may change."""
+    main = _main_copy(spark, sf_dir, "load_since_last_update")
+    return loads.load_since_last_update(spark, _ts(spark, sf_dir), _emp(spark, sf_dir), main, DEFAULT_LAST_LOAD)
+
+
 def staged_load_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A daily load stopped after staging its merged months, then finished by recovery."""
     main = _main_copy(spark, sf_dir, "staged_load_recovery")
@@ -421,6 +429,12 @@ def export_record_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return csv_load.extend_record_history(spark, exports.parse_export_lines(_lines(spark, sf_dir)), path)
 
 
+def all_sites_monthly_cost(spark: SparkSession, sf_dir: str) -> DataFrame:
+    run = session.new_run_dir(spark, "all_sites_monthly_cost")
+    return csv_load.all_sites_monthly_cost(spark, _ts(spark, sf_dir), _lines(spark, sf_dir), _emp(spark, sf_dir),
+                                           f"{run}/report", f"{run}/quarantine")
+
+
 def daily_csv_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     run = session.new_run_dir(spark, "daily_csv_load")
     main = f"{run}/main"

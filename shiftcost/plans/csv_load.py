@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shiftcost.operators.audits import as_datetime, recent_rows
-from shiftcost.operators.costs import monthly_cost_exact
+from shiftcost.operators.costs import MONTH_KEY, attach_roster, exact_report_from_totals, monthly_cost_exact
+from shiftcost.operators.dedup import PUNCH_COLUMNS, kept_punches
+from shiftcost.operators.shifts import exact_hours
 from shiftcost.plans.loads import keyed_replace, read_main
 from shiftcost.plans.named_tables import replace_by_key_in_table
+from shiftcost.session import materialise
 from shiftcost.sinks import fs
-from shiftcost.sinks.tables import read_folder
+from shiftcost.sinks.tables import overwrite_table, read_folder
 from shiftcost.schemas import EMPLOYEES, EXPORT_RECORD, TIMESHEETS
 from shiftcost.sources.csv_files import csv_scan
 from shiftcost.sources.exports import (
     PARSED_COLUMNS, QUARANTINE_COLUMNS, classify_lines, export_records_as_timesheets, latest_export_records,
-    latest_per_export, record_versions,
+    latest_per_export, parse_export_lines, quarantine_export_lines, record_versions,
 )
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -176,3 +179,27 @@ def load_csv_into_table(spark: SparkSession, timesheets_path: str, employees_pat
     """
     replace_by_key_in_table(spark, report_from_csv(spark, timesheets_path, employees_path, as_of), main, staging)
     return spark.table(main)
+
+
+def all_sites_monthly_cost(spark: SparkSession, timesheets: DataFrame, lines: DataFrame, employees: DataFrame, report_path: str,
+                           quarantine_path: str) -> DataFrame:
+    """The exact report over central timesheets and the latest records of remote sites, written as a table.
+
+    Records of both origins share duplicate groups. Where they share an id, both stay apart
+    and the central one comes first. ``remote_hours`` is the part of the hours that remote
+    records bring. Lines that cannot be parsed go to the quarantine table.
+    """
+    quarantine_export_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+    remote = latest_export_records(parse_export_lines(lines))
+    # Twice the id, plus one for remote records, keeps the order of ids and tells origins apart.
+    records = [df.select(*PUNCH_COLUMNS).withColumn("timesheet_id", 2 * F.col("timesheet_id") + is_remote)
+               for is_remote, df in enumerate((timesheets, remote))]
+    shifts = exact_hours(kept_punches(records[0].unionByName(records[1]))).where(F.col("employee_id").isNotNull())
+    months = materialise(shifts.groupBy("employee_id", "year", "month").agg(
+        F.sum("shift_s").alias("shift_s"),
+        F.sum(F.when(F.pmod("timesheet_id", F.lit(2)) == 1, F.col("shift_s"))).alias("remote_s")), "all_sites")
+    remote_hours = (attach_roster(months, employees, "inner").where("branch_id IS NOT NULL AND salary IS NOT NULL")
+                    .groupBy(*MONTH_KEY).agg((F.coalesce(F.sum("remote_s"), F.lit(0)) / F.lit(3600.0)).alias("remote_hours")))
+    report = exact_report_from_totals(months, employees).join(remote_hours, MONTH_KEY)
+    overwrite_table(report, report_path)
+    return spark.read.parquet(report_path).select(*report.columns)

@@ -22,11 +22,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shiftcost import schemas
 from shiftcost.operators.audits import as_datetime, recent_rows
 from shiftcost.operators.costs import monthly_cost_exact
 from shiftcost.operators.shifts import with_year_month
+from shiftcost.session import materialise
 from shiftcost.sinks import fs
 from shiftcost.sinks.tables import (
     PARTITIONS, delete_matching_keys, overwrite_partitions, overwrite_table, read_folder,
@@ -172,3 +174,46 @@ def backfill_daily_loads(spark: SparkSession, timesheets: DataFrame, employees:
             keyed_replace(spark, batch, main_path, stop_after, day)
         day += dt.timedelta(days=1)
     return read_main(spark, main_path)
+
+
+LOADED_SCHEMA = T.StructType([T.StructField("loaded_at", T.TimestampNTZType())])
+
+
+def _load_times(main_path: str) -> str:
+    return f"{main_path.rstrip('/')}._loads"
+
+
+def last_load_time(spark: SparkSession, main_path: str) -> dt.datetime | None:
+    """When the last successful load of what had arrived began; none if there was none."""
+    return read_folder(spark, _load_times(main_path), LOADED_SCHEMA).agg(F.max("loaded_at")).first()[0]
+
+
+def affected_keys(timesheets: DataFrame, employees: DataFrame, since: dt.datetime) -> DataFrame:
+    """Report keys that rows since ``since`` may change.
+
+    These are the months of new timesheets, and all months of employees with a new HR version, in every
+    branch that any HR row gives the employee.
+    """
+    months = with_year_month(timesheets).groupBy("employee_id", "year", "month").agg(F.max("recorded_at").alias("latest"))
+    homes = employees.groupBy("employe_id").agg(F.max("updated_at").alias("updated"), F.collect_set("branch_id").alias("branches"))
+    new = (F.col("latest") >= F.lit(since)) | (F.col("updated") >= F.lit(since))
+    return (months.join(homes, months["employee_id"] == homes["employe_id"]).where(new)
+            .select("year", "month", F.explode("branches").alias("branch_id")).distinct())
+
+
+def load_since_last_update(spark: SparkSession, timesheets: DataFrame, employees: DataFrame, main_path: str,
+                           since: dt.datetime | None = None, now: dt.datetime | None = None) -> DataFrame:
+    """Recompute and replace every report key that rows since the last load may change, however old their work dates.
+
+    ``since`` defaults to the time of the last successful load; without one, everything is
+    loaded. ``now``, the time at which the given tables were read, is recorded for the next run.
+    """
+    now = now or dt.datetime.now()
+    since = since or last_load_time(spark, main_path) or dt.datetime(1, 1, 1)
+    keys = materialise(affected_keys(timesheets, employees, since), "affected_keys")
+    # Duplicates share a work date, so the months in question can be computed alone.
+    in_months = with_year_month(timesheets).join(keys.select("year", "month").distinct(), ["year", "month"], "left_semi")
+    batch = monthly_cost_exact(in_months.drop("year", "month"), employees).join(keys, KEY, "left_semi")
+    keyed_replace(spark, batch, main_path)
+    spark.createDataFrame([(now,)], LOADED_SCHEMA).write.mode("append").parquet(_load_times(main_path))
+    return read_main(spark, main_path)

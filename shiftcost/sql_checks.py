@@ -526,6 +526,26 @@ day_rows AS (
 {exact_report_over("day_rows", "b_")}
 """ + _replaced("b_report_exact")
 
+LOAD_SINCE_LAST_UPDATE_SQL = f"""WITH {REPORT_EXACT_CTES},
+k AS (
+  SELECT DISTINCT year(t.date) AS year, month(t.date) AS month, e.branch_id
+  FROM timesheets t JOIN employees e ON t.employee_id = e.employe_id
+  WHERE e.branch_id IS NOT NULL AND (t.recorded_at >= TIMESTAMP '2024-11-01'
+    OR EXISTS (SELECT 1 FROM employees n WHERE n.employe_id = t.employee_id AND n.updated_at >= TIMESTAMP '2024-11-01'))),
+b AS (SELECT r.* FROM report_exact r JOIN k ON r.year = k.year AND r.month = k.month AND r.branch_id = k.branch_id)""" + _replaced("b")
+
+ALL_SITES_MONTHLY_COST_SQL = f"""WITH {EXPORT_LINES_CTE},
+ls AS (SELECT *, row_number() OVER (PARTITION BY timesheet_id ORDER BY export_date DESC, line_no DESC, file_name DESC) AS rn FROM parsed),
+sites AS (
+  SELECT timesheet_id * 10 AS timesheet_id, employee_id, date, checkin, checkout, recorded_at, 'central' AS source, note FROM timesheets
+  UNION ALL
+  SELECT timesheet_id * 10 + 1, employee_id, date, checkin, checkout, NULL, 'remote', NULL FROM ls WHERE rn = 1),
+{exact_report_over("sites", "a_")},
+rh AS (
+  SELECT s.yr, s.mo, e.branch_id, CAST(coalesce(sum(s.secs) FILTER (WHERE s.source = 'remote'), 0) AS DOUBLE) / 3600.0 AS remote_hours
+  FROM a_sx s JOIN employees e ON s.employee_id = e.employe_id WHERE e.salary IS NOT NULL GROUP BY s.yr, s.mo, e.branch_id)
+SELECT r.*, rh.remote_hours FROM a_report_exact r JOIN rh ON r.year = rh.yr AND r.month = rh.mo AND r.branch_id = rh.branch_id"""
+
 # Working time and true cost ------------------------------------------------------
 
 EMPLOYEE_BRANCH_COSTS_CTES = SHIFTS_EXACT_CTES + """,

@@ -137,3 +137,21 @@ def test_append_keeps_existing_files(spark, scratch):
     after = set(r.f for r in spark.read.parquet(path).select(F.input_file_name().alias("f")).collect())
     assert before < after
     assert sinks.read_folder(spark, path).count() == 2
+
+
+def test_loads_pick_up_whatever_arrived_since_the_last_one(spark, scratch):
+    # Made-up records: a late one for January, and a new HR version that moves employee 2.
+    T, main = dt.datetime, f"{scratch}/main"
+    row = lambda i, e, month, at: (i, e, dt.date(2024, month, 9), "08:00:00", "16:00:00", at, "kiosk", None)
+    version = lambda e, branch, salary, at: (e, branch, salary, "n", "clerk", dt.date(2020, 1, 1), at)
+    ts = spark.createDataFrame([row(1, 1, 1, T(2024, 1, 9)), row(2, 2, 2, T(2024, 2, 9)), row(3, 3, 3, T(2024, 3, 9)), row(4, 1, 1, T(2024, 5, 2))], schemas.TIMESHEETS)
+    emp = spark.createDataFrame([version(1, 10, 100, T(2023, 1, 1)), version(2, 10, 200, T(2023, 1, 1)), version(3, 10, 300, T(2023, 1, 1)),
+                                 version(2, 20, 250, T(2024, 5, 1))], schemas.EMPLOYEES)
+    first = T(2024, 5, 1)
+    load = lambda t, e, now: loads.load_since_last_update(spark, t, e, main, now=now)
+    load(ts.where(ts.recorded_at < first), emp.where(emp.updated_at < first), first)
+    assert loads.last_load_time(spark, main) == first
+    keys = {tuple(r) for r in loads.affected_keys(ts, emp, first).collect()}
+    assert keys == {(2024, 1, 10), (2024, 2, 10), (2024, 2, 20)}
+    for now in (T(2024, 5, 3), T(2024, 5, 4)):
+        assert_same_rows(load(ts, emp, now).collect(), costs.monthly_cost_exact(ts, emp).collect())

@@ -20,7 +20,8 @@ ODD = ["dedup_drop_one", "dedup_keep_first", "monthly_cost_exact", "monthly_cost
        "csv_export_parse", "csv_export_quarantine", "duplicate_group_summary", "redelivered_records",
        "employee_validation", "main_table_drift", "quality_counts", "open_shift_report",
        "payroll_cost_allocation", "cost_change_drivers", "month_close_restatement", "overlapping_shifts", "hourly_staffing",
-       "rolling_week_hours", "export_record_history", "upload_sessions"]
+       "rolling_week_hours", "export_record_history", "upload_sessions", "load_since_last_update",
+       "all_sites_monthly_cost"]
 
 
 @pytest.mark.parametrize("name", ODD)
