@@ -10,6 +10,7 @@ histograms of the statistics; labelled rows stay in Spark.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -134,26 +135,40 @@ def _grow(rows: DataFrame, thresholds: dict[str, list[float]], min_purity: float
     return chosen
 
 
-def _prune(rows: DataFrame, conditions: list[Condition]) -> tuple[Rule, int, int]:
-    """The leading part of the conditions that tells bad from good best on rows it was not grown on."""
+def _prune(rows: DataFrame, conditions: list[Condition], good_cost: float) -> tuple[Rule, int, int]:
+    """The leading part of the conditions that gains most on rows it was not grown on, with the bad and good rows it covers."""
     prefixes = [Rule(tuple(conditions[:n])) for n in range(1, len(conditions) + 1)]
     counted = rows.agg(*(F.coalesce(F.sum(F.when(rule.column(), value)), F.lit(0)).alias(f"{kind}{i}")
                          for i, rule in enumerate(prefixes)
                          for kind, value in (("bad", F.col("bad")), ("good", 1 - F.col("bad"))))).first()
-    score = lambda i: ((counted[f"bad{i}"] - counted[f"good{i}"]) / max(counted[f"bad{i}"] + counted[f"good{i}"], 1), -i)
-    best = max(range(len(prefixes)), key=score)
+    best = max(range(len(prefixes)), key=lambda i: (counted[f"bad{i}"] - good_cost * counted[f"good{i}"], -i))
     return prefixes[best], counted[f"bad{best}"], counted[f"good{best}"]
 
 
+def _beyond_chance(bad: int, good: int, share: float, log_odds: float = math.log(100)) -> bool:
+    """Whether rows drawn at random, of which ``share`` are bad, hold this many bad ones less than once in 100 times.
+
+    By the Chernoff bound, so it errs towards chance.
+    """
+    n = bad + good
+    if n == 0 or bad <= share * n:
+        return False
+    distance = sum(k * math.log(k / n / q) for k, q in ((bad, share), (good, 1 - share)) if k)
+    return distance >= log_odds
+
+
 def learn_rules(statistics: DataFrame, labels: DataFrame, min_purity: float = 0.98, bins: int = 24,
-                max_conditions: int = 4) -> list[Rule]:
+                max_conditions: int = 4, good_cost: float = 10, patience: int = 3) -> list[Rule]:
     """Learn ordered rules that cover low-quality texts from ``labels`` (doc_id, quality 0 or 1).
 
     Texts that fail the fixed limits are left out, as no rule decides on them.
-    A third of the labelled rows, by document id, only prunes. A rule is kept
-    while at least ``min_purity`` of what it covers there is of low quality;
-    the first that falls short ends the search. Without labelled rows, or
-    without any of low quality, the list is empty.
+    Conditions are added until ``min_purity`` of the covered rows are of low
+    quality. A third of the labelled rows, by document id, only prunes and
+    judges: a rule is kept if it covers more than ``good_cost`` low-quality rows
+    there for each good one, and more of them than chance explains. So a few
+    wrong labels cost no rule and make none. The rows of a rejected rule are
+    set aside as well, and ``patience`` rejected rules in a row end the search.
+    Without labelled rows, or without any of low quality, the list is empty.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg((1 - F.min("quality")).alias("bad"))
     rows = materialise(statistics.where("NOT base_failed").join(known, "doc_id")
@@ -161,15 +176,21 @@ def learn_rules(statistics: DataFrame, labels: DataFrame, min_purity: float = 0.
     thresholds = _thresholds(rows, bins)
     rows = materialise(rows.withColumn("cells", _cells(thresholds)), "quality_rules")
     rules: list[Rule] = []
-    while True:
+    rejected = 0
+    while rejected < patience:
         conditions = _grow(rows.where("NOT prunes"), thresholds, min_purity, max_conditions)
         if not conditions:
-            return rules
-        rule, bad, good = _prune(rows.where("prunes"), conditions)
-        if bad == 0 or bad < min_purity * (bad + good):
-            return rules
-        rules.append(rule)
+            break
+        judges = rows.where("prunes")
+        rule, bad, good = _prune(judges, conditions, good_cost)
+        share = judges.agg(F.avg("bad")).first()[0]
+        if bad > good_cost * good and _beyond_chance(bad, good, share):
+            rules.append(rule)
+            rejected = 0
+        else:
+            rejected += 1
         rows = rows.where(~rule.column())
+    return rules
 
 
 def apply_rules(statistics: DataFrame, rules: list[Rule]) -> DataFrame:

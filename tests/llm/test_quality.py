@@ -85,3 +85,18 @@ def test_model_without_labels_and_odd_rows(spark):
     assert [r.score for r in quality_model.score_documents(features, model).collect()] == [0.5] * 3
     kept = quality_model.keep_good_documents(docs, model)
     assert kept.columns == docs.columns and kept.count() == 3
+
+
+def test_wrong_labels_cost_no_rule(spark):
+    # Made-up texts: a fifth full of symbols, a fifth in capitals, and one label in 33 turned round.
+    kinds = {0: lambda i: noisy(50 + i % 20, i), 1: lambda i: prose(50 + i % 30, i).upper()}
+    texts = [kinds.get(i % 5, lambda i: prose(40 + i % 50, i))(i) for i in range(990)]
+    labels = spark.createDataFrame([(i, int((i % 5 > 1) != (i % 33 == 7)), 0) for i in range(990)], "doc_id long, quality int, toxic int")
+    statistics = quality_rules.text_statistics(documents(spark, [(i, t, "s") for i, t in enumerate(texts)]))
+    rows = quality_rules.apply_rules(statistics, quality_rules.learn_rules(statistics, labels)).collect()
+    assert [r.doc_id for r in rows if r.kept != (r.doc_id % 5 > 1)] == []
+
+
+def test_chance_is_no_rule():
+    assert quality_rules._beyond_chance(6, 0, 0.25) and quality_rules._beyond_chance(97, 3, 0.3)
+    assert not any(quality_rules._beyond_chance(*x) for x in ((0, 0, 0.5), (1, 0, 0.03), (3, 0, 0.3), (30, 70, 0.3), (9, 0, 1.0)))
