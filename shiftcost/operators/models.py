@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftcost.functions.clock import MISSING, VALID
@@ -166,17 +166,19 @@ def branch_cost_forecast(report: DataFrame, fade: float = 0.8) -> DataFrame:
 MAD_SCALE = 1.4826  # makes the median absolute deviation comparable to a standard deviation
 
 
-def _robust_norm(rows: DataFrame, key: str, prefix: str, accuracy: int) -> DataFrame:
-    """Median and median absolute deviation of hours per ``key``; both are stored, so hot keys can be split in joins."""
-    med = materialise(rows.where(F.col(key).isNotNull()).groupBy(key)
-                      .agg(F.percentile_approx("hours", 0.5, accuracy).alias(f"{prefix}_median")), "shift_norms")
-    dev = (rows.join(med, key)
-           .withColumn("_dev", F.abs(F.col("hours") - F.col(f"{prefix}_median")))
-           .groupBy(key).agg(F.percentile_approx("_dev", 0.5, accuracy).alias(f"{prefix}_mad")))
-    return materialise(med.join(dev, key), "shift_norms")
+def _robust_norm(lengths: DataFrame, key: str, prefix: str) -> DataFrame:
+    """Median and median absolute deviation of shift hours per ``key``, from counts of equal shift lengths.
+
+    A group has at most as many lengths as two days have seconds, however many shifts it has.
+    """
+    lengths = lengths.where(F.col(key).isNotNull()).groupBy(key, "shift_s").agg(F.sum("shifts").alias("shifts"))
+    median = lengths.groupBy(key).agg(F.expr("percentile(shift_s, 0.5, shifts)").alias("_median"))
+    return (lengths.join(median, key).withColumn("_off", F.abs(F.col("shift_s") - F.col("_median")))
+            .groupBy(key).agg((F.first("_median") / 3600).alias(f"{prefix}_median"),
+                              (F.expr("percentile(_off, 0.5, shifts)") / 3600).alias(f"{prefix}_mad")))
 
 
-def anomalous_shift_scoring(ts: DataFrame, employees: DataFrame, accuracy: int = 10000) -> DataFrame:
+def anomalous_shift_scoring(ts: DataFrame, employees: DataFrame) -> DataFrame:
     """Score each repaired shift by how far its hours sit from its employee's and branch's norm.
 
     Robust z-scores: distance from the median in units of the scaled median
@@ -184,21 +186,23 @@ def anomalous_shift_scoring(ts: DataFrame, employees: DataFrame, accuracy: int =
     schedules from dividing by zero). ``score`` is the larger of the two. A shift
     whose employee has no known branch is scored by the employee alone, and one
     without an employee id has no score.
+
+    Shifts are stored once and counted by employee and length; the norms come
+    from these counts and meet the shifts in one join, as a row per employee.
     """
-    roster = materialise(branch_of_employee(employees), "shift_norms")
-    shifts = exact_hours(kept_punches(ts)).where(F.col("shift_s").isNotNull())
-    rows = materialise(shifts.select("timesheet_id", "employee_id", "date", "hours"), "shift_norms")
-    rows = materialise(rows.join(roster, "employee_id", "left")
-                       .select("timesheet_id", "employee_id", "branch_id", "date", "hours"), "shift_norms")
-    emp = _robust_norm(rows, "employee_id", "employee", accuracy)
-    br = _robust_norm(rows, "branch_id", "branch", accuracy)
-    floor = 0.1
-    z_e = F.abs(F.col("hours") - F.col("employee_median")) / F.greatest(
-        F.col("employee_mad") * MAD_SCALE, F.lit(floor))
-    z_b = F.abs(F.col("hours") - F.col("branch_median")) / F.greatest(
-        F.col("branch_mad") * MAD_SCALE, F.lit(floor))
-    return (rows.join(emp, "employee_id", "left").join(br, "branch_id", "left")
-            .select("timesheet_id", "employee_id", "branch_id", "date", "hours",
-                    "employee_median", "branch_median", F.when(F.col("employee_median").isNotNull(), z_e).alias("employee_z"),
-                    F.when(F.col("branch_median").isNotNull(), z_b).alias("branch_z"))
+    shifts = materialise(exact_hours(kept_punches(ts)).where(F.col("shift_s").isNotNull())
+                         .select("timesheet_id", "employee_id", "date", "shift_s", "hours"), "shift_norms")
+    lengths = materialise(shifts.where(F.col("employee_id").isNotNull()).groupBy("employee_id", "shift_s")
+                          .agg(F.count(F.lit(1)).alias("shifts"))
+                          .join(branch_of_employee(employees), "employee_id", "left"), "shift_norms")
+    staff = lengths.select("employee_id", "branch_id").distinct()
+    norms = materialise(staff.join(_robust_norm(lengths, "employee_id", "employee"), "employee_id")
+                        .join(_robust_norm(lengths, "branch_id", "branch"), "branch_id", "left"), "shift_norms")
+
+    def distance(prefix: str) -> Column:
+        return F.abs(F.col("hours") - F.col(f"{prefix}_median")) / F.greatest(F.col(f"{prefix}_mad") * MAD_SCALE, F.lit(0.1))
+
+    return (shifts.join(norms, "employee_id", "left")
+            .select("timesheet_id", "employee_id", "branch_id", "date", "hours", "employee_median", "branch_median",
+                    distance("employee").alias("employee_z"), distance("branch").alias("branch_z"))
             .withColumn("score", F.greatest("employee_z", "branch_z")))
