@@ -1,6 +1,7 @@
 """Analytics checked against brute-force computations on small inputs."""
 
 import datetime as dt
+import itertools
 import math
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shiftcost import schemas
-from shiftcost.operators import analytics, audits, models
+from shiftcost.operators import analytics, audits, meetings, models
 from shiftcost.operators.components import connected_components
 from shiftcost.operators.employees import join_employees
 from shiftcost.operators.dedup import dedup_drop_one
@@ -91,6 +92,32 @@ def test_coincident_groups_match_brute_force(spark, small):
     assert sorted(tuple(r) for r in got) == sorted(want)
 
 
+def test_pairs_are_counted_in_blocks_and_never_joined(spark, monkeypatch):
+    # Made-up punches: 60 employees share few seconds, so most pairs meet, also twice on one day.
+    rng = np.random.default_rng(5)
+    rows = sorted({(int(e), D(2024, 1, int(d)), int(s)) for e, d, s in
+                   zip(rng.integers(-30, 30, 1500), rng.integers(1, 12, 1500), rng.integers(0, 12, 1500))})
+    punches = spark.createDataFrame(rows + rows[:50], "employee_id long, date date, second int")
+    monkeypatch.setattr(meetings, "PUNCHES_PER_SMALL_BLOCK", 200)
+    for min_days in (1, 3, 5):
+        links = meetings.often_together(punches, min_days)
+        days = {}
+        for (a, day, second), (b, other_day, other_second) in itertools.product(rows, rows):
+            if a < b and (day, second) == (other_day, other_second):
+                days.setdefault((a, b), set()).add(day)
+        want = sorted(pair for pair, shared in days.items() if len(shared) >= min_days)
+        assert sorted(tuple(r) for r in links.collect()) == want and want
+    plan = analytics.punch_links(timesheets_df(spark, [(1, 1, D(2024, 1, 1), "08:00:01", None)]), 3)
+    assert "Join" not in plan._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_slices_of_pairs_give_the_same_links():
+    moments = np.repeat(np.arange(4) * 86400, 20)
+    block = np.tile(np.arange(20), 4), moments
+    whole, slices = (meetings.common_days(block, block, 3, True, n) for n in (10_000, 7))
+    assert len(whole[0]) == 190 and all((a == b).all() for a, b in zip(whole, slices))
+
+
 def test_approx_distinct_within_five_percent(spark, small):
     ts, emp = small
     exact = {(r.year, r.month, r.branch_id): r.employees for r in audits.branch_month_headcount(ts, emp).collect()}
