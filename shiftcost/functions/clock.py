@@ -10,7 +10,7 @@ generation and never fails a task on bad input.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MISSING = "missing"
@@ -34,21 +34,27 @@ def is_blank(c: Column | str) -> Column:
 def clock_seconds(c: Column | str) -> Column:
     """Seconds since midnight of a valid punch; null for missing or unreadable.
 
-    The pattern is matched once; the matched text is then split on ``:``,
-    which is cheaper than extracting each group with its own match.
+    The matched text is split on ``:``, which is cheaper than extracting each
+    group with its own match. Text that does not match is split into an empty part, which
+    no number can be read from; without a condition around it, the match is evaluated once.
     """
-    matched = F.regexp_extract(F.trim(_col(c)), CLOCK_PATTERN, 0)
-    parts = F.split(matched, ":")
-    seconds = (F.get(parts, 0).cast("bigint") * 3600 + F.get(parts, 1).cast("bigint") * 60
-               + F.get(parts, 2).cast("bigint"))
-    return F.when(matched != F.lit(""), seconds)
+    parts = F.split(F.regexp_extract(F.trim(_col(c)), CLOCK_PATTERN, 0), ":")
+    hours, minutes, seconds = (F.get(parts, i).try_cast("bigint") for i in range(3))
+    return hours * 3600 + minutes * 60 + seconds
 
 
-def clock_state(c: Column | str) -> Column:
-    """'missing', 'valid' or 'unreadable' for a punch text column."""
+def with_read_seconds(df: DataFrame) -> DataFrame:
+    """Add ``checkin_read_s`` and ``checkout_read_s``, the seconds of valid punches, unless ``df`` has them."""
+    return df.withColumns({f"{punch}_read_s": clock_seconds(punch) for punch in ("checkin", "checkout")
+                           if f"{punch}_read_s" not in df.columns})
+
+
+def clock_state(c: Column | str, seconds: Column | None = None) -> Column:
+    """'missing', 'valid' or 'unreadable' for a punch text column, from its ``clock_seconds`` if they are at hand."""
     c = _col(c)
-    return (F.when(is_blank(c), F.lit(MISSING))
-            .when(clock_seconds(c).isNotNull(), F.lit(VALID))
+    seconds = clock_seconds(c) if seconds is None else seconds
+    return (F.when(seconds.isNotNull(), F.lit(VALID))
+            .when(is_blank(c), F.lit(MISSING))
             .otherwise(F.lit(UNREADABLE)))
 
 

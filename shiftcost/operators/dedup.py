@@ -1,9 +1,7 @@
 """Duplicate punch records: finding them and the two removal rules.
 
 Groups are ``(employee_id, date)``. One agency badge can carry a large share of
-all rows, so group-level facts are computed with aggregations (partial
-aggregation before the shuffle) on a few narrow columns, and full rows are
-only shuffled on near-unique keys.
+all rows, so no step needs more than one badge's day in one task.
 """
 
 from __future__ import annotations
@@ -11,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftcost.functions.clock import is_blank
+from shiftcost.functions.clock import is_blank, with_read_seconds
 
 GROUP = ["employee_id", "date"]
 
@@ -33,43 +31,35 @@ def duplicate_rows(ts: DataFrame) -> DataFrame:
     return ts.join(sizes, cond, "inner").select(*ts.columns, "group_rows")
 
 
-def drop_one_victims(ts: DataFrame) -> DataFrame:
-    """The record id that the drop-one rule removes from each duplicate group.
+def _with_victim(ts: DataFrame) -> DataFrame:
+    """``ts`` with ``_victim``: true for the one row that the drop-one rule removes from a duplicate group.
 
     For a group of two or more rows ordered by ``timesheet_id``: the first row
     with a missing checkout, else the first row whose raw checkin and checkout
     text repeat an earlier row's (null equal to null), else none. Rows with a
-    null employee id are never removed. Returns ``(employee_id, date,
-    timesheet_id)``, at most one per group.
-
-    One narrow aggregation collapses the rows to ``(id, punch pair,
-    multiplicity)``; group sizes, first open ids and first repeats are all
-    derived from it with aggregations and one equi-join, so the raw rows are
-    scanned once, combined on the map side, and no step needs a whole group
-    in one task.
+    null employee id are never removed.
+
+    The rows are shuffled and sorted once, by group and punch pair: both windows
+    read them in that order. A group is one badge's day, and what exceeds memory is spilled.
     """
-    keyed = ts.where(F.col("employee_id").isNotNull()).select(
-        "employee_id", "date", "timesheet_id", "checkin", "checkout")
-    per_id = keyed.groupBy(*GROUP, "checkin", "checkout", "timesheet_id").agg(
-        F.count(F.lit(1)).alias("k"))
-    pair = [*GROUP, "checkin", "checkout"]
-    # First id of each punch pair: a partial aggregation, then a join that adaptive
-    # execution can split if one pair is very common (a window could not be split).
-    firsts = per_id.groupBy(*pair).agg(F.min("timesheet_id").alias("first_id")).select(
-        *[F.col(c).alias(f"_p_{c}") for c in pair], "first_id")
-    on = None
-    for c in pair:
-        term = per_id[c].eqNullSafe(firsts[f"_p_{c}"])
-        on = term if on is None else on & term
-    with_first = per_id.join(firsts, on, "inner").select(*per_id.columns, "first_id")
-    repeat = (F.col("k") > 1) | (F.col("timesheet_id") > F.col("first_id"))
-    return (with_first.groupBy(*GROUP)
-            .agg(F.sum("k").alias("n"),
-                 F.min(F.when(is_blank("checkout"), F.col("timesheet_id"))).alias("open_id"),
-                 F.min(F.when(repeat, F.col("timesheet_id"))).alias("repeat_id"))
-            .where(F.col("n") > 1)
-            .select(*GROUP, F.coalesce("open_id", "repeat_id").alias("timesheet_id"))
-            .where(F.col("timesheet_id").isNotNull()))
+    in_pair = Window.partitionBy(*GROUP, "checkin", "checkout").orderBy("timesheet_id")
+    group = Window.partitionBy(*GROUP)
+    rows = ts.repartition(*GROUP).withColumn("_nth", F.row_number().over(in_pair))
+    rows = rows.withColumns({
+        "_rows": F.count(F.lit(1)).over(group),
+        "_open_id": F.min(F.when(is_blank("checkout"), F.col("timesheet_id"))).over(group),
+        "_repeat_id": F.min(F.when(F.col("_nth") > 1, F.col("timesheet_id"))).over(group)})
+    # The first open row is also the first of its pair, and the first repeat the second of its pair,
+    # so of several copies of an id exactly one is the victim.
+    victim = F.when(F.col("_open_id").isNotNull(), (F.col("timesheet_id") == F.col("_open_id")) & (F.col("_nth") == 1)
+                    ).otherwise((F.col("timesheet_id") == F.col("_repeat_id")) & (F.col("_nth") == 2))
+    return rows.select(*ts.columns, F.coalesce(F.col("employee_id").isNotNull() & (F.col("_rows") > 1) & victim,
+                                               F.lit(False)).alias("_victim"))
+
+
+def drop_one_victims(ts: DataFrame) -> DataFrame:
+    """``(employee_id, date, timesheet_id)`` of each row that the drop-one rule removes, at most one per group."""
+    return _with_victim(ts.select("timesheet_id", *GROUP, "checkin", "checkout")).where("_victim").select(*GROUP, "timesheet_id")
 
 
 def dedup_drop_one(ts: DataFrame) -> DataFrame:
@@ -79,17 +69,8 @@ def dedup_drop_one(ts: DataFrame) -> DataFrame:
     differing complete rows all stay and three copies leave two. This is the
     exact profile's defining rule, kept as is. Copies sharing an id are
     identical, so which of them goes does not matter; exactly one does.
-
-    The rows meet the victim ids in one join on ``(employee_id, date,
-    timesheet_id)``, a nearly unique key, and the copies of each id are numbered
-    over the same key, so whole rows are shuffled once. Numbering streams over
-    the copies of an id and holds none of them in memory.
     """
-    victims = drop_one_victims(ts).withColumn("_victim", F.lit(True))
-    key = ["employee_id", "date", "timesheet_id"]
-    copy = F.row_number().over(Window.partitionBy(*key).orderBy("timesheet_id"))
-    return (ts.join(victims, key, "left").withColumn("_copy", copy)
-            .where(F.col("_victim").isNull() | (F.col("_copy") > 1)).select(*ts.columns))
+    return _with_victim(ts).where(~F.col("_victim")).select(*ts.columns)
 
 
 PUNCH_COLUMNS = ["timesheet_id", "employee_id", "date", "checkin", "checkout"]
@@ -99,9 +80,11 @@ def kept_punches(ts: DataFrame) -> DataFrame:
     """Drop-one deduplication of the punch columns only.
 
     Deduplication reads nothing else, so jobs that only need punches narrow
-    the rows first and never read or shuffle wide columns such as notes.
+    the rows first and never read or shuffle wide columns such as notes. The
+    punch texts are read here, as ``checkin_read_s`` and ``checkout_read_s``: filters on repaired
+    punches are then evaluated on these numbers and never parse the texts again.
     """
-    return dedup_drop_one(ts.select(*PUNCH_COLUMNS))
+    return dedup_drop_one(with_read_seconds(ts.select(*PUNCH_COLUMNS)))
 
 
 def dedup_keep_first(ts: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftcost.functions.arith import hour_boundaries, punch_instant
-from shiftcost.functions.clock import MISSING, VALID, clock_seconds, clock_state
+from shiftcost.functions.clock import MISSING, VALID, clock_state, with_read_seconds
 from shiftcost.functions.rules import fill_by_rules
 
 DAY = 86400
@@ -40,11 +40,9 @@ DEFAULT_RULES = FillRules()
 
 def with_punch_states(df: DataFrame) -> DataFrame:
     """Add ``checkin_state``/``checkout_state`` and the seconds of valid punches."""
-    return df.withColumns({
-        "checkin_state": clock_state("checkin"),
-        "checkout_state": clock_state("checkout"),
-        "checkin_read_s": clock_seconds("checkin"),
-        "checkout_read_s": clock_seconds("checkout"),
+    return with_read_seconds(df).withColumns({
+        "checkin_state": clock_state("checkin", F.col("checkin_read_s")),
+        "checkout_state": clock_state("checkout", F.col("checkout_read_s")),
     })
 
 
