@@ -8,7 +8,7 @@ import re
 import pytest
 
 from shiftcost import catalog
-from shiftcost.operators import audits, costs, dedup
+from shiftcost.operators import audits, costs, dedup, models
 from shiftcost.sources.tables import read_table
 from tests.conftest import sf
 
@@ -72,3 +72,13 @@ def test_exact_report_shuffles_no_full_rows(spark, tables):
     ts, emp = tables
     inputs = exchange_inputs(costs.monthly_cost_exact(ts, emp))
     assert inputs and not any("note" in cols or "recorded_at" in cols for cols in inputs)
+
+
+@pytest.mark.parametrize("name", ["overlapping_shifts", "hourly_staffing", "anomalous_shift_scoring", "overnight_shifts"])
+def test_punch_texts_are_parsed_before_the_shuffle_only(spark, name, monkeypatch):
+    # Filters on repaired punches must not parse the texts again; what would be stored is looked at as a plan.
+    seen = []
+    monkeypatch.setattr(models, "materialise", lambda df, _: seen.append(df) or df)
+    seen.append(getattr(catalog, name)(spark, sf("sf0.001")))
+    after, before = seen[0]._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")
+    assert "regexp_extract" in before and "regexp_extract" not in after
