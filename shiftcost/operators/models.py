@@ -167,11 +167,12 @@ MAD_SCALE = 1.4826  # makes the median absolute deviation comparable to a standa
 
 
 def _robust_norm(lengths: DataFrame, key: str, prefix: str) -> DataFrame:
-    """Median and median absolute deviation of shift hours per ``key``, from counts of equal shift lengths.
+    """Median and median absolute deviation of shift hours per ``key``, from one count per ``key`` and shift length.
 
-    A group has at most as many lengths as two days have seconds, however many shifts it has.
+    A group has at most as many lengths as two days have seconds, however many shifts it has,
+    so the counts are shuffled once, by ``key``, for both figures.
     """
-    lengths = lengths.where(F.col(key).isNotNull()).groupBy(key, "shift_s").agg(F.sum("shifts").alias("shifts"))
+    lengths = lengths.select(key, "shift_s", "shifts").repartition(key)
     median = lengths.groupBy(key).agg(F.expr("percentile(shift_s, 0.5, shifts)").alias("_median"))
     return (lengths.join(median, key).withColumn("_off", F.abs(F.col("shift_s") - F.col("_median")))
             .groupBy(key).agg((F.first("_median") / 3600).alias(f"{prefix}_median"),
@@ -196,8 +197,9 @@ def anomalous_shift_scoring(ts: DataFrame, employees: DataFrame) -> DataFrame:
                           .agg(F.count(F.lit(1)).alias("shifts"))
                           .join(branch_of_employee(employees), "employee_id", "left"), "shift_norms")
     staff = lengths.select("employee_id", "branch_id").distinct()
+    in_branches = lengths.where(F.col("branch_id").isNotNull()).groupBy("branch_id", "shift_s").agg(F.sum("shifts").alias("shifts"))
     norms = materialise(staff.join(_robust_norm(lengths, "employee_id", "employee"), "employee_id")
-                        .join(_robust_norm(lengths, "branch_id", "branch"), "branch_id", "left"), "shift_norms")
+                        .join(_robust_norm(in_branches, "branch_id", "branch"), "branch_id", "left"), "shift_norms")
 
     def distance(prefix: str) -> Column:
         return F.abs(F.col("hours") - F.col(f"{prefix}_median")) / F.greatest(F.col(f"{prefix}_mad") * MAD_SCALE, F.lit(0.1))

@@ -82,3 +82,11 @@ def test_punch_texts_are_parsed_before_the_shuffle_only(spark, name, monkeypatch
     seen.append(getattr(catalog, name)(spark, sf("sf0.001")))
     after, before = seen[0]._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")
     assert "regexp_extract" in before and "regexp_extract" not in after
+
+
+def test_norms_shuffle_only_counts_of_shift_lengths(spark):
+    lengths = spark.createDataFrame([(1, 3600, 2), (1, 7200, 1), (2, 60, 1)], "employee_id long, shift_s long, shifts long")
+    norms = models._robust_norm(lengths, "employee_id", "employee")
+    inputs = exchange_inputs(norms)
+    assert inputs and all("shift_s" in cols and "shifts" in cols for cols in inputs)
+    assert {(r.employee_id, r.employee_median, r.employee_mad) for r in norms.collect()} == {(1, 1.0, 0.0), (2, 1 / 60, 0.0)}
