@@ -63,8 +63,8 @@ def hourly_staffing(ts: DataFrame, employees: DataFrame) -> DataFrame:
     """Hours worked and people at work in each branch, for every clock hour of every day with any work.
 
     Each employee's shifts are summed into the 24 hours of a calendar day first, a row
-    per employee and day, and only then counted by branch. Time after midnight belongs to the next
-    day. Unknown employees and those without a branch share the null branch.
+    per employee and day, and these rows into the 24 hours of a branch's day; only then does each hour
+    become a row. Time after midnight belongs to the next day. Unknown employees and those without a branch share the null branch.
     """
     shifts = exact_hours(kept_punches(ts)).where(F.col("shift_s") > 0)
     parts = shifts.select("employee_id", F.explode(F.array(*[
@@ -77,10 +77,13 @@ def hourly_staffing(ts: DataFrame, employees: DataFrame) -> DataFrame:
 
     days = parts.groupBy("employee_id", "day").agg(*[F.sum(within(h)).alias(f"hour_{h}") for h in range(24)])
     homes = latest_employee_version(employees).select(F.col("employe_id").alias("_eid"), "branch_id")
-    hours = (days.join(homes, days["employee_id"] == homes["_eid"], "left")
-             .select("branch_id", "day", "employee_id", F.posexplode(F.array(*[f"hour_{h}" for h in range(24)])).alias("hour", "seconds")))
-    return (hours.where(F.col("seconds") > 0).groupBy("branch_id", "day", "hour")
-            .agg(F.count("employee_id").alias("employees"), (F.sum("seconds") / F.lit(3600.0)).alias("staffed_hours")))
+    branches = (days.join(homes, days["employee_id"] == homes["_eid"], "left").groupBy("branch_id", "day")
+                .agg(*[F.count(F.when(F.col(f"hour_{h}") > 0, F.col("employee_id"))).alias(f"employees_{h}") for h in range(24)],
+                     *[F.sum(f"hour_{h}").alias(f"seconds_{h}") for h in range(24)]))
+    hours = branches.select("branch_id", "day", F.posexplode(F.array(*[
+        F.struct(F.col(f"employees_{h}").alias("employees"), F.col(f"seconds_{h}").alias("seconds")) for h in range(24)])).alias("hour", "staff"))
+    return hours.where(F.col("staff.seconds") > 0).select(
+        "branch_id", "day", "hour", "staff.employees", (F.col("staff.seconds") / F.lit(3600.0)).alias("staffed_hours"))
 
 
 def rolling_week_hours(ts: DataFrame) -> DataFrame:

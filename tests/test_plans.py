@@ -8,7 +8,7 @@ import re
 import pytest
 
 from shiftcost import catalog
-from shiftcost.operators import audits, costs, dedup, models
+from shiftcost.operators import audits, costs, dedup, models, working_time
 from shiftcost.sources.tables import read_table
 from tests.conftest import sf
 
@@ -90,3 +90,8 @@ def test_norms_shuffle_only_counts_of_shift_lengths(spark):
     inputs = exchange_inputs(norms)
     assert inputs and all("shift_s" in cols and "shifts" in cols for cols in inputs)
     assert {(r.employee_id, r.employee_median, r.employee_mad) for r in norms.collect()} == {(1, 1.0, 0.0), (2, 1 / 60, 0.0)}
+
+
+def test_staffing_is_summed_by_branch_before_hours_become_rows(spark, tables):
+    p = working_time.hourly_staffing(*tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= p.find("Generate posexplode") < p.find("Aggregate [branch_id")
