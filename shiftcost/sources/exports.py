@@ -27,6 +27,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     Adds ``kind`` ('skipped', 'parsed' or 'quarantined'), ``reason`` (the
     first failing check) and the typed record columns of parsed lines.
+
+    The outcome is exploded from an array of one, because Spark does not push filters below that.
+    A filter on ``kind`` would otherwise repeat the splitting and cleaning of a line in each of its checks.
     """
     df = lines.withColumn("_nb", F.when(F.startswith("line", F.lit(BOM)),
                                         F.substring("line", 2, 1 << 30)).otherwise(F.col("line")))
@@ -37,28 +40,33 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     df = df.withColumns({"_id": ts_id, "_emp": emp, "_date": date, "_in": cin, "_out": cout})
     skipped = (F.trim("_clean") == "") | (F.col("_clean") == HEADER)
     digits = r"^[0-9]+\z"  # unlike $, \z does not match before a final line break
-    date_ok = (F.col("_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
-               & F.try_to_date(F.col("_date"), "yyyy-MM-dd").isNotNull())
-    parsed_date = F.when(date_ok, F.try_to_date(F.col("_date"), "yyyy-MM-dd"))
-    id_val = F.when(F.col("_id").rlike(digits), F.col("_id").try_cast("bigint"))
-    emp_val = F.when(F.col("_emp").rlike(digits), F.col("_emp").try_cast("bigint"))
+    date_ok = F.col("_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
+    df = df.withColumns({
+        "_parsed_date": F.when(date_ok, F.try_to_date(F.col("_date"), "yyyy-MM-dd")),
+        "_id_val": F.when(F.col("_id").rlike(digits), F.col("_id").try_cast("bigint")),
+        "_emp_val": F.when(F.col("_emp").rlike(digits), F.col("_emp").try_cast("bigint")),
+    })
+    id_val, emp_val, parsed_date = F.col("_id_val"), F.col("_emp_val"), F.col("_parsed_date")
     reason = (F.when(F.size("_parts") != FIELDS, F.lit("field_count"))
               .when(id_val.isNull(), F.lit("bad_id"))
               .when((F.col("_emp") != "") & emp_val.isNull(), F.lit("bad_employee_id"))
               .when(parsed_date.isNull(), F.lit("bad_date")))
-    df = df.withColumn("reason", F.when(~skipped, reason))
-    kind = (F.when(skipped, F.lit("skipped"))
-            .when(F.col("reason").isNull(), F.lit("parsed")).otherwise(F.lit("quarantined")))
+    df = df.withColumns({"_reason": F.when(~skipped, reason), "_skipped": skipped})
+    kind = (F.when(F.col("_skipped"), F.lit("skipped"))
+            .when(F.col("_reason").isNull(), F.lit("parsed")).otherwise(F.lit("quarantined")))
     export_date = F.try_to_date(F.regexp_extract("file_name", r"_([0-9]{8})\.csv$", 1), "yyyyMMdd")
-    return df.withColumns({
+    outcome = {
         "kind": kind,
+        "reason": F.col("_reason"),
         "export_date": export_date,
         "timesheet_id": id_val,
         "employee_id": emp_val,
         "date": parsed_date,
         "checkin": F.when(F.col("_in") != "", F.col("_in")),
         "checkout": F.when(F.col("_out") != "", F.col("_out")),
-    })
+    }
+    one = F.explode(F.array(F.struct(*[value.alias(name) for name, value in outcome.items()])))
+    return df.select(*lines.columns, one.alias("_outcome")).select(*lines.columns, "_outcome.*")
 
 
 PARSED_COLUMNS = ["file_name", "line_no", "export_date", "timesheet_id", "employee_id", "date",

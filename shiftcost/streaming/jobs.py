@@ -106,13 +106,15 @@ QUARANTINE_SCHEMA = T.StructType([
 
 def run_csv_ingest(spark: SparkSession, lines: DataFrame, parsed_path: str, quarantine_path: str,
                    checkpoint: str):
-    """Parse streamed export lines into records and a quarantine, one folder each."""
+    """Parse streamed export lines into records and a quarantine, one folder each.
+
+    A batch is read and parsed for each folder: its lines are never held in memory, whatever its size.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch).persist()
+        classified = classify_lines(batch)
         _write_batch(classified.where(F.col("kind") == "parsed").select(*PARSED_COLUMNS), parsed_path, batch_id)
         _write_batch(classified.where(F.col("kind") == "quarantined").select(*QUARANTINE_COLUMNS),
                      quarantine_path, batch_id)
-        classified.unpersist()
 
     return run_available(lines.writeStream.foreachBatch(handle), checkpoint)
 

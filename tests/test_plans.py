@@ -9,6 +9,7 @@ import pytest
 
 from shiftcost import catalog
 from shiftcost.operators import audits, costs, dedup, models, working_time
+from shiftcost.sources.exports import parse_export_lines
 from shiftcost.sources.tables import read_table
 from tests.conftest import sf
 
@@ -95,3 +96,8 @@ def test_norms_shuffle_only_counts_of_shift_lengths(spark):
 def test_staffing_is_summed_by_branch_before_hours_become_rows(spark, tables):
     p = working_time.hourly_staffing(*tables)._jdf.queryExecution().optimizedPlan().toString()
     assert 0 <= p.find("Generate posexplode") < p.find("Aggregate [branch_id")
+
+
+def test_export_lines_are_split_once(spark):
+    lines = read_table(spark, sf("sf0.001"), "timesheet_exports")
+    assert parse_export_lines(lines)._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1

@@ -127,3 +127,12 @@ def test_replayed_batches_change_nothing(spark, scratch, landed):
     jobs.run_monthly_cost(spark, timesheet_stream(spark, landing, 3), emp, folder, cp2)
     assert_same_rows(jobs.read_report(spark, folder).collect(), report)
     assert_same_rows(jobs.read_late(spark, folder).collect(), late)
+
+
+def test_csv_ingest_holds_no_lines_in_memory(spark, scratch, monkeypatch):
+    held = []
+    frame = type(spark.range(1))
+    monkeypatch.setattr(frame, "persist", lambda df, *_: held.append(df) or df)
+    _split("timesheet_exports", f"{scratch}/in", 1, "lines")
+    jobs.run_csv_ingest(spark, export_line_stream(spark, f"{scratch}/in"), f"{scratch}/p", f"{scratch}/q", f"{scratch}/cp")
+    assert jobs.read_parsed(spark, f"{scratch}/p").count() > 0 and not held
