@@ -217,9 +217,17 @@ COUNT_SCHEMA = T.StructType([
 ])
 
 
-def daily_counts(ids: DataFrame) -> DataFrame:
-    """Per (date, source) with at least one on-time record: distinct on-time, open and late ids."""
-    distinct_ids = ids.dropDuplicates(["timesheet_id", "date", "source", "late"])
+IDS_PER_TASK = 500_000
+
+
+def daily_counts(ids: DataFrame, ids_per_task: int = IDS_PER_TASK) -> DataFrame:
+    """Per (date, source) with at least one on-time record: distinct on-time, open and late ids.
+
+    Nearly all ids differ, and a task holds those it has seen in memory. So the rows are counted first
+    and dealt out by id to as many tasks as keep about ``ids_per_task`` each.
+    """
+    tasks = ids.count() // ids_per_task + 1
+    distinct_ids = ids.repartition(tasks, "timesheet_id").dropDuplicates(["timesheet_id", "date", "source", "late"])
     return (distinct_ids.groupBy("date", "source")
             .agg(F.count_if(~F.col("late")).alias("records"),
                  F.count_if(~F.col("late") & F.col("is_open")).alias("open_records"),

@@ -136,3 +136,11 @@ def test_csv_ingest_holds_no_lines_in_memory(spark, scratch, monkeypatch):
     _split("timesheet_exports", f"{scratch}/in", 1, "lines")
     jobs.run_csv_ingest(spark, export_line_stream(spark, f"{scratch}/in"), f"{scratch}/p", f"{scratch}/q", f"{scratch}/cp")
     assert jobs.read_parsed(spark, f"{scratch}/p").count() > 0 and not held
+
+
+def test_daily_counts_deal_ids_out_to_more_tasks_as_they_grow(spark):
+    rows = [(i // 2, None, "kiosk", i % 4 == 0, False) for i in range(12)]  # every id comes twice
+    ids = spark.createDataFrame(rows, jobs.ID_SCHEMA).selectExpr("timesheet_id", "date'2024-01-01' AS date", "source", "is_open", "late")
+    counts = jobs.daily_counts(ids, ids_per_task=5)
+    assert "timesheet_id" in (p := counts._jdf.queryExecution().optimizedPlan().toString()) and "RepartitionByExpression" in p and ", 3" in p
+    assert [r.records for r in counts.collect()] == [6]
