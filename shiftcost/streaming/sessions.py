@@ -15,6 +15,8 @@ CLOCK_SCHEMA = "arrived timestamp"
 SESSION_SCHEMA = "branch_id long, session_start timestamp, session_end timestamp, records long"
 # How far records may arrive out of order.
 DELAY = dt.timedelta(minutes=10)
+# Lets tasks join neighbouring records before these are shuffled by branch.
+MERGE_FIRST = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
 def advance_clock(spark: SparkSession, clock_path: str, arrived: dt.datetime) -> None:
@@ -35,6 +37,9 @@ def run_upload_sessions(spark: SparkSession, stream: DataFrame, clock_path: str,
     count once. Open sessions are held in the checkpoint and end when later records, of any
     branch, or the clock (see ``advance_clock``) show that time has passed. Unknown employees and
     those without a branch share the null branch.
+
+    A branch's sessions are put together by one task. It gets the parts of sessions that other
+    tasks have joined already, not every record of the branch.
     """
     homes = latest_employee_version(employees).select(F.col("employe_id").alias("employee_id"), "branch_id")
     records = (stream.select("employee_id", "timesheet_id", F.col("recorded_at").cast("timestamp").alias("arrived"))
@@ -47,7 +52,12 @@ def run_upload_sessions(spark: SparkSession, stream: DataFrame, clock_path: str,
     sessions = (arrivals.groupBy("is_record", "branch_id", window)
                 .agg(F.min("arrived").alias("session_start"), F.max("arrived").alias("session_end"), F.count(F.lit(1)).alias("records"))
                 .where("is_record").select("branch_id", "session_start", "session_end", "records"))
-    return run_available(sessions.writeStream.format("parquet").outputMode("append").option("path", out_path), checkpoint)
+    before = spark.conf.get(MERGE_FIRST)
+    spark.conf.set(MERGE_FIRST, "true")
+    try:
+        return run_available(sessions.writeStream.format("parquet").outputMode("append").option("path", out_path), checkpoint)
+    finally:
+        spark.conf.set(MERGE_FIRST, before)
 
 
 def read_sessions(spark: SparkSession, out_path: str) -> DataFrame:

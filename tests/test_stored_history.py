@@ -98,3 +98,14 @@ def test_sessions_do_not_depend_on_batches_or_restarts(spark, scratch):
         sessions.advance_clock(spark, f"{folder}/clock", sessions.end_of_input(arrivals[-1][2], 30))
         run()
         assert_same_rows(sessions.read_sessions(spark, f"{folder}/out").collect(), want)
+
+
+def test_sessions_are_joined_before_the_shuffle_by_branch(spark, scratch, capsys):
+    rows = [(i, 1, D(2024, 1, 1), "08:00:00", None, T(2024, 1, 1, 8, i), "kiosk", None) for i in range(20)]
+    land(spark, f"{scratch}/in", "000", rows, schemas.TIMESHEETS)
+    sessions.advance_clock(spark, f"{scratch}/clock", T(2024, 1, 1, 8))
+    query = sessions.run_upload_sessions(spark, timesheet_stream(spark, f"{scratch}/in"), f"{scratch}/clock", employees_df(spark),
+                                         f"{scratch}/out", f"{scratch}/cp", 30)
+    query.explain()
+    shuffled = capsys.readouterr().out.split("Exchange hashpartitioning(is_record")[1]
+    assert "MergingSessions" in shuffled
