@@ -86,6 +86,7 @@ def daily_csv_load(spark: SparkSession, lines: DataFrame, employees: DataFrame,
 
 
 IDS_PER_PARTITION = 10_000_000
+TASKS_PER_PARTITION = 20
 
 
 def merge_latest_records(spark: SparkSession, parsed: DataFrame, records_path: str,
@@ -127,8 +128,9 @@ def merge_records(spark: SparkSession, parsed: DataFrame, records_path: str, kee
     current = existing.join(touched, "id_bucket", "left_semi")
     merged = keep(current.select(*cols).unionByName(new.select(*cols)))
     merged = merged.withColumn("id_bucket", id_range)
-    # One shuffle by range so each partition folder gets one file per task, not one per input task.
-    (merged.select(*cols).repartition("id_bucket")
+    # One shuffle by parts of a range, so that several tasks share a folder and each writes one file to it.
+    part = F.pmod(F.hash("timesheet_id"), F.lit(TASKS_PER_PARTITION))
+    (merged.select(*cols).repartition("id_bucket", part)
      .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("id_bucket")
      .parquet(records_staging_path(records_path)))
     finish_merge(spark, records_path)

@@ -49,6 +49,18 @@ def test_files_in_any_order_give_one_history(spark, scratch, order):
     assert_same_rows(got.collect(), HISTORY)
 
 
+def test_several_tasks_write_one_range_of_ids(spark, scratch):
+    lines = spark.createDataFrame(export(5, *[f"{i},7,2024-01-05,08:00:00," for i in range(200)]), schemas.TIMESHEET_EXPORTS)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # would join the few rows of this test
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        csv_load.extend_record_history(spark, parse_export_lines(lines), f"{scratch}/history")
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(name.endswith(".parquet") for name in os.listdir(f"{scratch}/history/id_bucket=0")) > 1
+
+
 def test_headcounts_are_close_for_any_period_and_extend(spark, scratch):
     d = sf("sf0.01")
     ts, emp = read_table(spark, d, "timesheets"), read_table(spark, d, "employees")
