@@ -258,11 +258,12 @@ def main_table_drift(main: DataFrame, report: DataFrame) -> DataFrame:
     """Reconcile the stored main table against a freshly computed report, key by key.
 
     A key is 'same' only when every stored copy equals the fresh row (hours
-    and ratio within a relative 1e-9, salary exactly).
+    and ratio within a relative 1e-9, salary exactly). The fresh report meets the
+    table twice, so it is computed once and stored.
     """
-    fresh = report.select(*MONTH_KEY, F.col("hours_diff").alias("new_hours"),
-                          F.col("salary").alias("new_salary"),
-                          F.col("salary_per_hour").alias("new_ratio"))
+    fresh = materialise(report.select(*MONTH_KEY, F.col("hours_diff").alias("new_hours"),
+                                      F.col("salary").alias("new_salary"),
+                                      F.col("salary_per_hour").alias("new_ratio")), "table_drift")
     stored = main.join(fresh, MONTH_KEY, "left")
     same = (_close(F.col("hours_diff"), F.col("new_hours"))
             & (F.col("salary") == F.col("new_salary"))

@@ -101,3 +101,7 @@ def test_staffing_is_summed_by_branch_before_hours_become_rows(spark, tables):
 def test_export_lines_are_split_once(spark):
     lines = read_table(spark, sf("sf0.001"), "timesheet_exports")
     assert parse_export_lines(lines)._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_drift_check_computes_the_fresh_report_once(spark):
+    assert "Window" not in plan(catalog.main_table_drift(spark, sf("sf0.001")))  # duplicates were removed before it was stored
