@@ -115,9 +115,7 @@ def cost_change_drivers(spark, sf_dir):
 
 def month_close_restatement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exact report beside what it said when each month closed on the fifth of the next."""
-    ts, emp = _ts(spark, sf_dir), _emp(spark, sf_dir)
-    closed = costs.monthly_cost_exact(reports.known_at_close(ts, 5), emp)
-    return reports.restated_months(closed, costs.monthly_cost_exact(ts, emp))
+    return reports.month_close_restatement(_ts(spark, sf_dir), _emp(spark, sf_dir), 5)
 
 
 # Row-level steps ------------------------------------------------------------

@@ -6,7 +6,7 @@ all rows, so no step needs more than one badge's day in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftcost.functions.clock import is_blank, with_read_seconds
@@ -31,30 +31,45 @@ def duplicate_rows(ts: DataFrame) -> DataFrame:
     return ts.join(sizes, cond, "inner").select(*ts.columns, "group_rows")
 
 
-def _with_victim(ts: DataFrame) -> DataFrame:
-    """``ts`` with ``_victim``: true for the one row that the drop-one rule removes from a duplicate group.
+def with_victims(ts: DataFrame, **among: Column) -> DataFrame:
+    """``ts`` with a column per condition: true for the row that the drop-one rule removes from a duplicate group.
 
+    Each condition picks the rows that count, and duplicates are sought among these alone.
     For a group of two or more rows ordered by ``timesheet_id``: the first row
     with a missing checkout, else the first row whose raw checkin and checkout
     text repeat an earlier row's (null equal to null), else none. Rows with a
     null employee id are never removed.
 
-    The rows are shuffled and sorted once, by group and punch pair: both windows
-    read them in that order. A group is one badge's day, and what exceeds memory is spilled.
+    The rows are shuffled and sorted once, by group and punch pair, whatever the number of conditions: both
+    windows read them in that order. A group is one badge's day, and what exceeds memory is spilled. The hash of
+    the group leads the order, since numbers that nearly always differ are compared without reading the rows.
     """
-    in_pair = Window.partitionBy(*GROUP, "checkin", "checkout").orderBy("timesheet_id")
-    group = Window.partitionBy(*GROUP)
-    rows = ts.repartition(*GROUP).withColumn("_nth", F.row_number().over(in_pair))
-    rows = rows.withColumns({
-        "_rows": F.count(F.lit(1)).over(group),
-        "_open_id": F.min(F.when(is_blank("checkout"), F.col("timesheet_id"))).over(group),
-        "_repeat_id": F.min(F.when(F.col("_nth") > 1, F.col("timesheet_id"))).over(group)})
-    # The first open row is also the first of its pair, and the first repeat the second of its pair,
-    # so of several copies of an id exactly one is the victim.
-    victim = F.when(F.col("_open_id").isNotNull(), (F.col("timesheet_id") == F.col("_open_id")) & (F.col("_nth") == 1)
-                    ).otherwise((F.col("timesheet_id") == F.col("_repeat_id")) & (F.col("_nth") == 2))
-    return rows.select(*ts.columns, F.coalesce(F.col("employee_id").isNotNull() & (F.col("_rows") > 1) & victim,
-                                               F.lit(False)).alias("_victim"))
+    keys = ["_group", *GROUP]
+    in_pair = Window.partitionBy(*keys, "checkin", "checkout").orderBy("timesheet_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    group = Window.partitionBy(*keys)
+    rows = ts.repartition(*GROUP).withColumns({"_group": F.xxhash64(*GROUP), **{f"_in{name}": c for name, c in among.items()}})
+    rows = rows.withColumns({f"_nth{name}": F.count_if(f"_in{name}").over(in_pair) for name in among})
+    first_id = lambda name, c: F.min(F.when(F.col(f"_in{name}") & c, F.col("timesheet_id"))).over(group)
+    rows = rows.withColumns({column: value for name in among for column, value in {
+        f"_rows{name}": F.count_if(f"_in{name}").over(group),
+        f"_open_id{name}": first_id(name, is_blank("checkout")),
+        f"_repeat_id{name}": first_id(name, F.col(f"_nth{name}") > 1)}.items()})
+
+    def victim(name: str) -> Column:
+        # The first open row is also the first of its pair, and the first repeat the second of its pair,
+        # so of several copies of an id exactly one is the victim.
+        ts_id, nth, open_id = F.col("timesheet_id"), F.col(f"_nth{name}"), F.col(f"_open_id{name}")
+        removed = F.when(open_id.isNotNull(), (ts_id == open_id) & (nth == 1)).otherwise(
+            (ts_id == F.col(f"_repeat_id{name}")) & (nth == 2))
+        counts = F.col(f"_in{name}") & F.col("employee_id").isNotNull() & (F.col(f"_rows{name}") > 1)
+        return F.coalesce(counts & removed, F.lit(False)).alias(name)
+
+    return rows.select(*ts.columns, *map(victim, among))
+
+
+def _with_victim(ts: DataFrame) -> DataFrame:
+    return with_victims(ts, _victim=F.lit(True))
 
 
 def drop_one_victims(ts: DataFrame) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftcost.functions.arith import ratio_or
-from shiftcost.operators.costs import MONTH_KEY
+from shiftcost.functions.clock import with_read_seconds
+from shiftcost.operators.costs import MONTH_KEY, exact_report_from_totals
+from shiftcost.operators.dedup import PUNCH_COLUMNS, with_victims
+from shiftcost.operators.shifts import exact_hours
+from shiftcost.session import materialise
 
 
 def cost_rollup(report: DataFrame, branches: DataFrame) -> DataFrame:
@@ -51,13 +55,36 @@ def top_branches_by_cost_per_hour(report: DataFrame, k: int = 3) -> DataFrame:
             .select("year", "month", "rank", "branch_id", "salary_per_hour", "hours_diff"))
 
 
-def known_at_close(ts: DataFrame, close_day: int = 5) -> DataFrame:
-    """The timesheets that had arrived when their work date's month was closed.
+def arrived_by_close(close_day: int = 5) -> Column:
+    """Whether a timesheet had arrived when its work date's month was closed.
 
     A month closes at 00:00 on day ``close_day`` of the next month.
     """
     close = F.date_add(F.add_months(F.trunc("date", "month"), 1), close_day - 1)
-    return ts.where(F.col("recorded_at") < close.cast("timestamp_ntz"))
+    return F.coalesce(F.col("recorded_at") < close.cast("timestamp_ntz"), F.lit(False))
+
+
+def known_at_close(ts: DataFrame, close_day: int = 5) -> DataFrame:
+    """The timesheets that had arrived when their work date's month was closed."""
+    return ts.where(arrived_by_close(close_day))
+
+
+def month_close_restatement(ts: DataFrame, employees: DataFrame, close_day: int = 5) -> DataFrame:
+    """The exact report beside what it said when each month closed.
+
+    Duplicates are sought among all timesheets and among those known at the close, in one pass over the
+    punches. The seconds per employee and month of both sides are stored once and feed both reports.
+    """
+    punches = with_read_seconds(ts.select(*PUNCH_COLUMNS, arrived_by_close(close_day).alias("_known")))
+    shifts = exact_hours(with_victims(punches, _final_victim=F.lit(True), _closed_victim=F.col("_known")))
+    kept = {"final": ~F.col("_final_victim"), "closed": F.col("_known") & ~F.col("_closed_victim")}
+    months = materialise(shifts.where(F.col("employee_id").isNotNull()).groupBy("employee_id", "year", "month").agg(
+        *[F.sum(F.when(rows, F.col("shift_s"))).alias(side) for side, rows in kept.items()],
+        F.count_if(kept["closed"]).alias("closed_rows")), "month_close")
+    totals = {"final": months, "closed": months.where(F.col("closed_rows") > 0)}
+    final, closed = (exact_report_from_totals(rows.select("employee_id", "year", "month", F.col(side).alias("shift_s")), employees)
+                     for side, rows in totals.items())
+    return restated_months(closed, final)
 
 
 def restated_months(closed: DataFrame, final: DataFrame) -> DataFrame:

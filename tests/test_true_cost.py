@@ -87,6 +87,27 @@ def test_late_records_restate_a_month(spark):
         (2024, 1, 30, None, 4.0, None, 300, None, 75.0, True), (2024, 1, 40, 4.0, 4.0, 400, 400, 100.0, 100.0, False)])
 
 
+def test_both_sides_of_a_month_close_come_from_one_pass(spark, monkeypatch):
+    emp = versions(spark, [(1, 10, 100, T(2023, 1, 1)), (2, 10, 200, T(2023, 1, 1)), (3, 20, 300, T(2023, 1, 1))])
+    day, close = D(2024, 1, 31), T(2024, 2, 5)
+    before = close - dt.timedelta(days=1)
+    rows = [(1, 1, day, "08:00:00", "12:00:00", close),     # unknown at the close, so the next two are the pair then ...
+            (2, 1, day, "08:00:00", "12:00:00", before),
+            (3, 1, day, "08:00:00", "12:00:00", before),
+            (4, 1, day, "13:00:00", None, close),           # ... and this open record is removed since
+            (5, 2, day, None, None, before),                # no hours, but the pay counts at both times
+            (6, 3, day, "08:00:00", None, close), (6, 3, day, "08:00:00", None, close),  # a record delivered twice
+            (7, None, day, "08:00:00", "12:00:00", before)]
+    ts = spark.createDataFrame([(*row, "manual", None) for row in rows], schemas.TIMESHEETS)
+    stored = []
+    monkeypatch.setattr(reports, "materialise", lambda df, _: stored.append(df) or df.localCheckpoint())
+    got = reports.month_close_restatement(ts, emp, 5)
+    assert [df._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") for df in stored] == [1]
+    want = reports.restated_months(costs.monthly_cost_exact(reports.known_at_close(ts, 5), emp), costs.monthly_cost_exact(ts, emp))
+    assert_same_rows(got.collect(), want.collect())
+    assert_same_rows(got.collect(), [(2024, 1, 10, 4.0, 12.0, 300, 300, 75.0, 25.0, True), (2024, 1, 20, None, 10.0, None, 300, None, 30.0, True)])
+
+
 def test_fill_evaluation_by_hand(spark):
     emp = versions(spark, [(1, 10, 100, T(2023, 1, 1)), (2, None, 100, T(2023, 1, 1))])
     split = D(2024, 7, 1)
