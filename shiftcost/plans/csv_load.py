@@ -189,8 +189,10 @@ def all_sites_monthly_cost(spark: SparkSession, timesheets: DataFrame, lines: Da
 
     Records of both origins share duplicate groups. Where they share an id, both stay apart
     and the central one comes first. ``remote_hours`` is the part of the hours that remote
-    records bring. Lines that cannot be parsed go to the quarantine table.
+    records bring. Lines that cannot be parsed go to the quarantine table. Lines are checked once and stored
+    with the outcome, for the quarantine and the records.
     """
+    lines = materialise(classify_lines(lines), "all_sites")
     quarantine_export_lines(lines).write.mode("overwrite").parquet(quarantine_path)
     remote = latest_export_records(parse_export_lines(lines))
     # Twice the id, plus one for remote records, keeps the order of ids and tells origins apart.

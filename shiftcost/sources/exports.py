@@ -30,7 +30,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     The outcome is exploded from an array of one, because Spark does not push filters below that.
     A filter on ``kind`` would otherwise repeat the splitting and cleaning of a line in each of its checks.
+    Lines that already have a ``kind`` are returned as they are.
     """
+    if "kind" in lines.columns:
+        return lines
     df = lines.withColumn("_nb", F.when(F.startswith("line", F.lit(BOM)),
                                         F.substring("line", 2, 1 << 30)).otherwise(F.col("line")))
     df = df.withColumn("_clean", F.when(F.endswith("_nb", F.lit("\r")),

@@ -9,7 +9,7 @@ import pytest
 
 from shiftcost import catalog
 from shiftcost.operators import audits, costs, dedup, models, working_time
-from shiftcost.sources.exports import parse_export_lines
+from shiftcost.sources.exports import classify_lines, parse_export_lines, quarantine_export_lines
 from shiftcost.sources.tables import read_table
 from tests.conftest import sf
 
@@ -103,5 +103,11 @@ def test_export_lines_are_split_once(spark):
     assert parse_export_lines(lines)._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
 
 
+def test_checked_export_lines_are_not_checked_again(spark):
+    lines = classify_lines(read_table(spark, sf("sf0.001"), "timesheet_exports")).localCheckpoint()
+    for df in (parse_export_lines(lines), quarantine_export_lines(lines)):
+        assert "split(" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_drift_check_computes_the_fresh_report_once(spark):
     assert "Window" not in plan(catalog.main_table_drift(spark, sf("sf0.001")))  # duplicates were removed before it was stored
