@@ -165,18 +165,17 @@ def run_monthly_cost(spark: SparkSession, stream: DataFrame, employees: DataFram
     rows. For the weeks it touched, each employee's seconds per day are computed anew from
     the punches stored for them and replace those of the same weeks. Months are then summed
     from the seconds. On-time rows are a few days old at most, so the work of a batch grows neither
-    with the month nor with the history. A replayed batch rewrites the same folders and the
+    with the month nor with the history. A batch is read for each folder, with the columns that go there,
+    and never held in memory. A replayed batch rewrites the same folders and the
     same keys, so a restart never double counts.
     """
     punches_path, days_path, late_path, report_path = (f"{folder}/{name}" for name in ("punches", "days", "late", "report"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_on_time", on_time(lag_days)).persist()
-        accepted = rows.where(F.col("_on_time")).select(*PUNCH_COLUMNS)
+        accepted = batch.where(on_time(lag_days)).select(*PUNCH_COLUMNS)
         dates = [r.date for r in accepted.select("date").distinct().collect()]  # as many as the calendar has, at most
         _write_batch(_with_week(accepted).repartition("week"), punches_path, batch_id, ("week",))
-        _write_batch(rows.where(~F.col("_on_time")).drop("_on_time"), late_path, batch_id)
-        rows.unpersist()
+        _write_batch(batch.where(~on_time(lag_days)), late_path, batch_id)
         punches = _read_weeks(spark, punches_path, set(map(week_of, dates)), PUNCH_SCHEMA)
         days = (exact_hours(kept_punches(punches)).where(F.col("employee_id").isNotNull())
                 .groupBy("employee_id", "date").agg(F.sum("shift_s").alias("shift_s")))

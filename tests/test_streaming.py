@@ -138,6 +138,16 @@ def test_csv_ingest_holds_no_lines_in_memory(spark, scratch, monkeypatch):
     assert jobs.read_parsed(spark, f"{scratch}/p").count() > 0 and not held
 
 
+def test_monthly_cost_holds_no_batch_in_memory(spark, scratch, monkeypatch):
+    held = []
+    frame = type(spark.range(1))
+    monkeypatch.setattr(frame, "persist", lambda df, *_: held.append(df) or df)
+    _split("timesheets", f"{scratch}/in", 1, "punches")
+    emp = read_table(spark, sf("sf0.001"), "employees")
+    jobs.run_monthly_cost(spark, timesheet_stream(spark, f"{scratch}/in"), emp, f"{scratch}/out", f"{scratch}/cp")
+    assert jobs.read_report(spark, f"{scratch}/out").count() > 0 and not held
+
+
 def test_daily_counts_deal_ids_out_to_more_tasks_as_they_grow(spark):
     rows = [(i // 2, None, "kiosk", i % 4 == 0, False) for i in range(12)]  # every id comes twice
     ids = spark.createDataFrame(rows, jobs.ID_SCHEMA).selectExpr("timesheet_id", "date'2024-01-01' AS date", "source", "is_open", "late")
