@@ -34,12 +34,12 @@ def is_blank(c: Column | str) -> Column:
 def clock_seconds(c: Column | str) -> Column:
     """Seconds since midnight of a valid punch; null for missing or unreadable.
 
-    The matched text is split on ``:``, which is cheaper than extracting each
-    group with its own match. Text that does not match is split into an empty part, which
-    no number can be read from; without a condition around it, the match is evaluated once.
+    Hours, minutes and seconds stand at fixed places from the end of the matched text, so they are cut
+    out there, which is cheaper than splitting it or matching each group. Text that does not match leaves an empty
+    part, which no number can be read from; without a condition around it, the match is evaluated once.
     """
-    parts = F.split(F.regexp_extract(F.trim(_col(c)), CLOCK_PATTERN, 0), ":")
-    hours, minutes, seconds = (F.get(parts, i).try_cast("bigint") for i in range(3))
+    text = F.regexp_extract(F.trim(_col(c)), CLOCK_PATTERN, 0)
+    hours, minutes, seconds = (F.substring(text, start, 2).try_cast("bigint") for start in (-8, -5, -2))
     return hours * 3600 + minutes * 60 + seconds
 
 

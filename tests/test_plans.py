@@ -8,6 +8,7 @@ import re
 import pytest
 
 from shiftcost import catalog
+from shiftcost.functions.clock import clock_seconds
 from shiftcost.operators import audits, costs, dedup, models, working_time
 from shiftcost.sources.exports import classify_lines, parse_export_lines, quarantine_export_lines
 from shiftcost.sources.tables import read_table
@@ -85,6 +86,14 @@ def test_punch_texts_are_parsed_before_the_shuffle_only(spark, name, monkeypatch
     assert "regexp_extract" in before and "regexp_extract" not in after
 
 
+def test_matched_punch_texts_are_not_split(spark):
+    # Texts made up for this test; all but the first three are no punches.
+    texts = ["08:15:09", " 8:15:09 ", "23:59:59", "24:00:00", "8:5:09", "08:15", "08:15:09.5", "8:15:09Z", "", None]
+    read = spark.createDataFrame([(text,) for text in texts], "punch string").select(clock_seconds("punch").alias("s"))
+    assert [r.s for r in read.collect()] == [29709, 29709, 86399] + [None] * 7
+    assert "split(" not in read._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_norms_shuffle_only_counts_of_shift_lengths(spark):
     lengths = spark.createDataFrame([(1, 3600, 2), (1, 7200, 1), (2, 60, 1)], "employee_id long, shift_s long, shifts long")
     norms = models._robust_norm(lengths, "employee_id", "employee")
